@@ -30,7 +30,7 @@ def _sql_date(col: str) -> str:
             f"THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) END")
 
 
-def _sql_amount(expr: str) -> str:
+def sql_amount(expr: str) -> str:
     return (f"CASE WHEN regexp_full_match(trim({expr}), '-?[0-9]+([.][0-9]{{0,4}})?') "
             f"THEN TRY_CAST(trim({expr}) AS DECIMAL(18,4)) END")
 
@@ -46,7 +46,7 @@ _TYPED_SELECT = ",\n    ".join(
 # Delivered rows with missing tokens nulled and dates parsed (DuckDB dialect).
 TYPED_LINES_SQL = f"SELECT\n    {_TYPED_SELECT}\nFROM order_lines"
 
-_KEY = ", ".join(["line_id", *TEXT_COLUMNS, "order_date", "ship_date", "sales_text"])
+CONTENT_KEY_SQL = ", ".join(["line_id", *TEXT_COLUMNS, "order_date", "ship_date", "sales_text"])
 
 # The prepared order lines in SQL (DuckDB dialect), used as a common table
 # expression named clean_lines by the reference SQL of the jobs.
@@ -62,7 +62,7 @@ SELECT line_id, order_id, order_date, ship_date, ship_mode, customer_id, custome
        strftime(order_date, '%b') AS month_name,
        strftime(order_date, '%A') AS day_name
 FROM (
-    SELECT DISTINCT {_KEY}, {_sql_amount('sales_text')} AS sales
+    SELECT DISTINCT {CONTENT_KEY_SQL}, {sql_amount('sales_text')} AS sales
     FROM ({TYPED_LINES_SQL}) typed
 ) deduped
 WHERE sales IS NOT NULL AND order_date IS NOT NULL
