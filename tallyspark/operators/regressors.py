@@ -1,9 +1,11 @@
-"""Daily-sales regressors on the thirteen forecasting predictors (Spark ML).
-
-Company-wide models are Spark ML estimators fitted on the training rows of the
-chronological split and applied to its test rows.  Per-series least squares
-runs every series' fit in parallel: the rows are shuffled by series key and each
-group (one series, at most one row per calendar day) is solved with NumPy.
+"""Daily-sales regressors on the thirteen forecasting predictors.
+
+The tree ensembles are Spark ML estimators fitted on the training rows of the
+chronological split and applied to its test rows.  Least squares runs as a
+grouped fit: rows are shuffled by series key and each group (one series, at
+most one row per calendar day) is solved with NumPy, so every series of a keyed
+table is fitted in parallel and collinear predictors get the minimum-norm
+solution.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +43,6 @@ def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(PREDICTORS), outputCol="features")
 
 
-def linear_estimator() -> LinearRegression:
-    """Ordinary least squares with intercept, no penalty, normal-equation solver."""
-    return LinearRegression(featuresCol="features", labelCol="label", regParam=0.0,
-                            elasticNetParam=0.0, solver="normal", fitIntercept=True, standardization=False)
-
-
 def random_forest_estimator(trees: int = 300, depth: int = 12, seed: int = 42,
                             max_bins: int = 256) -> RandomForestRegressor:
     """Bootstrap forest with every predictor considered at each split (squared error)."""
@@ -125,12 +121,23 @@ def _lstsq_group(keys: Sequence[str], train_fraction: float, min_rows: int, mode
     return fit
 
 
-def linear_per_series(features: DataFrame, keys: Sequence[str], train_fraction: float = 0.8,
+def linear_per_series(features: DataFrame, keys: Sequence[str] = (), train_fraction: float = 0.8,
                       min_rows: int = MIN_FEATURE_ROWS, model_name: str = "linear_regression") -> DataFrame:
-    """One least-squares fit per series (minimum-norm when collinear), all in parallel."""
+    """Least squares with intercept per series, all series in parallel.
+
+    Each series (the whole company when ``keys`` is empty) is one group of at
+    most one row per calendar day; its first floor(f*n) rows are solved with
+    ``numpy.linalg.lstsq``, which returns the minimum-norm solution when the
+    predictors are collinear (for example a year that is constant over the
+    training rows).  Series with fewer than ``min_rows`` rows give no rows.
+    """
     keys = list(keys)
     src = features.select(*keys, "order_date", F.col("sales").cast("double").alias("sales"),
                           *[F.col(c).cast("double").alias(c) for c in PREDICTORS])
     key_schema = "".join(f"{k} string, " for k in keys)
     schema = f"{key_schema}model string, order_date date, actual double, predicted double"
-    return src.groupBy(*keys).applyInPandas(_lstsq_group(keys, train_fraction, min_rows, model_name), schema)
+    fit = _lstsq_group(keys, train_fraction, min_rows, model_name)
+    if not keys:
+        src = src.withColumn("_series", F.lit(0))
+        return src.groupBy("_series").applyInPandas(lambda pdf: fit(pdf.drop(columns=["_series"])), schema)
+    return src.groupBy(*keys).applyInPandas(fit, schema)

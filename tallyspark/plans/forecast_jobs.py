@@ -32,7 +32,7 @@ def _regressor(spark, data_dir, estimator, name) -> tuple[DataFrame, object]:
 
 
 def forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _regressor(spark, data_dir, R.linear_estimator(), "linear_regression")[0]
+    return R.linear_per_series(_features(spark, data_dir)).select(*PREDICTION_COLUMNS)
 
 
 def forecast_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +126,8 @@ def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             return spark.createDataFrame(
                 [], "model string, n_test bigint, first_date date, last_date date, mae double, rmse double, "
                     "r2 double, rank int, is_best boolean")
-        preds = []
-        for estimator, name in ((R.linear_estimator(), "linear_regression"),
-                                (R.random_forest_estimator(), "random_forest"),
+        preds = [R.linear_per_series(features)]
+        for estimator, name in ((R.random_forest_estimator(), "random_forest"),
                                 (R.boosted_trees_estimator(), "boosted_trees")):
             p, _ = R.fit_and_predict(features, estimator, name)
             preds.append(p)
