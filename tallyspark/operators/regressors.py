@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import sys
+from collections import OrderedDict
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.operators.features import MIN_FEATURE_ROWS, PREDICTORS, chronological_split
+from tallyspark.session import checkpoint_root
 
 # The grouped fits below run in Python workers; ship this module's code with the
 # functions so executors need only NumPy and pandas installed.
@@ -64,21 +66,57 @@ def boosted_trees_estimator(rounds: int = 500, rate: float = 0.05, depth: int =
                         lossType="squared", seed=seed, maxBins=max_bins, checkpointInterval=10)
 
 
+# Fitted tree ensembles of this process, keyed by application, estimator
+# parameters and a fingerprint of the training rows.  With a fixed seed the same
+# rows and parameters give the same model, so jobs that need the same fit (the
+# single-model forecasts, the importances and the comparison) share it.
+_FITTED: OrderedDict = OrderedDict()
+_FITTED_MAX = 8
+
+
+def training_fingerprint(train: DataFrame) -> tuple:
+    """Row count and an order-independent sum of row hashes of the training rows."""
+    h = F.xxhash64(*[F.col(c) for c in train.columns]).cast("decimal(38,0)")
+    row = train.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h")).first()
+    return int(row["n"]), str(row["h"])
+
+
+def _estimator_key(estimator) -> tuple:
+    params = estimator.extractParamMap()
+    return (type(estimator).__name__,) + tuple(sorted((p.name, str(v)) for p, v in params.items()))
+
+
+def fit_cached(estimator, train: DataFrame):
+    """Fit ``estimator`` on ``train`` (with a vector column ``features``), reusing an identical fit."""
+    spark = train.sparkSession
+    key = (spark.sparkContext.applicationId, _estimator_key(estimator),
+           training_fingerprint(train.drop("features")))
+    if key in _FITTED:
+        _FITTED.move_to_end(key)
+        return _FITTED[key]
+    data = train.select("features", "label").persist()
+    try:
+        model = estimator.fit(data)
+    finally:
+        data.unpersist()
+    _FITTED[key] = model
+    while len(_FITTED) > _FITTED_MAX:
+        _FITTED.popitem(last=False)
+    return model
+
+
 def fit_and_predict(features: DataFrame, estimator, model_name: str):
     """Fit on the training rows, predict the test rows.
 
     Returns (predictions, fitted model); both are None when the table has fewer
     than the minimum number of feature rows, since no model is trained then.
     """
+    checkpoint_root(features.sparkSession)
     if features.count() < MIN_FEATURE_ROWS:
         return None, None
     train, test = split_features(features)
     assembler = _assembler()
-    train_v = assembler.transform(train).select("features", "label").persist()
-    try:
-        model = estimator.fit(train_v)
-    finally:
-        train_v.unpersist()
+    model = fit_cached(estimator, assembler.transform(train))
     scored = model.transform(assembler.transform(test))
     preds = scored.select(F.lit(model_name).alias("model"), "order_date",
                           F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
