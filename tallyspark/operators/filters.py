@@ -109,3 +109,27 @@ def request_top_products(lines: DataFrame, requests: DataFrame, n: int = 10) ->
     per_name = kept.groupBy("request_id", "product_name").agg(sum_sales().alias("sales"))
     return top_n_per_group(per_name, ["request_id"], [F.desc("sales"), F.asc("product_name")], n).select(
         "request_id", "rank", "product_name", "sales")
+
+
+def request_yearly(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per request and year with kept lines: the summed sales."""
+    kept = kept_cells(filter_cells(lines), requests)
+    return kept.groupBy("request_id", "year").agg(sum_sales().alias("sales"))
+
+
+def request_breakdown(lines: DataFrame, requests: DataFrame,
+                      dims: Sequence[str] = ("category", "region")) -> DataFrame:
+    """Per request: kept sales by each value of the given dimensions, ranked within the dimension."""
+    kept = kept_cells(filter_cells(lines), requests)
+    per_value = (stack_dimensions(kept, dims, measures=("request_id", "sales"))
+                 .groupBy("request_id", "dimension", "value").agg(sum_sales().alias("sales")))
+    return rank_all(per_value, [F.desc("sales"), F.asc("value")], partition_by=["request_id", "dimension"]).select(
+        "request_id", "dimension", "value", "sales", "rank")
+
+
+def request_top_customers(lines: DataFrame, requests: DataFrame, n: int = 10) -> DataFrame:
+    """Per request, the n customer names with the largest kept sales."""
+    kept = kept_cells(filter_cells(lines.where(F.col("customer_name").isNotNull()), ("customer_name",)), requests)
+    per_name = kept.groupBy("request_id", "customer_name").agg(sum_sales().alias("sales"))
+    return top_n_per_group(per_name, ["request_id"], [F.desc("sales"), F.asc("customer_name")], n).select(
+        "request_id", "rank", "customer_name", "sales")

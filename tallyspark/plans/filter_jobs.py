@@ -69,3 +69,38 @@ def filter_request_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_request_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.request_top_products(clean_lines(spark, data_dir), read_filter_requests(spark, data_dir))
+
+
+# Yearly sales of the lines each request keeps.
+FILTER_REQUEST_YEARLY_SQL = with_clean_lines("""
+SELECT request_id, year, CAST(sum(sales) AS DECIMAL(28,4)) AS sales FROM kept GROUP BY request_id, year""",
+                                             _KEPT_CTE)
+
+# Sales by category and by region among the lines each request keeps.
+FILTER_REQUEST_BREAKDOWN_SQL = with_clean_lines(" UNION ALL ".join(f"""
+SELECT request_id, '{d}' AS dimension, {d} AS value, CAST(sum(sales) AS DECIMAL(28,4)) AS sales,
+       CAST(row_number() OVER (PARTITION BY request_id ORDER BY sum(sales) DESC, {d}) AS INTEGER) AS rank
+FROM kept WHERE {d} IS NOT NULL GROUP BY request_id, {d}""" for d in ("category", "region")), _KEPT_CTE)
+
+# Ten best customer names among the lines each request keeps.
+FILTER_REQUEST_TOP_CUSTOMERS_SQL = with_clean_lines("""
+SELECT request_id, rank, customer_name, sales FROM (
+  SELECT request_id, customer_name, CAST(sum(sales) AS DECIMAL(28,4)) AS sales,
+         CAST(row_number() OVER (PARTITION BY request_id ORDER BY sum(sales) DESC, customer_name) AS INTEGER) AS rank
+  FROM kept WHERE customer_name IS NOT NULL GROUP BY request_id, customer_name)
+WHERE rank <= 10""", _KEPT_CTE)
+
+
+def filter_request_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly trend of the lines each request keeps, as the analytics page charts it."""
+    return FL.request_yearly(clean_lines(spark, data_dir), read_filter_requests(spark, data_dir))
+
+
+def filter_request_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category and region sales of the lines each request keeps, ranked, as the page's bar charts."""
+    return FL.request_breakdown(clean_lines(spark, data_dir), read_filter_requests(spark, data_dir))
+
+
+def filter_request_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best customer names among the lines each request keeps."""
+    return FL.request_top_customers(clean_lines(spark, data_dir), read_filter_requests(spark, data_dir))
