@@ -87,5 +87,6 @@ def prepare_lines(raw: DataFrame) -> DataFrame:
     """Clean raw order lines into the prepared table (25 columns)."""
     typed = typed_lines(raw).where(
         F.col("sales").isNotNull() & F.col("order_date").isNotNull())
-    distinct = typed.select(*content_key_columns(), "sales").distinct()
-    return add_line_calendar(distinct.select(*LINE_COLUMNS)).select(*PREPARED_COLUMNS)
+    distinct = typed.select(*content_key_columns()).distinct()
+    parsed = distinct.withColumn("sales", parse_amount("sales_text"))
+    return add_line_calendar(parsed.select(*LINE_COLUMNS)).select(*PREPARED_COLUMNS)

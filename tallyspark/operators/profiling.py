@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType
 
 from tallyspark.functions.parsing import MISSING_TOKENS, null_if_missing
+from tallyspark.operators.quantiles import exact_quantiles
 from tallyspark.operators.ranking import top_n
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -73,17 +74,16 @@ def column_info(df: DataFrame) -> DataFrame:
 def numeric_summary(values: DataFrame, value_col: str, label: str) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max of one column.
 
-    Quartiles are exact (linear interpolation between neighbours), using the
-    value/count buffer of Spark's ``percentile`` aggregate.
+    Quartiles are exact (linear interpolation between neighbouring ranks) and
+    computed without gathering all distinct values in one task.
     """
     v = F.col(value_col).cast("double")
-    q = F.percentile(v, list(QUARTILES))
+    q = exact_quantiles(values, value_col, QUARTILES)
     return values.agg(
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), q.alias("_q"), F.max(v).alias("max"),
+        F.min(v).alias("min"), F.max(v).alias("max"),
     ).select(F.lit(label).alias("series"), "count", "mean", "std", "min",
-             F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"),
-             F.col("_q")[2].alias("q75"), "max")
+             *[F.lit(x).cast("double").alias(name) for x, name in zip(q, ("q25", "median", "q75"))], "max")
 
 
 def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -164,11 +164,12 @@ def sales_histogram(lines: DataFrame, bins: int = 40, col: str = "sales") -> Dat
 
 
 def box_fences(lines: DataFrame, whisker: float = 1.5, col: str = "sales") -> DataFrame:
-    """One row: q1, median, q3, iqr and the lower and upper fences."""
-    v = F.col(col).cast("double")
-    q = lines.agg(F.percentile(v, list(QUARTILES)).alias("q"))
-    return q.select(F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")) \
-        .withColumn("iqr", F.col("q3") - F.col("q1")) \
+    """One row: q1, median, q3, iqr and the lower and upper fences (exact quartiles)."""
+    q1, median, q3 = exact_quantiles(lines, col, QUARTILES)
+    spark = lines.sparkSession
+    row = spark.range(1).select(*[F.lit(x).cast("double").alias(n)
+                                  for x, n in ((q1, "q1"), (median, "median"), (q3, "q3"))])
+    return row.withColumn("iqr", F.col("q3") - F.col("q1")) \
         .withColumn("lower_fence", F.col("q1") - whisker * F.col("iqr")) \
         .withColumn("upper_fence", F.col("q3") + whisker * F.col("iqr"))
 

@@ -29,8 +29,9 @@ def prepare_order_lines(spark: SparkSession, data_dir: str, output_path: str | N
     re-cleaning the raw extract.
     """
     path = output_path or scratch_path(spark, "prepared", f"order_lines-{uuid.uuid4().hex}")
-    clean_lines(spark, data_dir).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    # Partitioned by order year so later jobs that filter on years read only those folders.
+    clean_lines(spark, data_dir).write.mode("errorifexists").partitionBy("year").parquet(path)
+    return spark.read.parquet(path).select(*PREPARED_COLUMNS)
 
 
 # The five earliest clean lines.
