@@ -83,8 +83,22 @@ def add_line_calendar(df: DataFrame) -> DataFrame:
     return df.withColumns(line_calendar_columns("order_date"))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster's cores over all of them.
+
+    Parsing is CPU-bound, and a small extract stored as one Parquet row group is
+    read by a single task.  Large inputs already have more splits than cores and
+    are left as they are, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def prepare_lines(raw: DataFrame) -> DataFrame:
     """Clean raw order lines into the prepared table (25 columns)."""
+    raw = spread_small_input(raw)
     typed = typed_lines(raw).where(
         F.col("sales").isNotNull() & F.col("order_date").isNotNull())
     distinct = typed.select(*content_key_columns()).distinct()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType
 
 from tallyspark.functions.parsing import MISSING_TOKENS, null_if_missing
+from tallyspark.operators.cleaning import spread_small_input
 from tallyspark.operators.quantiles import exact_quantiles
 from tallyspark.operators.ranking import top_n
 
@@ -127,7 +128,7 @@ def duplicate_count(raw: DataFrame, load_columns: Sequence[str] = ("extract_id",
     then counted from those, so the second shuffle moves already-distinct rows.
     """
     text = [f.name for f in raw.schema.fields if isinstance(f.dataType, StringType)]
-    nulled = raw.withColumns({c: null_if_missing(c) for c in text})
+    nulled = spread_small_input(raw).withColumns({c: null_if_missing(c) for c in text})
     content = [c for c in nulled.columns if c not in load_columns]
     exact = nulled.groupBy(*nulled.columns).agg(F.count(F.lit(1)).alias("_n"))
     by_content = exact.groupBy(*content).agg(F.count(F.lit(1)).alias("_distinct"), F.sum("_n").alias("_n"))

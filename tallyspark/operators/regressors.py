@@ -46,7 +46,7 @@ def _assembler() -> VectorAssembler:
 
 
 def random_forest_estimator(trees: int = 300, depth: int = 12, seed: int = 42,
-                            max_bins: int = 256) -> RandomForestRegressor:
+                            max_bins: int = 32) -> RandomForestRegressor:
     """Bootstrap forest with every predictor considered at each split (squared error)."""
     return RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth,
                                  featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
@@ -54,7 +54,7 @@ def random_forest_estimator(trees: int = 300, depth: int = 12, seed: int = 42,
 
 
 def boosted_trees_estimator(rounds: int = 500, rate: float = 0.05, depth: int = 6, subsample: float = 0.8,
-                            colsample: float = 0.8, seed: int = 42, max_bins: int = 256) -> GBTRegressor:
+                            colsample: float = 0.8, seed: int = 42, max_bins: int = 32) -> GBTRegressor:
     """Gradient-boosted trees on squared error.
 
     Spark's squared-error boosting fits each tree to twice the residual, so a

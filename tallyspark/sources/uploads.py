@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators.cleaning import spread_small_input
+
 # Columns an uploaded order-line file may carry, in snake_case.
 UPLOAD_COLUMNS = (
     "row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name",
@@ -55,7 +57,7 @@ def upload_files(uploads: DataFrame) -> DataFrame:
     """One row per file: header names, the 1-based position of every known column
     (0 when absent), and the data records as an array of text."""
     records = F.regexp_extract_all(F.decode("content", "ISO-8859-1"), F.lit(RECORD_PATTERN), 0)
-    files = uploads.select("upload_id", "file_name", records.alias("_records"))
+    files = spread_small_input(uploads).select("upload_id", "file_name", records.alias("_records"))
     files = files.select(
         "upload_id", "file_name",
         F.coalesce(F.transform(split_fields(F.try_element_at("_records", F.lit(1))), header_name),
