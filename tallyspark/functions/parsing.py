@@ -31,18 +31,23 @@ def null_if_missing(c: Column | str) -> Column:
     return F.when(c.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
-def parse_day_first_date(c: Column | str) -> Column:
+def parse_day_first_date(c: Column | str, strict: bool = False) -> Column:
     """Trimmed text as a date: ``d/m/yyyy`` (day first) or ``yyyy-mm-dd``.
 
-    Impossible calendar dates and any other text give null.
+    Impossible calendar dates and any other text give null, or, when ``strict``,
+    fail the job with an error naming the value (null input stays null).
     """
     c = F.col(c) if isinstance(c, str) else c
     t = F.trim(c)
-    return (
+    parsed = (
         F.when(t.rlike(DAY_FIRST_SHAPE), F.try_to_date(t, "d/M/yyyy"))
         .when(t.rlike(ISO_SHAPE), F.try_to_date(t, "yyyy-MM-dd"))
         .otherwise(F.lit(None).cast("date"))
     )
+    if not strict:
+        return parsed
+    bad = c.isNotNull() & parsed.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit("unparseable date: "), c)).cast("date")).otherwise(parsed)
 
 
 def parse_amount(c: Column | str) -> Column:

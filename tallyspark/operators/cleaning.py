@@ -104,3 +104,23 @@ def prepare_lines(raw: DataFrame) -> DataFrame:
     distinct = typed.select(*content_key_columns()).distinct()
     parsed = distinct.withColumn("sales", parse_amount("sales_text"))
     return add_line_calendar(parsed.select(*LINE_COLUMNS)).select(*PREPARED_COLUMNS)
+
+
+def clean_sales_table(df: DataFrame, strict_dates: bool = False) -> DataFrame:
+    """Clean a table of text columns read from a CSV file (snake_case names).
+
+    The same rules as the extract: missing tokens become null, dates are parsed
+    day first, rows equal in every column (dates parsed, sales as raw text) count
+    once, sales are parsed, rows without sales or order date are dropped and
+    calendar attributes are added.  Columns other than the known ones pass
+    through and take part in the de-duplication.
+    """
+    cols = []
+    for c in df.columns:
+        if c in DATE_COLUMNS:
+            cols.append(parse_day_first_date(null_if_missing(c), strict=strict_dates).alias(c))
+        else:
+            cols.append(null_if_missing(c).alias(c))
+    typed = spread_small_input(df).select(*cols)
+    kept = typed.where(parse_amount("sales").isNotNull() & F.col("order_date").isNotNull()).distinct()
+    return add_line_calendar(kept.withColumn("sales", parse_amount("sales")))

@@ -133,3 +133,36 @@ def request_top_customers(lines: DataFrame, requests: DataFrame, n: int = 10) ->
     per_name = kept.groupBy("request_id", "customer_name").agg(sum_sales().alias("sales"))
     return top_n_per_group(per_name, ["request_id"], [F.desc("sales"), F.asc("customer_name")], n).select(
         "request_id", "rank", "customer_name", "sales")
+
+
+def filter_lines(lines: DataFrame, years=None, regions=None, states=None, categories=None,
+                 sub_categories=None, segments=None) -> DataFrame:
+    """Lines passing one dashboard selection (Python lists, as a widget hands them over).
+
+    For years, regions, categories and segments ``None`` means every value that
+    occurs (a null field fails) and an empty list passes nothing; for states and
+    sub-categories ``None`` or an empty list passes everything.  A column the
+    lines do not have is not filtered.
+    """
+    out = lines
+    for field, values in (("year", years), ("region", regions), ("category", categories),
+                          ("segment", segments)):
+        if field not in lines.columns:
+            continue
+        if values is None:
+            out = out.where(F.col(field).isNotNull())
+        elif len(values) == 0:
+            out = out.where(F.lit(False))
+        else:
+            out = out.where(F.col(field).isin(list(values)))
+    for field, values in (("state", states), ("sub_category", sub_categories)):
+        if field in lines.columns and values:
+            out = out.where(F.col(field).isin(list(values)))
+    return out
+
+
+def filter_summary(filtered: DataFrame) -> DataFrame:
+    """Matching line count, their summed sales (0 if none) and a no-match flag."""
+    return filtered.agg(F.count(F.lit(1)).alias("records"),
+                        F.coalesce(sum_sales(), F.lit(0).cast("decimal(28,4)")).alias("total_sales")) \
+        .withColumn("no_match", F.col("records") == 0)
