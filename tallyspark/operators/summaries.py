@@ -84,18 +84,20 @@ def executive_kpis(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_kpis(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_kpis(lines: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Exact total sales with HyperLogLog++ estimates of the distinct counts.
 
-    One pass and no shuffle of the key values themselves: each partition
-    ships a fixed-size sketch.  ``rsd`` is the target relative error.
+    Each partition ships a fixed-size sketch, so the key values themselves are
+    never shuffled.  Sketches are not exact for small sets (two values can share
+    a register), so a column whose estimate is below ``exact_below`` is counted
+    exactly instead; few distinct values survive the partial aggregate then,
+    which keeps that count cheap.  ``rsd`` is the target relative error.
     """
-    return lines.agg(
-        sum_sales().alias("total_sales"),
-        F.approx_count_distinct("order_id", rsd).alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("customers"),
-        F.approx_count_distinct("product_id", rsd).alias("products"),
-    )
+    keys = {"orders": "order_id", "customers": "customer_id", "products": "product_id"}
+    estimate = lines.agg(*[F.approx_count_distinct(c, rsd).alias(name) for name, c in keys.items()]).first()
+    counts = [(F.count_distinct(c) if estimate[name] < exact_below else F.approx_count_distinct(c, rsd)).alias(name)
+              for name, c in keys.items()]
+    return lines.agg(sum_sales().alias("total_sales"), *counts)
 
 
 def stack_dimensions(lines: DataFrame, dims: Sequence[str], measures: Sequence[str] = ("sales",)) -> DataFrame:

@@ -77,7 +77,7 @@ TYPED_LINES_SQL = f"SELECT\n    {_TYPED_SELECT}\nFROM order_lines"
 CONTENT_KEY_SQL = ", ".join(["line_id", *TEXT_COLUMNS, "order_date", "ship_date", "sales_text"])
 
 # The prepared order lines in SQL (DuckDB dialect), used as a common table
-# expression named clean_lines by the reference SQL of the jobs.
+# expression named clean_lines by the SQL statements of the jobs' results.
 CLEAN_LINES_SQL = f"""
 SELECT line_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name,
        segment, country, city, state, postal_code, region, product_id, category,

@@ -57,3 +57,13 @@ def test_approx_distinct_within_five_percent(spark):
     for c in ("orders", "customers", "products"):
         e, a = exact[c], approx[c]
         assert a == e if e < 100 else abs(a - e) <= 0.05 * e
+
+
+def test_approx_distinct_is_exact_for_small_sets(spark):
+    from decimal import Decimal
+
+    from tallyspark.operators.summaries import approx_distinct_kpis
+    rows = [(f"O{i % 99}", f"C{i % 7}", None, Decimal(1)) for i in range(5000)]
+    lines = spark.createDataFrame(rows, "order_id string, customer_id string, product_id string, sales decimal(18,4)")
+    row = approx_distinct_kpis(lines).first()
+    assert (row.orders, row.customers, row.products, row.total_sales) == (99, 7, 0, Decimal("5000.0000"))

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what the SQL returns."""
+"""Every job with an SQL statement of its result returns exactly what the SQL returns (DuckDB)."""
 
 import importlib
 
