@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.operators.ranking import rank_all, top_n
+from tallyspark.operators.ranking import rank_distributed, top_n
 from tallyspark.operators.summaries import leaders_from_totals, mean_sales, stack_dimensions, sum_sales
 
 # Weights of total sales, order lines and mean sale in the demand score.
@@ -38,9 +38,13 @@ def demand_scores(lines: DataFrame, dim: str = "product_name",
 
 
 def demand_score(lines: DataFrame) -> DataFrame:
-    """Every product name with its demand score, ranked from the highest."""
+    """Every product name with its demand score, ranked from the highest.
+
+    Product names are as many as the catalogue has, so the ranking is spread
+    over many tasks rather than sorted in one.
+    """
     scored = demand_scores(lines)
-    return rank_all(scored, [F.desc("demand_score"), F.asc("product_name")]).select(
+    return rank_distributed(scored, "demand_score", "product_name").select(
         "product_name", "total_sales", "orders", "avg_sale", "demand_score", "rank")
 
 

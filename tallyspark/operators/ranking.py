@@ -41,3 +41,38 @@ def top_n_per_group(df: DataFrame, group_cols: list[str], by: list[Column | str]
     """
     ranked = rank_all(df, by, rank_col, partition_by=group_cols)
     return ranked.where(F.col(rank_col) <= n)
+
+
+def rank_distributed(df: DataFrame, score: str, tie_breaker: str, descending: bool = True,
+                     rank_col: str = "rank", buckets: int = 64) -> DataFrame:
+    """Gap-free rank by ``score`` (ties by ``tie_breaker`` ascending) without a single-task sort.
+
+    Boundaries from an approximate-percentile sketch of the score (one small
+    aggregate, read once) split the rows
+    into ordered buckets; rows are numbered within their bucket in parallel and
+    shifted by the number of rows in the buckets ahead of them (a table with one
+    row per bucket).  The bucket of a row is a pure function of its score and
+    the boundaries, so the result is exact and deterministic; only rows that
+    share a score value share a bucket.
+    """
+    s = F.col(score).cast("double")
+    # The boundaries are a handful of numbers; they are fetched once and inlined.
+    found = df.agg(F.percentile_approx(s, [i / buckets for i in range(1, buckets)], 10000)).first()[0]
+    bounds = sorted({float(b) for b in (found or [])})
+    # The bucket is the number of boundaries ahead of the row's score.
+    ahead_of = (lambda b: F.lit(b) > s) if descending else (lambda b: F.lit(b) < s)
+    bucket = F.lit(0)
+    for b in bounds:
+        bucket = bucket + F.when(ahead_of(b), F.lit(1)).otherwise(F.lit(0))
+    # Null scores sort last when descending and first when ascending, as Spark sorts them.
+    bucket = F.when(s.isNull(), F.lit(len(bounds) + 1 if descending else -1)).otherwise(bucket)
+    order = [F.desc(score) if descending else F.asc(score), F.asc(tie_breaker)]
+    tagged = df.withColumn("_bucket", bucket.cast("int"))
+    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    ahead = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_offset"))
+    # One row per bucket, so the offsets table is small by construction.
+    ranked = local.join(F.broadcast(offsets), "_bucket")
+    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_bucket", "_local", "_offset")

@@ -172,3 +172,21 @@ def test_pair_by_position(spark):
                                      "forecast_date date, predicted double")
     rows = E.pair_by_position(actuals, forecast).orderBy("position").collect()
     assert [(r.order_date.day, r.forecast_date.day, r.predicted) for r in rows] == [(3, 3, 1.0), (7, 4, 2.0)]
+
+
+def test_distributed_rank_equals_window_rank(spark):
+    import random
+
+    from tallyspark.operators.ranking import rank_all, rank_distributed
+    rng = random.Random(11)
+    # many ties on the score, a few nulls-free distinct names
+    rows = [(f"n{i:04d}", float(rng.choice([1, 2, 2, 3, 5, 8, 8, 8]) * rng.choice([1, 10]))) for i in range(3000)]
+    rows += [("x_null", None), ("a_null", None)]
+    df = spark.createDataFrame(rows, "name string, score double")
+    for desc in (True, False):
+        order = [F.desc("score") if desc else F.asc("score"), F.asc("name")]
+        want = {r.name: r.rank for r in rank_all(df, order).collect()}
+        got = {r.name: r.rank for r in rank_distributed(df, "score", "name", descending=desc, buckets=16).collect()}
+        assert got == want
+    empty = spark.createDataFrame([], "name string, score double")
+    assert rank_distributed(empty, "score", "name").count() == 0
