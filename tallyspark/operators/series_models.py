@@ -165,6 +165,35 @@ def additive_components(dates: DataFrame, coefficients: DataFrame, keys: Sequenc
 
 # ---------------------------------------------------------------- seasonal ARIMA
 
+def _fft_convolve(u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    size = len(u) + len(v) - 1
+    n_fft = 1 << (size - 1).bit_length()
+    return np.fft.irfft(np.fft.rfft(u, n_fft) * np.fft.rfft(v, n_fft), n_fft)[:size]
+
+
+def _css_filtered(params, w: np.ndarray, s: int) -> float:
+    """Conditional sum of squares via the moving-average inverse as a convolution.
+
+    With zero residuals before the start, dividing the AR-filtered series by
+    (1 + theta B)(1 + Theta B^s) equals convolving it with that operator's power
+    series truncated at the series length, which FFTs compute in O(n log n).
+    """
+    phi, sphi = float(params[0]), float(params[1])
+    theta, stheta = math.tanh(params[2]), math.tanh(params[3])
+    n = len(w)
+    x = w[s + 1:] - phi * w[s:n - 1] - sphi * w[1:n - s] + phi * sphi * w[:n - s - 1]
+    m = len(x)
+    if m == 0:
+        return 0.0
+    a = (-theta) ** np.arange(m)
+    b = np.zeros(m)
+    b[::s] = (-stheta) ** np.arange(len(b[::s]))
+    psi = _fft_convolve(a, b)[:m]
+    e = _fft_convolve(x, psi)[:m]
+    sse = float(e @ e)
+    return sse if math.isfinite(sse) else float("inf")
+
+
 def _css(params, w: np.ndarray, s: int) -> float:
     phi, sphi = float(params[0]), float(params[1])
     theta, stheta = math.tanh(params[2]), math.tanh(params[3])
@@ -227,7 +256,7 @@ def sarima_forecast_arrays(y_train: np.ndarray, horizon: int, s: int = 7) -> np.
     w = y[s + 1:] - y[s:-1] - y[1:n - s] + y[:n - s - 1]
     scale = float(np.std(w)) or 1.0
     ws = w / scale
-    params = nelder_mead(lambda p: _css(p, ws, s), np.zeros(4))
+    params = nelder_mead(lambda p: _css_filtered(p, ws, s), np.zeros(4))
     phi, sphi = float(params[0]), float(params[1])
     theta, stheta = math.tanh(params[2]), math.tanh(params[3])
     # Residuals over the training span, then the forecast recursion with future shocks at zero.
