@@ -17,6 +17,8 @@ from tallyspark.sources.tables import read_order_lines
 # file list and gets a fresh entry.
 _CLEAN_CACHE: OrderedDict = OrderedDict()
 _CLEAN_CACHE_MAX = 4
+# Session setting that turns the sharing off, e.g. when the jobs read a prepared table anyway.
+CACHE_SETTING = "tallyspark.cleanLines.cache"
 
 
 def clean_lines(spark: SparkSession, data_dir: str, cache: bool = True) -> DataFrame:
@@ -29,7 +31,7 @@ def clean_lines(spark: SparkSession, data_dir: str, cache: bool = True) -> DataF
     from the files.
     """
     raw = read_order_lines(spark, data_dir)
-    if not cache:
+    if not cache or spark.conf.get(CACHE_SETTING, "true").lower() == "false":
         return prepare_lines(raw)
     key = (spark.sparkContext.applicationId, tuple(sorted(raw.inputFiles())))
     if key in _CLEAN_CACHE:
