@@ -96,14 +96,45 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def prepare_lines(raw: DataFrame) -> DataFrame:
-    """Clean raw order lines into the prepared table (25 columns)."""
-    raw = spread_small_input(raw)
-    typed = typed_lines(raw).where(
-        F.col("sales").isNotNull() & F.col("order_date").isNotNull())
-    distinct = typed.select(*content_key_columns()).distinct()
-    parsed = distinct.withColumn("sales", parse_amount("sales_text"))
-    return add_line_calendar(parsed.select(*LINE_COLUMNS)).select(*PREPARED_COLUMNS)
+def parse_dates(df: DataFrame, cols=DATE_COLUMNS, strict: bool = False) -> DataFrame:
+    """Parse the given date columns (where present) day first; bad dates become null."""
+    present = [c for c in cols if c in df.columns]
+    return df.withColumns({c: parse_day_first_date(c, strict=strict) for c in present})
+
+
+def drop_duplicate_rows(df: DataFrame, ignore=LOAD_COLUMNS) -> DataFrame:
+    """Keep one row of every group equal in all columns except ``ignore``.
+
+    A hash aggregate over the remaining columns with a map-side partial step, so
+    a large group of repeats collapses before the shuffle.
+    """
+    return df.drop(*[c for c in ignore if c in df.columns]).distinct()
+
+
+def coerce_sales(df: DataFrame) -> DataFrame:
+    """Sales text to ``decimal(18,4)``; anything but a plain amount becomes null."""
+    return df.withColumn("sales", parse_amount("sales"))
+
+
+def drop_incomplete(df: DataFrame, cols=("sales", "order_date")) -> DataFrame:
+    """Drop rows lacking sales or order date; zero and negative sales stay."""
+    return df.dropna(subset=list(cols))
+
+
+def prepare_lines(raw: DataFrame, strict_dates: bool = False) -> DataFrame:
+    """Clean raw order lines into the prepared table (25 columns).
+
+    The steps run in the order the rules define.  The completeness filter only
+    reads columns of the duplicate key, so Catalyst moves it below the
+    de-duplication aggregate and dropped rows never reach the shuffle.
+    """
+    lines = spread_small_input(raw).select(*LINE_COLUMNS)
+    cleaned = (lines.transform(normalize_missing)
+               .transform(lambda df: parse_dates(df, strict=strict_dates))
+               .transform(drop_duplicate_rows)
+               .transform(coerce_sales)
+               .transform(drop_incomplete))
+    return add_line_calendar(cleaned).select(*PREPARED_COLUMNS)
 
 
 def clean_sales_table(df: DataFrame, strict_dates: bool = False) -> DataFrame:
@@ -115,12 +146,10 @@ def clean_sales_table(df: DataFrame, strict_dates: bool = False) -> DataFrame:
     calendar attributes are added.  Columns other than the known ones pass
     through and take part in the de-duplication.
     """
-    cols = []
-    for c in df.columns:
-        if c in DATE_COLUMNS:
-            cols.append(parse_day_first_date(null_if_missing(c), strict=strict_dates).alias(c))
-        else:
-            cols.append(null_if_missing(c).alias(c))
-    typed = spread_small_input(df).select(*cols)
-    kept = typed.where(parse_amount("sales").isNotNull() & F.col("order_date").isNotNull()).distinct()
-    return add_line_calendar(kept.withColumn("sales", parse_amount("sales")))
+    cleaned = (spread_small_input(df)
+               .transform(lambda d: normalize_missing(d, d.columns))
+               .transform(lambda d: parse_dates(d, strict=strict_dates))
+               .transform(drop_duplicate_rows)
+               .transform(coerce_sales)
+               .transform(drop_incomplete))
+    return add_line_calendar(cleaned)
