@@ -70,6 +70,9 @@ def upload_records(files: DataFrame) -> DataFrame:
     """One row per data record with the known columns as raw text (null if absent)."""
     exploded = files.select("upload_id", *[f"_pos_{c}" for c in UPLOAD_COLUMNS],
                             F.posexplode("data").alias("record_no", "_record"))
+    # File sizes are very uneven: spread the records of every file over the cluster
+    # before the field parsing, so one large file is not parsed by a single task.
+    exploded = exploded.repartition("upload_id", "record_no")
     fields = exploded.withColumn("_fields", split_fields(F.col("_record")))
     cols = [F.when(F.col(f"_pos_{c}") > 0, F.try_element_at("_fields", F.col(f"_pos_{c}"))).alias(c)
             for c in UPLOAD_COLUMNS]
