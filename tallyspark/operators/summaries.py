@@ -84,14 +84,16 @@ def executive_kpis(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_kpis(lines: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_kpis(lines: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
     """Exact total sales with HyperLogLog++ estimates of the distinct counts.
 
     Each partition ships a fixed-size sketch, so the key values themselves are
     never shuffled.  Sketches are not exact for small sets (two values can share
     a register), so a column whose estimate is below ``exact_below`` is counted
     exactly instead; few distinct values survive the partial aggregate then,
-    which keeps that count cheap.  ``rsd`` is the target relative error.
+    which keeps that count cheap.  ``rsd`` is the target relative standard
+    error; 2% keeps the sketch small enough for generated code (a 1% sketch has
+    four times the registers and aggregates several times slower).
     """
     keys = {"orders": "order_id", "customers": "customer_id", "products": "product_id"}
     estimate = lines.agg(*[F.approx_count_distinct(c, rsd).alias(name) for name, c in keys.items()]).first()
