@@ -97,7 +97,9 @@ def approx_distinct_kpis(lines: DataFrame, rsd: float = 0.02, exact_below: int =
     """
     keys = {"orders": "order_id", "customers": "customer_id", "products": "product_id"}
     estimate = lines.agg(*[F.approx_count_distinct(c, rsd).alias(name) for name, c in keys.items()]).first()
-    counts = [(F.count_distinct(c) if estimate[name] < exact_below else F.approx_count_distinct(c, rsd)).alias(name)
+    # Estimates are reused as constants; only the small columns are counted again.
+    counts = [(F.count_distinct(c) if estimate[name] < exact_below
+               else F.lit(estimate[name]).cast("bigint")).alias(name)
               for name, c in keys.items()]
     return lines.agg(sum_sales().alias("total_sales"), *counts)
 
