@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyspark.operators import summaries as S
 from tallyspark.plans.common import clean_lines, with_clean_lines
