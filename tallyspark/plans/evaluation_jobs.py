@@ -9,12 +9,12 @@ from tallyspark.operators import evaluation as E
 from tallyspark.operators import features as FT
 from tallyspark.operators.summaries import daily_sales
 from tallyspark.plans.common import clean_lines, with_clean_lines
-from tallyspark.plans.feature_jobs import _DAILY, _FEATURES
+from tallyspark.plans.feature_jobs import DAILY_CTE, FEATURES_CTE
 
 BASELINE_PREDICTORS = ("lag_1", "lag_7", "lag_30", "rolling_7")
 
 _BASE_CTES = (
-    _DAILY, _FEATURES,
+    DAILY_CTE, FEATURES_CTE,
     "split AS (SELECT *, row_number() OVER (ORDER BY order_date) AS pos, count(*) OVER () AS n FROM features)",
     "test AS (SELECT * FROM split WHERE pos > floor(0.8 * n) AND n >= 40)",
     "preds AS (" + " UNION ALL ".join(
@@ -67,7 +67,7 @@ ACTUAL_VS_PREDICTED_SQL = with_clean_lines("""
 SELECT CAST(t.k AS INTEGER) AS position, t.order_date, CAST(l.last_date + INTERVAL (t.k) DAY AS DATE) AS forecast_date,
        CAST(t.sales AS DOUBLE) AS actual, CAST(l.last_sales AS DOUBLE) AS predicted
 FROM (SELECT order_date, sales, pos - floor(0.8 * n) AS k FROM s WHERE pos > floor(0.8 * n)) t,
-     (SELECT order_date AS last_date, sales AS last_sales FROM s WHERE pos = floor(0.8 * n)) l""", _DAILY,
+     (SELECT order_date AS last_date, sales AS last_sales FROM s WHERE pos = floor(0.8 * n)) l""", DAILY_CTE,
     "s AS (SELECT order_date, sales, row_number() OVER (ORDER BY order_date) AS pos, count(*) OVER () AS n FROM daily)")
 
 

@@ -11,8 +11,8 @@ from tallyspark.plans.common import clean_lines, with_clean_lines
 
 SERIES_KEYS = ("region", "category")
 
-_DAILY = "daily AS (SELECT order_date, CAST(sum(sales) AS DECIMAL(28,4)) AS sales FROM clean_lines GROUP BY order_date)"
-_DENSE = ("dense AS (SELECT CAST(d AS DATE) AS order_date, coalesce(daily.sales, 0)::DECIMAL(28,4) AS sales, "
+DAILY_CTE = "daily AS (SELECT order_date, CAST(sum(sales) AS DECIMAL(28,4)) AS sales FROM clean_lines GROUP BY order_date)"
+DENSE_CTE = ("dense AS (SELECT CAST(d AS DATE) AS order_date, coalesce(daily.sales, 0)::DECIMAL(28,4) AS sales, "
           "daily.sales IS NULL AS filled FROM (SELECT unnest(generate_series(min(order_date), max(order_date), "
           "INTERVAL 1 DAY)) AS d FROM daily) g LEFT JOIN daily ON daily.order_date = CAST(g.d AS DATE))")
 
@@ -22,7 +22,7 @@ def _daily(spark, data_dir):
 
 
 # Zero-filled company-wide daily series.
-FILL_MISSING_DAYS_SQL = with_clean_lines("SELECT order_date, sales, filled FROM dense", _DAILY, _DENSE)
+FILL_MISSING_DAYS_SQL = with_clean_lines("SELECT order_date, sales, filled FROM dense", DAILY_CTE, DENSE_CTE)
 
 
 def fill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ LAG_FEATURES_SQL = with_clean_lines("""
 SELECT order_date, sales,
        CAST(lag(sales, 1) OVER w AS DOUBLE) AS lag_1, CAST(lag(sales, 7) OVER w AS DOUBLE) AS lag_7,
        CAST(lag(sales, 30) OVER w AS DOUBLE) AS lag_30
-FROM daily WINDOW w AS (ORDER BY order_date)""", _DAILY)
+FROM daily WINDOW w AS (ORDER BY order_date)""", DAILY_CTE)
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +50,10 @@ def _roll(k: int, current: bool) -> str:
 
 # Trailing 7- and 30-row means including the current day.
 ROLLING_FEATURES_SQL = with_clean_lines(f"""
-SELECT order_date, sales, {_roll(7, True)} AS rolling_7, {_roll(30, True)} AS rolling_30 FROM daily""", _DAILY)
+SELECT order_date, sales, {_roll(7, True)} AS rolling_7, {_roll(30, True)} AS rolling_30 FROM daily""", DAILY_CTE)
 # Trailing 7- and 30-row means of the rows before the current day.
 ROLLING_FEATURES_EXCLUDING_CURRENT_SQL = with_clean_lines(f"""
-SELECT order_date, sales, {_roll(7, False)} AS rolling_7, {_roll(30, False)} AS rolling_30 FROM daily""", _DAILY)
+SELECT order_date, sales, {_roll(7, False)} AS rolling_7, {_roll(30, False)} AS rolling_30 FROM daily""", DAILY_CTE)
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ SELECT d.order_date, d.sales, CAST(d1.sales AS DOUBLE) AS lag_1_day, CAST(d7.sal
 FROM dense d
 LEFT JOIN dense d1 ON d1.order_date = d.order_date - 1
 LEFT JOIN dense d7 ON d7.order_date = d.order_date - 7
-LEFT JOIN dense d30 ON d30.order_date = d.order_date - 30""", _DAILY, _DENSE)
+LEFT JOIN dense d30 ON d30.order_date = d.order_date - 30""", DAILY_CTE, DENSE_CTE)
 
 
 def gap_aware_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,23 +101,23 @@ FROM {source}) WHERE lag_30 IS NOT NULL AND rolling_30 IS NOT NULL AND lag_7 IS
   AND lag_1 IS NOT NULL AND rolling_7 IS NOT NULL"""
 
 
-_FEATURES = "features AS (" + _features_sql((), "daily") + ")"
+FEATURES_CTE = "features AS (" + _features_sql((), "daily") + ")"
 
 # The company-wide forecasting table.
-FORECAST_FEATURES_SQL = with_clean_lines("SELECT * FROM features", _DAILY, _FEATURES)
+FORECAST_FEATURES_SQL = with_clean_lines("SELECT * FROM features", DAILY_CTE, FEATURES_CTE)
 
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.forecast_features(_daily(spark, data_dir))
 
 
-_KEYED_DAILY = ("kdaily AS (SELECT region, category, order_date, CAST(sum(sales) AS DECIMAL(28,4)) AS sales "
+KEYED_DAILY_CTE = ("kdaily AS (SELECT region, category, order_date, CAST(sum(sales) AS DECIMAL(28,4)) AS sales "
                 "FROM clean_lines WHERE region IS NOT NULL AND category IS NOT NULL "
                 "GROUP BY region, category, order_date)")
 
 # The forecasting table per region and category series.
 FORECAST_FEATURES_BY_REGION_CATEGORY_SQL = with_clean_lines(
-    _features_sql(SERIES_KEYS, "kdaily"), _KEYED_DAILY)
+    _features_sql(SERIES_KEYS, "kdaily"), KEYED_DAILY_CTE)
 
 
 def _keyed_daily(spark, data_dir):
@@ -133,7 +133,7 @@ CHRONOLOGICAL_SPLIT_SQL = with_clean_lines("""
 SELECT order_date, CAST(row_number() OVER (ORDER BY order_date) AS INTEGER) AS position,
        CASE WHEN row_number() OVER (ORDER BY order_date) <= floor(0.8 * count(*) OVER ()) THEN 'train'
             ELSE 'test' END AS split
-FROM features""", _DAILY, _FEATURES)
+FROM features""", DAILY_CTE, FEATURES_CTE)
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ UNION ALL
 SELECT s.region, s.category, coalesce(c.n, 0) AS feature_rows, coalesce(c.n, 0) >= 40 AS trainable
 FROM (SELECT DISTINCT region, category FROM kdaily) s
 LEFT JOIN (SELECT region, category, count(*) AS n FROM kfeatures GROUP BY region, category) c
-USING (region, category)""", _DAILY, _FEATURES, _KEYED_DAILY,
+USING (region, category)""", DAILY_CTE, FEATURES_CTE, KEYED_DAILY_CTE,
     "kfeatures AS (" + _features_sql(SERIES_KEYS, "kdaily") + ")")
 
 
@@ -172,7 +172,7 @@ SELECT CAST(last_train + INTERVAL (i) DAY AS DATE) AS ds, true AS is_future
 FROM (SELECT max(order_date) FILTER (WHERE pos <= floor(0.8 * n)) AS last_train,
              count(*) FILTER (WHERE pos > floor(0.8 * n)) AS h FROM s) t,
      range(1, 100000) r(i)
-WHERE i <= h AND last_train IS NOT NULL""", _DAILY,
+WHERE i <= h AND last_train IS NOT NULL""", DAILY_CTE,
     "s AS (SELECT order_date, row_number() OVER (ORDER BY order_date) AS pos, count(*) OVER () AS n FROM daily)")
 
 
