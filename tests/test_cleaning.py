@@ -71,3 +71,15 @@ def test_missing_tokens_only_exact(spark):
     rows = [{"order_date": "01/01/2016", "sales": "1", "region": v} for v in ("NA", " NA", "na", "n/a", "")]
     regions = sorted((r.region is None, r.region or "") for r in _prepare(spark, rows).collect())
     assert regions == [(False, " NA"), (False, "na"), (True, ""), (True, ""), (True, "")]
+
+
+def test_clean_lines_shared_within_a_session(spark, sf0001):
+    from tallyspark.plans.common import CACHE_SETTING, clean_lines
+    first = clean_lines(spark, sf0001)
+    assert clean_lines(spark, sf0001) is first
+    spark.conf.set(CACHE_SETTING, "false")
+    try:
+        fresh = clean_lines(spark, sf0001)
+        assert fresh is not first and fresh.count() == first.count()
+    finally:
+        spark.conf.unset(CACHE_SETTING)
