@@ -135,3 +135,8 @@ def late_line_summary(spark: SparkSession, sink: str) -> DataFrame:
         F.coalesce(F.sum(F.when(~late, F.col("sales"))), zero).cast("decimal(28,4)").alias("on_time_sales"),
         F.count_if(late).alias("late_lines"),
         F.coalesce(F.sum(F.when(late, F.col("sales"))), zero).cast("decimal(28,4)").alias("late_sales"))
+
+
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The quarantined late lines with the load time of their first arrival."""
+    return spark.read.parquet(quarantine).select(*LINE_COLUMNS, "loaded_at")

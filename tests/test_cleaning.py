@@ -12,6 +12,7 @@ def _prepare(spark, rows):
 
 
 def test_dirty_rows(spark):
+    # Made-up rows with deliberately corrupted dates and amounts.
     base = {"region": "West", "product_name": 'Café 14" lamp, red'}
     rows = [
         {"line_id": 1, "order_id": "O1", "order_date": "08/11/2017", "sales": "100.50", **base},

@@ -11,6 +11,7 @@ from tests.helpers import RAW_SCHEMA, T0, raw_lines
 
 
 def _extracts(spark):
+    # Two made-up extracts: repeats, a late re-delivery, a re-sent amount and a late line.
     day = dt.timedelta(days=1)
     first = [
         {"line_id": 1, "order_date": "01/01/2020", "sales": "10", "region": "A"},
