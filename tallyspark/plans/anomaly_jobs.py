@@ -56,18 +56,22 @@ def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order day's company-wide sales with its z-score against all observed days."""
     return A.sales_zscores(daily_sales(clean_lines(spark, data_dir)))
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order day with its z-score, whether it is anomalous (|z| > 3) and on which side."""
     return _flagged(spark, data_dir).select("order_date", "sales", "z_score", "anomaly", "direction")
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days analysed, anomalous days and their share in percent."""
     return A.anomaly_summary(_flagged(spark, data_dir))
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty anomalous days with the largest sales, ranked."""
     return A.top_anomalies(_flagged(spark, data_dir)).select("rank", "order_date", "sales", "z_score")
 
 
@@ -83,6 +87,7 @@ def anomaly_report(spark: SparkSession, data_dir: str, report_path: str | None =
 
 
 def anomalies_by_region_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-score anomalies scored separately within every region and category series."""
     keys = ("region", "category")
     daily = daily_sales(clean_lines(spark, data_dir), keys=keys)
     return A.detect_anomalies(daily, keys=keys).select(

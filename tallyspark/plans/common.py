@@ -61,6 +61,7 @@ def _sql_date(col: str) -> str:
 
 
 def sql_amount(expr: str) -> str:
+    """SQL form of the amount parse: trimmed plain amounts as DECIMAL(18,4), anything else null."""
     return (f"CASE WHEN regexp_full_match(trim({expr}), '-?[0-9]+([.][0-9]{{0,4}})?') "
             f"THEN TRY_CAST(trim({expr}) AS DECIMAL(18,4)) END")
 

@@ -54,17 +54,21 @@ FROM advice_rules r JOIN subjects s ON r.dimension = s.dimension AND r.ranked_by
 
 
 def demand_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product name with its demand score (0.6 sales + 0.3 lines + 0.1 mean sale), ranked."""
     return D.demand_score(clean_lines(spark, data_dir))
 
 
 def top_demand_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty product names with the highest demand score."""
     return D.top_demand_products(clean_lines(spark, data_dir))
 
 
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One advice text per rule, naming the rule's leading value."""
     return D.recommendations(clean_lines(spark, data_dir), read_advice_rules(spark, data_dir)).select(
         "rule_id", "area", "subject", "text")
 
 
 def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading value of every advice rule with the rule's short action."""
     return D.recommendation_report(clean_lines(spark, data_dir), read_advice_rules(spark, data_dir))

@@ -54,11 +54,13 @@ def baseline_predictions(features: DataFrame, keys=()) -> DataFrame:
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out MAE, RMSE and R-squared of the lag and rolling predictors used as forecasts."""
     features = FT.forecast_features(daily_sales(clean_lines(spark, data_dir)))
     return E.forecast_metrics(baseline_predictions(features))
 
 
 def compare_baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lag and rolling predictors ranked by hold-out RMSE, best flagged."""
     return E.compare_models(forecast_metrics(spark, data_dir))
 
 
@@ -96,4 +98,5 @@ def flat_forecast_pairs(daily: DataFrame, keys=()) -> DataFrame:
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test days paired by position with a flat day-by-day forecast from the last training day."""
     return flat_forecast_pairs(daily_sales(clean_lines(spark, data_dir)))

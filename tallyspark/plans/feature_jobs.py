@@ -26,6 +26,7 @@ FILL_MISSING_DAYS_SQL = with_clean_lines("SELECT order_date, sales, filled FROM
 
 
 def fill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company-wide daily series with every calendar day present; added days carry zero sales."""
     return FT.fill_missing_days(_daily(spark, data_dir))
 
 
@@ -38,6 +39,7 @@ FROM daily WINDOW w AS (ORDER BY order_date)""", DAILY_CTE)
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales 1, 7 and 30 observed days (rows) earlier for every day of the daily series."""
     return FT.lag_features(_daily(spark, data_dir))
 
 
@@ -57,10 +59,12 @@ SELECT order_date, sales, {_roll(7, False)} AS rolling_7, {_roll(30, False)} AS
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 7- and 30-row mean sales, the current day included."""
     return FT.rolling_features(_daily(spark, data_dir))
 
 
 def rolling_features_excluding_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 7- and 30-row mean sales of the days before the current one."""
     return FT.rolling_features(_daily(spark, data_dir), include_current=False)
 
 
@@ -75,6 +79,7 @@ LEFT JOIN dense d30 ON d30.order_date = d.order_date - 30""", DAILY_CTE, DENSE_C
 
 
 def gap_aware_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales exactly 1, 7 and 30 calendar days earlier over the zero-filled series."""
     dense = FT.fill_missing_days(_daily(spark, data_dir)).drop("filled")
     return FT.gap_aware_lags(dense)
 
@@ -108,6 +113,7 @@ FORECAST_FEATURES_SQL = with_clean_lines("SELECT * FROM features", DAILY_CTE, FE
 
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company-wide forecasting table: calendar parts, lags and rolling means, warm-up dropped."""
     return FT.forecast_features(_daily(spark, data_dir))
 
 
@@ -125,6 +131,7 @@ def _keyed_daily(spark, data_dir):
 
 
 def forecast_features_by_region_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasting table built within every region and category series."""
     return FT.forecast_features(_keyed_daily(spark, data_dir), keys=SERIES_KEYS)
 
 
@@ -137,6 +144,7 @@ FROM features""", DAILY_CTE, FEATURES_CTE)
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position and train/test split (first 80 percent train) of the forecasting table."""
     return FT.chronological_split(forecast_features(spark, data_dir)).select("order_date", "position", "split")
 
 
@@ -153,6 +161,7 @@ USING (region, category)""", DAILY_CTE, FEATURES_CTE, KEYED_DAILY_CTE,
 
 
 def history_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows per series and whether the series has enough history to train models."""
     lines = clean_lines(spark, data_dir)
     daily = daily_sales(lines)
     keyed = daily_sales(lines, keys=SERIES_KEYS)
@@ -177,4 +186,5 @@ WHERE i <= h AND last_train IS NOT NULL""", DAILY_CTE,
 
 
 def future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training dates plus the following calendar days a seasonal forecast is made for."""
     return FT.future_dates(_daily(spark, data_dir))

@@ -56,18 +56,22 @@ WHERE rank <= 10""", _KEPT_CTE)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct values every filter widget offers, numbered in ascending order."""
     return FL.filter_options(clean_lines(spark, data_dir))
 
 
 def filter_request_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept line count, summed sales and a no-match flag for every stored filter request."""
     return FL.request_summaries(clean_lines(spark, data_dir), read_filter_requests(spark, data_dir))
 
 
 def filter_request_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales of the lines every stored filter request keeps."""
     return FL.request_monthly(clean_lines(spark, data_dir), read_filter_requests(spark, data_dir))
 
 
 def filter_request_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best product names among the lines every stored filter request keeps."""
     return FL.request_top_products(clean_lines(spark, data_dir), read_filter_requests(spark, data_dir))
 
 

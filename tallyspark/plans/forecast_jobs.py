@@ -32,14 +32,17 @@ def _regressor(spark, data_dir, estimator, name) -> tuple[DataFrame, object]:
 
 
 def forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares forecast of the test days from the thirteen predictors."""
     return R.linear_per_series(_features(spark, data_dir)).select(*PREDICTION_COLUMNS)
 
 
 def forecast_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """300-tree random forest forecast of the test days from the thirteen predictors."""
     return _regressor(spark, data_dir, R.random_forest_estimator(), "random_forest")[0]
 
 
 def forecast_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """500-round gradient-boosted trees forecast of the test days from the thirteen predictors."""
     return _regressor(spark, data_dir, R.boosted_trees_estimator(), "boosted_trees")[0]
 
 
@@ -72,6 +75,7 @@ def additive_predictions(daily: DataFrame, keys=(), model_name: str = "additive"
 
 
 def forecast_additive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive trend and seasonality forecast of the test days of the sparse daily series."""
     return additive_predictions(daily_sales(clean_lines(spark, data_dir)))
 
 
@@ -90,21 +94,25 @@ def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_sarima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal ARIMA forecast of the test days of the zero-filled daily series from one origin."""
     dense = FT.fill_missing_days(daily_sales(clean_lines(spark, data_dir)))
     return SM.sarima_per_series(dense)
 
 
 def linear_by_region_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares forecasts fitted separately for every region and category series."""
     keyed = daily_sales(clean_lines(spark, data_dir), keys=SERIES_KEYS)
     return R.linear_per_series(FT.forecast_features(keyed, keys=SERIES_KEYS), SERIES_KEYS)
 
 
 def sarima_by_region_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal ARIMA forecasts fitted separately for every region and category series."""
     keyed = daily_sales(clean_lines(spark, data_dir), keys=SERIES_KEYS)
     return SM.sarima_per_series(FT.fill_missing_days(keyed, keys=SERIES_KEYS), SERIES_KEYS)
 
 
 def additive_by_region_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive trend and seasonality forecasts fitted separately for every series."""
     keyed = daily_sales(clean_lines(spark, data_dir), keys=SERIES_KEYS)
     return additive_predictions(keyed, SERIES_KEYS)
 

@@ -42,11 +42,13 @@ FROM clean_lines ORDER BY position LIMIT 5""")
 
 
 def head_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five earliest clean lines with all prepared columns."""
     order = [F.asc("order_date"), F.asc("line_id"), F.asc("sales"), F.asc_nulls_first("ship_mode")]
     return P.preview_rows(clean_lines(spark, data_dir), order, 5)
 
 
 def sample_lines(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
+    """A reproducible random sample of n clean lines, drawn without replacement."""
     return P.sample_rows(clean_lines(spark, data_dir), n, seed)
 
 
@@ -57,6 +59,7 @@ SELECT count(*) AS rows, {len(PREPARED_COLUMNS)} AS columns, min(order_date) AS
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts and the order-date span of the clean lines."""
     return P.dataset_overview(clean_lines(spark, data_dir))
 
 
@@ -76,6 +79,7 @@ COLUMN_INFO_SQL = with_clean_lines(" UNION ALL ".join(
 
 
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, type family and non-null count of every prepared column."""
     return P.column_info(clean_lines(spark, data_dir))
 
 
@@ -93,6 +97,7 @@ DESCRIBE_NUMERIC_SQL = with_clean_lines(
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, std, min, quartiles and max of line sales and of daily totals."""
     lines = clean_lines(spark, data_dir)
     return P.numeric_summary(lines, "sales", "line_sales").unionByName(
         P.numeric_summary(daily_sales(lines), "sales", "daily_sales"))
@@ -108,6 +113,7 @@ DESCRIBE_CATEGORICAL_SQL = with_clean_lines(" UNION ALL ".join(
 
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, distinct count, most frequent value and its count for every text column."""
     return P.describe_categorical(clean_lines(spark, data_dir), PREPARED_TEXT_COLUMNS)
 
 
@@ -130,6 +136,7 @@ MISSING_VALUES_SQL = " UNION ALL ".join(
 
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing count and share of every column of the raw extract."""
     return P.missing_values(read_order_lines(spark, data_dir))
 
 
@@ -151,6 +158,7 @@ SELECT (SELECT count(*) FROM n) AS rows,
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the raw extract, exact repeats and repeats ignoring the load columns."""
     return P.duplicate_count(read_order_lines(spark, data_dir))
 
 
@@ -168,6 +176,7 @@ LEFT JOIN (SELECT least(CAST(floor((CAST(sales AS DOUBLE) - lo) / w) AS INTEGER)
 
 
 def sales_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line sales counted in forty equal-width bins."""
     return P.sales_histogram(clean_lines(spark, data_dir))
 
 
@@ -185,6 +194,7 @@ FROM f""", *_FENCES)
 
 
 def sales_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outlier count of line sales."""
     return P.sales_box_stats(clean_lines(spark, data_dir))
 
 
@@ -195,8 +205,10 @@ FROM clean_lines, f WHERE CAST(sales AS DOUBLE) < lf OR CAST(sales AS DOUBLE) >
 
 
 def sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean lines beyond the box-plot fences, with the side they fall on."""
     return P.sales_outliers(clean_lines(spark, data_dir))
 
 
 def approx_sales_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-pass approximate quartiles of line sales with the exact line count."""
     return P.approx_quartiles(clean_lines(spark, data_dir))

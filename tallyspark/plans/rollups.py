@@ -42,30 +42,37 @@ TOP_SUB_CATEGORIES_SQL = _top_sql("sub_category", 15)
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed sales per category, ranked from best."""
     return S.sales_by(clean_lines(spark, data_dir), "category")
 
 
 def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed sales per region, ranked from best."""
     return S.sales_by(clean_lines(spark, data_dir), "region")
 
 
 def sales_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed sales per customer segment, ranked from best."""
     return S.sales_by(clean_lines(spark, data_dir), "segment")
 
 
 def sales_by_ship_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed sales per ship mode, ranked from best."""
     return S.sales_by(clean_lines(spark, data_dir), "ship_mode")
 
 
 def sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed sales per state, ranked from best."""
     return S.sales_by(clean_lines(spark, data_dir), "state")
 
 
 def sales_by_sub_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed sales per sub-category, ranked from best."""
     return S.sales_by(clean_lines(spark, data_dir), "sub_category")
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best states by summed sales."""
     return S.top_by_sales(clean_lines(spark, data_dir), "state", 10)
 
 
@@ -85,6 +92,7 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_sub_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen best sub-categories by summed sales."""
     return S.top_by_sales(clean_lines(spark, data_dir), "sub_category", 15)
 
 
@@ -118,22 +126,27 @@ GROUP BY region, category, order_date""")
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company-wide sales per order day; days without lines have no row."""
     return S.daily_sales(clean_lines(spark, data_dir))
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company-wide sales per calendar month."""
     return S.monthly_sales(clean_lines(spark, data_dir))
 
 
 def yearly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company-wide sales per calendar year."""
     return S.yearly_sales(clean_lines(spark, data_dir))
 
 
 def monthly_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales of every region."""
     return S.monthly_sales(clean_lines(spark, data_dir), keys=("region",))
 
 
 def daily_sales_by_region_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales and line counts of every region and category series."""
     return S.daily_sales(clean_lines(spark, data_dir), keys=("region", "category"), with_lines=True)
 
 
@@ -147,10 +160,12 @@ FROM clean_lines""")
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and mean sales with exact distinct orders, customers and products."""
     return S.executive_kpis(clean_lines(spark, data_dir))
 
 
 def approx_distinct_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sales with sketch-based distinct orders, customers and products."""
     return S.approx_distinct_kpis(clean_lines(spark, data_dir))
 
 
@@ -168,6 +183,7 @@ DIMENSION_LEADERS_SQL = with_clean_lines(" UNION ALL ".join(
 
 
 def dimension_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value with the largest summed sales for region, category, segment, ship mode and state."""
     return S.dimension_leaders(clean_lines(spark, data_dir))
 
 
@@ -185,6 +201,7 @@ FROM clean_lines""", "leaders AS (" + " UNION ALL ".join(
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline totals, distinct counts and the best region, category and segment in one row."""
     return S.executive_summary(clean_lines(spark, data_dir))
 
 
@@ -203,4 +220,5 @@ DEMAND_STATS_SQL = with_clean_lines(" UNION ALL ".join(
 
 
 def demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed sales, line count and mean sale per value of category, region, segment and ship mode."""
     return S.demand_stats(clean_lines(spark, data_dir))

@@ -19,4 +19,5 @@ def ingest_upload_files(spark: SparkSession, data_dir: str, output_path: str | N
 
 
 def validate_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded file: header width, missing required columns, acceptance and record counts."""
     return U.validate_uploads(read_uploads(spark, data_dir))
