@@ -115,7 +115,8 @@ def start_late_lines(raw: DataFrame, sink: str, quarantine: str, checkpoint: str
         arrivals = first.withColumn("late", F.col("loaded_at") >= late_deadline(F.col("order_date")))
         arrivals = arrivals.persist()
         try:
-            arrivals.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+            # Partitioned by order month so the next batches' anti-join reads only the months they touch.
+            arrivals.write.mode("overwrite").partitionBy("order_month").parquet(f"{sink}/batch={batch_id}")
             (arrivals.where("late").select(*LINE_COLUMNS, "loaded_at")
              .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
         finally:
