@@ -26,8 +26,6 @@ def _norm(v):
         return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "date") and callable(getattr(v, "date")) and type(v).__name__ == "datetime":
-        return v
     return v
 
 
