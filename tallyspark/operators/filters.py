@@ -13,13 +13,19 @@ line:
    filter fields (plus any extra grouping such as month or product name);
    the number of cells is bounded by the fields' cardinalities, not by the
    number of lines;
-2. each request is expanded into the (year, region, category, segment)
-   combinations it accepts - a null list expands to the values that occur,
-   read from a one-column scalar subquery over the cells;
-3. the expanded requests are equi-joined with the cells on those four fields
-   and the state and sub-category lists are applied to the joined rows.
-
-The work is therefore proportional to the cells each request actually keeps.
+2. a request constrains some of year, region, category and segment (a list is
+   given) and leaves the others open (null list).  Each request is expanded
+   into the combinations of the lists it gives, with null keys for the open
+   fields, tagged with the pattern (mask) of constrained fields;
+3. each cell is emitted once per mask (at most 16) with the open fields set to
+   null keys - only when those fields are not null, since an open list still
+   requires a value;
+4. one equi-join on (mask, keys) with null-safe equality pairs requests with
+   the cells they keep, and the state and sub-category lists are applied to
+   the joined rows.
+
+The work is proportional to the cells each request keeps; an open list costs
+nothing, an empty list yields no rows.
 """
 
 from __future__ import annotations
@@ -58,16 +64,40 @@ def filter_cells(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         sum_sales().alias("sales"), F.count(F.lit(1)).alias("lines"))
 
 
-def _expand_requests(requests: DataFrame, cells: DataFrame) -> DataFrame:
-    """One row per request and accepted (year, region, category, segment)."""
-    out = requests.select("request_id", *REQUIRED_LISTS.values(), *OPTIONAL_LISTS.values())
-    for field, lst in REQUIRED_LISTS.items():
-        occurring = cells.where(F.col(field).isNotNull()).agg(
-            F.collect_set(field)).scalar()
-        out = out.withColumn(field, F.explode(F.coalesce(F.col(lst), occurring)))
+_MASKS = range(1 << len(REQUIRED_LISTS))
+
+
+def _expand_requests(requests: DataFrame) -> DataFrame:
+    """One row per request and combination of its given lists; open fields have null keys."""
+    fields = list(REQUIRED_LISTS.items())
+    mask = F.lit(0)
+    for bit, (_, lst) in enumerate(fields):
+        mask = mask + F.when(F.col(lst).isNotNull(), F.lit(1 << bit)).otherwise(F.lit(0))
+    out = requests.select("request_id", *REQUIRED_LISTS.values(), *OPTIONAL_LISTS.values(),
+                          mask.alias("_mask"))
+    for field, lst in fields:
+        # A null list contributes one null key; an empty list contributes no row at all.
+        out = out.withColumn(f"_k_{field}", F.explode(F.coalesce(F.col(lst), F.array(F.lit(None)))))
     return out.drop(*REQUIRED_LISTS.values())
 
 
+def _expand_cells(cells: DataFrame) -> DataFrame:
+    """Each cell once per mask whose open fields it can serve (their values are not null)."""
+    fields = list(REQUIRED_LISTS.keys())
+    variants = []
+    for m in _MASKS:
+        keys = [F.col(f) if m & (1 << bit) else F.lit(None).cast(cells.schema[f].dataType)
+                for bit, f in enumerate(fields)]
+        open_ok = F.lit(True)
+        for bit, f in enumerate(fields):
+            if not m & (1 << bit):
+                open_ok = open_ok & F.col(f).isNotNull()
+        entry = F.struct(F.lit(m).alias("_mask"), *[k.alias(f"_k_{f}") for k, f in zip(keys, fields)])
+        variants.append(F.when(open_ok, entry))
+    exploded = cells.withColumn("_v", F.explode(F.array(*variants))).where(F.col("_v").isNotNull())
+    return exploded.select("*", "_v.*").drop("_v")
+
+
 def _optional_pass(field: str, lst: str):
     c = F.col(lst)
     return c.isNull() | (F.size(c) == 0) | F.coalesce(F.array_contains(c, F.col(field)), F.lit(False))
@@ -75,12 +105,15 @@ def _optional_pass(field: str, lst: str):
 
 def kept_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """The cells every request keeps, tagged with its ``request_id``."""
-    expanded = _expand_requests(requests, cells)
-    joined = expanded.join(cells, list(REQUIRED_LISTS.keys()))
-    cond = F.lit(True)
+    reqs = _expand_requests(requests)
+    expanded = _expand_cells(cells)
+    keys = ["_mask", *[f"_k_{f}" for f in REQUIRED_LISTS]]
+    cond = [reqs["_mask"] == expanded["_mask"]] + [reqs[k].eqNullSafe(expanded[k]) for k in keys[1:]]
+    joined = reqs.join(expanded, cond).drop(*[reqs[k] for k in keys]).drop(*keys)
+    keep = F.lit(True)
     for field, lst in OPTIONAL_LISTS.items():
-        cond = cond & _optional_pass(field, lst)
-    return joined.where(cond).drop(*OPTIONAL_LISTS.values())
+        keep = keep & _optional_pass(field, lst)
+    return joined.where(keep).drop(*OPTIONAL_LISTS.values())
 
 
 def request_summaries(lines: DataFrame, requests: DataFrame) -> DataFrame:
