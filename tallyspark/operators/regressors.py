@@ -23,7 +23,6 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.operators.cleaning import spread_small_input
 from tallyspark.operators.features import MIN_FEATURE_ROWS, PREDICTORS, chronological_split
 from tallyspark.operators.ranking import rank_all
 from tallyspark.session import checkpoint_root
@@ -96,9 +95,10 @@ def fit_cached(estimator, train: DataFrame):
     if key in _FITTED:
         _FITTED.move_to_end(key)
         return _FITTED[key]
-    # The training table comes from a single ordered window; spread it so every
-    # core works on the per-level split statistics.
-    data = spread_small_input(train.select("features", "label")).persist()
+    # Kept in the partitioning it has (one partition for a daily table): every
+    # concurrent training task holds a split-statistics buffer of up to
+    # maxMemoryInMB, so spreading a small table buys little and multiplies memory.
+    data = train.select("features", "label").persist()
     try:
         model = estimator.fit(data)
     finally:
