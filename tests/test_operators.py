@@ -190,3 +190,16 @@ def test_distributed_rank_equals_window_rank(spark):
         assert got == want
     empty = spark.createDataFrame([], "name string, score double")
     assert rank_distributed(empty, "score", "name").count() == 0
+
+
+def test_exact_quantiles_with_narrowing(spark):
+    import numpy as np
+
+    from tallyspark.operators.quantiles import exact_quantiles
+    rng = np.random.default_rng(3)
+    for vals in (rng.normal(size=20000), rng.integers(0, 5, size=20000).astype(float)):
+        df = spark.createDataFrame([(float(v),) for v in vals], "x double")
+        want = np.quantile(vals, [0.1, 0.25, 0.5, 0.75, 0.9])
+        # max_collect forces the bin-narrowing passes before the final collect
+        got = exact_quantiles(df, "x", [0.1, 0.25, 0.5, 0.75, 0.9], max_collect=40)
+        assert np.allclose(got, want, rtol=0, atol=1e-12)
