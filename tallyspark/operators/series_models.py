@@ -46,7 +46,9 @@ TREND_PRIOR = 5.0
 YEARLY_PERIOD, YEARLY_ORDER = 365.25, 10
 WEEKLY_PERIOD, WEEKLY_ORDER = 7.0, 3
 
-COEF_FIELDS = ("t0", "t_span", "y_scale", "k", "m", "changepoints", "deltas", "beta_yearly", "beta_weekly")
+# Coefficient columns of a fitted series; prefixed so they never clash with series keys.
+COEF_FIELDS = ("coef_t0", "coef_t_span", "coef_y_scale", "coef_slope", "coef_offset", "coef_changepoints",
+               "coef_deltas", "coef_beta_yearly", "coef_beta_weekly")
 
 
 # ---------------------------------------------------------------- additive model
@@ -99,17 +101,19 @@ def fit_additive_arrays(days: np.ndarray, y: np.ndarray, iterations: int = 60) -
         return None
     y_off = 2 + n_cp
     return {
-        "t0": t0, "t_span": span, "y_scale": scale, "k": float(theta[0]), "m": float(theta[1]),
-        "changepoints": [float(v) for v in cps], "deltas": [float(v) for v in theta[2:y_off]],
-        "beta_yearly": [float(v) for v in theta[y_off:y_off + 2 * YEARLY_ORDER]],
-        "beta_weekly": [float(v) for v in theta[y_off + 2 * YEARLY_ORDER:]],
+        "coef_t0": t0, "coef_t_span": span, "coef_y_scale": scale, "coef_slope": float(theta[0]),
+        "coef_offset": float(theta[1]), "coef_changepoints": [float(v) for v in cps],
+        "coef_deltas": [float(v) for v in theta[2:y_off]],
+        "coef_beta_yearly": [float(v) for v in theta[y_off:y_off + 2 * YEARLY_ORDER]],
+        "coef_beta_weekly": [float(v) for v in theta[y_off + 2 * YEARLY_ORDER:]],
     }
 
 
 def additive_coefficient_schema(keys: Sequence[str]) -> str:
     k = "".join(f"{c} string, " for c in keys)
-    return (f"{k}t0 double, t_span double, y_scale double, k double, m double, changepoints array<double>, "
-            "deltas array<double>, beta_yearly array<double>, beta_weekly array<double>")
+    return (f"{k}coef_t0 double, coef_t_span double, coef_y_scale double, coef_slope double, "
+            "coef_offset double, coef_changepoints array<double>, coef_deltas array<double>, "
+            "coef_beta_yearly array<double>, coef_beta_weekly array<double>")
 
 
 def fit_additive(train: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -151,14 +155,15 @@ def additive_components(dates: DataFrame, coefficients: DataFrame, keys: Sequenc
         joined = dates.withColumn("_series", F.lit(0)).join(
             F.broadcast(coefficients.withColumn("_series", F.lit(0))), "_series").drop("_series")
     days = F.unix_date(F.col(date_col)).cast("double")
-    t = (days - F.col("t0")) / F.col("t_span")
-    hinge = F.aggregate(F.zip_with("changepoints", "deltas", lambda s, d: d * F.greatest(t - s, F.lit(0.0))),
+    t = (days - F.col("coef_t0")) / F.col("coef_t_span")
+    hinge = F.aggregate(F.zip_with("coef_changepoints", "coef_deltas",
+                                   lambda s, d: d * F.greatest(t - s, F.lit(0.0))),
                         F.lit(0.0), lambda acc, v: acc + v)
-    scale = F.col("y_scale")
+    scale = F.col("coef_y_scale")
     out = joined.withColumns({
-        "trend": (F.col("k") * t + F.col("m") + hinge) * scale,
-        "yearly": _fourier_sum(days, F.col("beta_yearly"), YEARLY_PERIOD, YEARLY_ORDER) * scale,
-        "weekly": _fourier_sum(days, F.col("beta_weekly"), WEEKLY_PERIOD, WEEKLY_ORDER) * scale,
+        "trend": (F.col("coef_slope") * t + F.col("coef_offset") + hinge) * scale,
+        "yearly": _fourier_sum(days, F.col("coef_beta_yearly"), YEARLY_PERIOD, YEARLY_ORDER) * scale,
+        "weekly": _fourier_sum(days, F.col("coef_beta_weekly"), WEEKLY_PERIOD, WEEKLY_ORDER) * scale,
     }).withColumn("yhat", F.col("trend") + F.col("yearly") + F.col("weekly"))
     return out.drop(*COEF_FIELDS)
 

@@ -131,3 +131,22 @@ def test_importances_table_shape(spark):
     rows = R.importance_table(spark, _Fake, "m").orderBy("rank").collect()
     assert rows[0].feature == "rolling_30" and len(rows) == 13
     assert pd.Series([r.importance for r in rows]).sum() == pytest.approx(1.0)
+
+
+def test_keyed_fits_equal_separate_runs(spark):
+    from tallyspark.plans.forecast_jobs import additive_predictions
+    frames = {}
+    for k, seed in (("a", 4), ("b", 9)):
+        days, y = _noisy_series(220, seed)
+        frames[k] = daily_frame(spark, list(zip(days, y)), {"k": k})
+    keyed = frames["a"].unionByName(frames["b"])
+    add_keyed = additive_predictions(keyed, ("k",)).toPandas()
+    dense_keyed = FT.fill_missing_days(keyed, keys=("k",))
+    sar_keyed = SM.sarima_per_series(dense_keyed, ("k",)).toPandas()
+    for k, frame in frames.items():
+        alone = additive_predictions(frame.drop("k")).toPandas().sort_values("order_date")
+        mine = add_keyed[add_keyed.k == k].sort_values("order_date")
+        np.testing.assert_allclose(mine.predicted.to_numpy(), alone.predicted.to_numpy(), rtol=1e-9)
+        sar_alone = SM.sarima_per_series(FT.fill_missing_days(frame.drop("k"))).toPandas().sort_values("order_date")
+        sar_mine = sar_keyed[sar_keyed.k == k].sort_values("order_date")
+        np.testing.assert_allclose(sar_mine.predicted.to_numpy(), sar_alone.predicted.to_numpy(), rtol=1e-9)
