@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm import mixing, packing, token_counts
+from tallyspark.llm import language_id, mixing, packing, token_counts
 from tallyspark.llm.scratch import save
 from tallyspark.llm.text_columns import word_count
 
@@ -51,3 +51,15 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return packing.pack(pieces, 4096).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones.
+
+    ``held_out`` marks the remaining quarter, on which accuracy can be measured.
+    """
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    filters = language_id.learn_languages(docs.where(~F.col("held_out")))
+    found = docs.withColumn("found", language_id.identify(filters))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
