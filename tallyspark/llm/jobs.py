@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm import language_id, mixing, packing, token_counts
+from tallyspark.llm import language_id, mixing, near_dedup, packing, token_counts
 from tallyspark.llm.scratch import save
 from tallyspark.llm.text_columns import word_count
 
@@ -63,3 +63,12 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     filters = language_id.learn_languages(docs.where(~F.col("held_out")))
     found = docs.withColumn("found", language_id.identify(filters))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and the one document kept of each group.
+
+    Documents are linked if 85% of their three-word shingles are common to both.
+    """
+    groups = near_dedup.near_duplicates(read_documents(spark, data_dir), shingle_words=3, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
