@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm import language_id, mixing, near_dedup, packing, token_counts
+from tallyspark.llm import language_id, mixing, near_dedup, packing, substring_dedup, token_counts
 from tallyspark.llm.scratch import save
 from tallyspark.llm.text_columns import word_count
 
@@ -72,3 +72,9 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     groups = near_dedup.near_duplicates(read_documents(spark, data_dir), shingle_words=3, percent=85)
     return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without passages of 20 or more words that occur earlier."""
+    kept = substring_dedup.remove_repeats(read_documents(spark, data_dir), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
