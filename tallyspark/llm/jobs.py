@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm import language_id, mixing, near_dedup, packing, substring_dedup, token_counts
+from tallyspark.llm import language_id, mixing, near_dedup, packing, secret_scan, substring_dedup, token_counts
 from tallyspark.llm.scratch import save
 from tallyspark.llm.text_columns import word_count
+from tallyspark.session import scratch_path
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +80,16 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without passages of 20 or more words that occur earlier."""
     kept = substring_dedup.remove_repeats(read_documents(spark, data_dir), window=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def find_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has passwords, keys and other secrets, scanned with a new ledger."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    found = secret_scan.scan_versions(docs, scratch_path(spark, f"secret-ledger-{uuid.uuid4().hex}"))
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    kinds = ("assign", "access", "hex")
+    base = F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *map(number, kinds), F.sha2(secret_scan.span_text(base), 256).alias("base_sha256"),
+                        secret_scan.span_text(F.col("secrets")).alias("spans"))

@@ -11,3 +11,21 @@ WORD = r"[^\x20\x09-\x0D]+"
 def word_count(text: str | Column) -> Column:
     """Number of words of a text; a null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def match_spans(text: Column, pattern: str | Column, group: Column | None = None) -> Column:
+    """All matches of a pattern in a text: array of start, end (code points from 0, end exclusive), match, value.
+
+    Matches are leftmost and do not overlap.  ``value`` is the given group, else the match.
+    The text between matches gives their places.
+    """
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    values = found if group is None else F.regexp_extract_all(text, pattern, group)
+    gaps = F.split(text, pattern, -1)
+    lengths = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, match: F.length(gap) + F.length(match))
+    ends = F.aggregate(lengths, F.array().cast("array<int>"), lambda done, n: F.array_append(
+        done, n + F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0))))
+    return F.zip_with(F.arrays_zip(ends.alias("end"), found.alias("match")), values, lambda at, value: F.struct(
+        (at["end"] - F.length(at["match"])).alias("start"), at["end"].alias("end"),
+        at["match"].alias("match"), value.alias("value")))
