@@ -8,7 +8,17 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm import language_id, mixing, near_dedup, packing, secret_scan, substring_dedup, token_counts
+from tallyspark.llm import (
+    language_id,
+    license_scan,
+    line_cleaning,
+    mixing,
+    near_dedup,
+    packing,
+    secret_scan,
+    substring_dedup,
+    token_counts,
+)
 from tallyspark.llm.scratch import save
 from tallyspark.llm.text_columns import word_count
 from tallyspark.session import scratch_path
@@ -93,3 +103,27 @@ def find_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["kind"].isin(*kinds))
     return found.select("doc_id", *map(number, kinds), F.sha2(secret_scan.span_text(base), 256).alias("base_sha256"),
                         secret_scan.span_text(F.col("secrets")).alias("spans"))
+
+
+def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept after line-first cleaning."""
+    docs = line_cleaning.text_quality(read_documents(spark, data_dir).select("doc_id", "text"))
+    docs = line_cleaning.clean_lines(docs)
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return docs.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                       failed.alias("base_failed"), (~failed & F.col("enough_left")).alias("kept"))
+
+
+def find_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licenses every document names, and where its license phrases stand."""
+    docs = license_scan.scan_licenses(read_documents(spark, data_dir).select("doc_id", "text"))
+
+    def labels(*found: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*[F.col(f"{c}.label") for c in found]))), ",")
+
+    phrase = F.size("phrases") > 0
+    return docs.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").cast("long").alias("first_word"), F.array_max("phrases.start").cast("long").alias("last_word"),
+        labels("phrases").alias("base_labels"), labels("phrases", "licenses").alias("labels"),
+        F.when(phrase, 1.0).otherwise(F.coalesce(F.array_max("licenses.priority") / 100, F.lit(0.0))).alias("score"))
