@@ -8,7 +8,7 @@ longer one is dropped, so "GNU Lesser General Public License" is not also a "Pub
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,7 +82,8 @@ OTHERS = (
 _RULES = "array<struct<label:string,keyword:string,priority:int,pattern:string>>"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_GATE = r"(?i)licen[cs]|spdx|public domain|rights reserved|\bcc\b|under the|subject to"
+#: Each phrase and each rule needs one of these.
+GATE_WORDS = ("licen", "under", "spdx", "public", "reserved", "subject", "cc")
 
 
 @lru_cache(maxsize=1)
@@ -112,9 +113,10 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     content = F.coalesce(F.col(text), F.lit(""))
     spaced = F.translate(F.regexp_replace(content, _BETWEEN, " "), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     # Every text starts and ends with one space, and word 0 stands behind the first.
-    gated = F.when(F.rlike(content, F.lit(_GATE)) | F.rlike(content, F.lit(r"(?i)apache|mit|cc")),
-                   F.concat(F.lit(" "), F.trim(spaced), F.lit(" ")))
-    docs = docs.withColumn("_words", gated)
+    columns = docs.columns
+    docs = docs.withColumn("_lower", F.lower(content))
+    gate = reduce(Column.__or__, [F.contains("_lower", F.lit(part)) for part in GATE_WORDS])
+    docs = docs.withColumn("_words", F.when(gate, F.concat(F.lit(" "), F.trim(spaced), F.lit(" "))))
     words = F.col("_words")
     phrase_type, rule_type = "array<struct<start:int,end:int,label:string>>", "array<struct<start:int,end:int,label:string,priority:int>>"
 
@@ -138,6 +140,6 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
 
     none = F.array().cast(phrase_type)
     return docs.select(
-        *docs.columns[:-2], F.regexp_count(content, F.lit(_WORD)).cast("long").alias("n_words"),
+        *columns, F.regexp_count(content, F.lit(_WORD)).cast("long").alias("n_words"),
         F.when(words.isNull(), none).otherwise(F.array_sort(F.concat(*[phrase(*x) for x in PHRASES.items()]))).alias("phrases"),
         F.coalesce(F.array_sort(F.filter("_found", lambda d: ~suppressed(d))), F.array().cast(rule_type)).alias("licenses"))

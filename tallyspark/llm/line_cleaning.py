@@ -6,6 +6,8 @@ goes, and a document of which too little is left goes as a whole.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from tallyspark.llm.text_columns import WORD
 MOST_LOST = 0.5
 #: Lines with fewer words than this must end like a sentence.
 HEADING_WORDS = 8
+#: Words in the windows that show repetition within a text.
+REPEAT_WINDOW = 8
 #: Phrases of notices and controls that web pages repeat, in lower case.
 BOILERPLATE = (
     "cookie policy", "use cookies", "accept cookies", "privacy policy", "terms of service", "terms of use",
@@ -22,42 +26,62 @@ BOILERPLATE = (
     "subscribe to our", "share this", "click here", "read more", "items in cart", "lorem ipsum",
 )
 _SENTENCE_END = r"""[.!?…:;。！？؟।][\s"'”’»)\]]*$"""
-_SEPARATED = r"[|»›•·>]"
+_SEPARATOR = r"[|»›•·>]"
+#: A line of 20 or more characters with capital but no small letters.
+_SHOUTING = r"^(?=[^\p{Ll}]{20,}$).*\p{Lu}"
+
+
+def _boilerplate(line: Column) -> Column:
+    return F.rlike(line, F.lit("(?i)" + "|".join(BOILERPLATE)))
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line with a word is text and not navigation, boilerplate or shouting."""
-    words = F.regexp_count(line, F.lit(WORD))
-    sentence = (words >= HEADING_WORDS) | F.rlike(line, F.lit(_SENTENCE_END))
-    navigation = F.regexp_count(line, F.lit(_SEPARATED)) * 4 > words
-    boilerplate = F.rlike(line, F.lit("(?i)" + "|".join(BOILERPLATE)))
-    letters = F.regexp_count(line, F.lit(r"\p{L}"))
-    shouting = (letters >= 20) & (F.regexp_count(line, F.lit(r"\p{Lu}")) * 2 > letters)
-    return sentence & ~navigation & ~boilerplate & ~shouting
+    """Whether a line with a word ends like a sentence or is long, and is not navigation or shouting."""
+    # The end of a sentence is among the last characters; rules that decide cheaply come first.
+    sentence = F.rlike(F.right(line, F.lit(8)), F.lit(_SENTENCE_END)) | (F.regexp_count(line, F.lit(WORD)) >= HEADING_WORDS)
+    navigation = F.rlike(line, F.lit(_SEPARATOR)) & (
+        F.regexp_count(line, F.lit(_SEPARATOR)) * 4 > F.regexp_count(line, F.lit(WORD)))
+    return sentence & ~navigation & ~F.rlike(line, F.lit(_SHOUTING))
 
 
 def _has_word(line: Column) -> Column:
     return F.rlike(line, F.lit(r"[^\x20\x09-\x0D]"))
 
 
-def repeated_words(words: Column, window: int = 8) -> Column:
-    """How many words lie in windows of ``window`` words that an array of words has more than once."""
-    starts = F.when(F.size(words) >= window, F.sequence(F.lit(1), F.size(words) - window + 1)).otherwise(
-        F.array().cast("array<int>"))
-    hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, window)))
+def _shift(values: Column, by: int) -> Column:
+    return F.slice(values, by + 1, F.greatest(F.size(values) - by, F.lit(0)))
+
+
+def _window_hashes(docs: DataFrame, words: str, window: int) -> DataFrame:
+    """``docs`` with ``_hashes``, a hash for each ``window`` neighbouring words.
+
+    Hashes of neighbouring words are joined to those of 2, 4, ... words, and two of these
+    that overlap cover a window.
+    """
+    def join(width: int) -> Column:
+        values = F.col("_hashes")
+        own = F.slice(values, 1, F.greatest(F.size(values) - width, F.lit(0)))
+        return F.zip_with(own, _shift(values, width), lambda a, b: F.xxhash64(a, b))
+
+    docs = docs.withColumn("_hashes", F.transform(words, lambda word: F.xxhash64(word)))
+    width = 1
+    while 2 * width <= window:
+        docs = docs.withColumn("_hashes", join(width))
+        width *= 2
+    return docs.withColumn("_hashes", join(window - width)) if window > width else docs
+
+
+def _repeated_words(hashes: Column, window: int) -> Column:
+    """How many words lie in windows whose hash occurs more than once."""
     # Sorted by hash, a window is repeated if a neighbour has the same hash.
     ordered = F.array_sort(F.transform(hashes, lambda h, at: F.struct(h.alias("hash"), at.alias("at"))))
-    first = F.lit(None).cast("struct<hash:bigint,at:int>")
-    before = F.concat(F.array(first), ordered)
-    after = F.concat(F.slice(ordered, 2, F.greatest(F.size(ordered), F.lit(1))), F.array(first))
-    marked = F.zip_with(F.arrays_zip(ordered.alias("own"), F.slice(before, 1, F.size(ordered)).alias("before")), after, lambda x, y: F.when(
-        x["own"]["hash"].eqNullSafe(x["before"]["hash"]) | x["own"]["hash"].eqNullSafe(y["hash"]), x["own"]["at"]))
-    places = F.array_sort(F.array_compact(marked))
+    pairs = F.filter(F.zip_with(ordered, _shift(ordered, 1), lambda a, b: F.when(
+        a["hash"] == b["hash"], F.array(a["at"], b["at"]))), lambda pair: pair.isNotNull())
+    places = F.array_sort(F.array_distinct(F.flatten(pairs)))
     # Each window adds the words that the next one does not cover.
-    steps = F.zip_with(places, F.slice(places, 2, F.greatest(F.size(places), F.lit(1))),
-                       lambda at, following: F.least(F.lit(window), F.coalesce(following - at, F.lit(window))))
-    covered = F.aggregate(steps, F.lit(0), lambda total, n: total + n)
-    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(covered).cast("long")
+    steps = F.zip_with(places, _shift(places, 1), lambda at, following: F.least(
+        F.lit(window), F.coalesce(following - at, F.lit(window))))
+    return F.aggregate(steps, F.lit(0), lambda total, n: total + n)
 
 
 def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -68,12 +92,17 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     content = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(content, "\n"), _has_word)
-    docs = docs.withColumn("_lines", lines).withColumn("_kept", F.filter("_lines", line_passes))
+    columns = docs.columns
+    docs = docs.withColumn("_lines", lines).withColumn("_lower", F.lower(content))
+    # Few documents have a boilerplate phrase; only their lines are searched for it.
+    phrase = reduce(Column.__or__, [F.contains("_lower", F.lit(p)) for p in BOILERPLATE])
+    docs = docs.withColumn("_kept", F.when(phrase, F.filter("_lines", lambda line: line_passes(line) & ~_boilerplate(line))).otherwise(
+        F.filter("_lines", line_passes)))
 
     def size(lines: str) -> Column:
         return F.aggregate(lines, F.lit(0), lambda n, line: n + F.length(line))
 
-    return docs.select(*docs.columns[:-2], F.array_join("_kept", "\n").alias("clean_text"),
+    return docs.select(*columns, F.array_join("_kept", "\n").alias("clean_text"),
                        ((F.size("_kept") > 0) & (size("_kept") >= (1 - MOST_LOST) * size("_lines"))).alias("enough_left"))
 
 
@@ -83,11 +112,14 @@ def text_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words; all 0 for a null text.
     """
     content = F.coalesce(F.col(text), F.lit(""))
+    columns = docs.columns
     docs = docs.withColumn("_words", F.regexp_extract_all(content, F.lit(WORD), F.lit(0)))
-    lines = F.filter(F.split(content, "\n"), _has_word)
+    docs = docs.withColumn("_lines", F.filter(F.split(content, "\n"), _has_word))
+    docs = _window_hashes(docs, "_words", REPEAT_WINDOW)
+    repeated = F.when(F.size(F.array_distinct("_hashes")) < F.size("_hashes"), _repeated_words(F.col("_hashes"), REPEAT_WINDOW))
     return docs.select(
-        *docs.columns[:-1], F.size("_words").cast("long").alias("n_words"),
-        (F.length(content) - F.regexp_count(content, F.lit(r"[\x20\x09-\x0D]"))).cast("long").alias("word_chars"),
+        *columns, F.size("_words").cast("long").alias("n_words"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count(content, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("_words")).alias("n_repeat_words"))
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        F.coalesce(repeated, F.lit(0)).cast("long").alias("n_repeat_words"))
