@@ -83,19 +83,6 @@ def add_line_calendar(df: DataFrame) -> DataFrame:
     return df.withColumns(line_calendar_columns("order_date"))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster's cores over all of them.
-
-    Parsing is CPU-bound, and a small extract stored as one Parquet row group is
-    read by a single task.  Large inputs already have more splits than cores and
-    are left as they are, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parse_dates(df: DataFrame, cols=DATE_COLUMNS, strict: bool = False) -> DataFrame:
     """Parse the given date columns (where present) day first; bad dates become null."""
     present = [c for c in cols if c in df.columns]
@@ -128,7 +115,7 @@ def prepare_lines(raw: DataFrame, strict_dates: bool = False) -> DataFrame:
     reads columns of the duplicate key, so Catalyst moves it below the
     de-duplication aggregate and dropped rows never reach the shuffle.
     """
-    lines = spread_small_input(raw).select(*LINE_COLUMNS)
+    lines = raw.select(*LINE_COLUMNS)
     cleaned = (lines.transform(normalize_missing)
                .transform(lambda df: parse_dates(df, strict=strict_dates))
                .transform(drop_duplicate_rows)
@@ -146,7 +133,7 @@ def clean_sales_table(df: DataFrame, strict_dates: bool = False) -> DataFrame:
     calendar attributes are added.  Columns other than the known ones pass
     through and take part in the de-duplication.
     """
-    cleaned = (spread_small_input(df)
+    cleaned = (df
                .transform(lambda d: normalize_missing(d, d.columns))
                .transform(lambda d: parse_dates(d, strict=strict_dates))
                .transform(drop_duplicate_rows)

@@ -68,7 +68,10 @@ _MASKS = range(1 << len(REQUIRED_LISTS))
 
 
 def _expand_requests(requests: DataFrame) -> DataFrame:
-    """One row per request and combination of its given lists; open fields have null keys."""
+    """One row per request and combination of its given lists; open fields have null keys.
+
+    Repeated list elements count once and null elements match nothing.
+    """
     fields = list(REQUIRED_LISTS.items())
     mask = F.lit(0)
     for bit, (_, lst) in enumerate(fields):
@@ -77,7 +80,8 @@ def _expand_requests(requests: DataFrame) -> DataFrame:
                           mask.alias("_mask"))
     for field, lst in fields:
         # A null list contributes one null key; an empty list contributes no row at all.
-        out = out.withColumn(f"_k_{field}", F.explode(F.coalesce(F.col(lst), F.array(F.lit(None)))))
+        out = out.withColumn(f"_k_{field}", F.explode(F.coalesce(
+            F.array_distinct(F.array_compact(lst)), F.array(F.lit(None)))))
     return out.drop(*REQUIRED_LISTS.values())
 
 

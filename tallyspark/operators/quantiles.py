@@ -1,117 +1,47 @@
-"""Exact interpolated quantiles without gathering every distinct value in one task.
+"""Exact interpolated quantiles without gathering the values.
 
-Spark's exact ``percentile`` aggregate merges a value-to-count map of every
-distinct value into a single task, which does not scale to billions of distinct
-amounts.  This module computes the same exact quantiles with bounded memory:
-
-1. a small approximate-percentile sketch (fixed size per partition) brackets
-   each target rank between two values whose ranks lie on either side of it,
-   and one aggregate counts the values below and inside every bracket;
-2. while a bracket still holds more than ``max_collect`` values, one pass
-   counts its values in equal-width bins (with each bin's smallest and largest
-   value) and the bracket shrinks to the bins holding the target ranks;
-3. the values of each small bracket are collected and the values at the exact
-   ranks are read and interpolated.
-
-The quantile at fraction p sits at 0-based position p*(n-1) of the ascending
-values, interpolating linearly between the two neighbouring ranks.  Should a
-sketch bracket miss its rank, the plain exact aggregate is used instead.
+The values are counted, and the counts are laid out in ranges of ascending value.  With the
+totals of the ranges before it, each range knows which ranks it holds, so only the values at
+the wanted ranks leave the tasks, however often one value occurs.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
-MAX_COLLECT = 1_000_000
-BINS = 1_000
-_MARGIN = 3.0
+from tallyspark.session import scratch_path
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY,
-                    max_collect: int = MAX_COLLECT) -> list[float | None]:
-    """Exact interpolated quantiles of a numeric column (nulls ignored)."""
-    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    eps = 1.0 / accuracy
-    lows = [max(p - _MARGIN * eps, 0.0) for p in probs]
-    highs = [min(p + _MARGIN * eps, 1.0) for p in probs]
-    first = values.agg(F.count(F.lit(1)).alias("n"),
-                       F.percentile_approx("v", lows + highs, accuracy).alias("b")).first()
-    n = int(first["n"])
-    if n == 0:
-        return [None for _ in probs]
-    k = len(probs)
-    brackets = [[float(first["b"][i]), float(first["b"][k + i])] for i in range(k)]
-    counts = values.agg(*[x for i, (lo, hi) in enumerate(brackets) for x in (
-        F.count_if(F.col("v") < lo).alias(f"below{i}"),
-        F.count_if((F.col("v") >= lo) & (F.col("v") <= hi)).alias(f"inside{i}"))]).first()
-    below = [int(counts[f"below{i}"]) for i in range(k)]
-    inside = [int(counts[f"inside{i}"]) for i in range(k)]
-    ranks = []
-    for i, p in enumerate(probs):
-        pos = p * (n - 1)
-        r_lo, r_hi = int(math.floor(pos)), int(math.ceil(pos))
-        if not (below[i] <= r_lo and r_hi < below[i] + inside[i]):
-            return _plain_exact(values, probs)
-        ranks.append((pos, r_lo, r_hi))
-    passes = 0
-    while passes < 16 and any(c > max_collect and lo < hi for c, (lo, hi) in zip(inside, brackets)):
-        _narrow(values, brackets, below, inside, ranks, max_collect)
-        passes += 1
-    collected = values.agg(*[F.collect_list(F.when((F.col("v") >= lo) & (F.col("v") <= hi), F.col("v")))
-                             .alias(f"in{i}") for i, (lo, hi) in enumerate(brackets)]).first()
-    out = []
-    for i, (pos, r_lo, r_hi) in enumerate(ranks):
-        lo, hi = brackets[i]
-        if lo == hi:
-            out.append(lo)
-            continue
-        vals = sorted(collected[f"in{i}"])
-        a, b = vals[r_lo - below[i]], vals[r_hi - below[i]]
-        out.append(a + (pos - r_lo) * (b - a))
-    return out
-
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
+    """Exact interpolated quantiles of a numeric column (nulls ignored).
 
-def _narrow(values: DataFrame, brackets, below, inside, ranks, max_collect: int) -> None:
-    """One pass: shrink every large bracket to the bins that hold its target ranks."""
-    entries = []
-    for i, (lo, hi) in enumerate(brackets):
-        if inside[i] <= max_collect or lo >= hi:
-            continue
-        width = (hi - lo) / BINS
-        b = F.least(F.floor((F.col("v") - lo) / width).cast("int"), F.lit(BINS - 1))
-        entries.append(F.when((F.col("v") >= lo) & (F.col("v") <= hi),
-                              F.struct(F.lit(i).alias("i"), b.alias("bin"))))
-    stats = (values.select("v", F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
-             .groupBy("e.i", "e.bin").agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("mn"),
-                                          F.max("v").alias("mx"))
-             .collect())
-    per = {}
-    for r in stats:
-        per.setdefault(r["i"], []).append((r["bin"], r["c"], r["mn"], r["mx"]))
-    for i, bins in per.items():
-        bins.sort()
-        _, r_lo, r_hi = ranks[i]
-        seen = below[i]
-        start = end = None
-        new_below = below[i]
-        for bin_no, c, mn, mx in bins:
-            if start is None and r_lo < seen + c:
-                start, new_below = (bin_no, mn), seen
-            if r_hi < seen + c:
-                end = (bin_no, mx)
-                break
-            seen += c
-        kept = sum(c for bin_no, c, _, _ in bins if start[0] <= bin_no <= end[0])
-        brackets[i] = [start[1], end[1]]
-        below[i] = new_below
-        inside[i] = kept
-
-
-def _plain_exact(values: DataFrame, probs: Sequence[float]) -> list[float | None]:
-    row = values.agg(F.percentile("v", list(probs)).alias("q")).first()
-    return list(row["q"]) if row["q"] is not None else [None for _ in probs]
+    The quantile at fraction p sits at 0-based position p*(n-1) of the ascending values,
+    interpolating linearly between the two neighbouring ranks.
+    """
+    spark = df.sparkSession
+    counts = df.select(F.col(col).cast("double").alias("v")).dropna().groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    path = scratch_path(spark, f"value-counts-{uuid.uuid4().hex}")
+    counts.repartitionByRange("v").withColumn("part", F.spark_partition_id()).write.parquet(path)
+    counts = spark.read.schema("v double, n long, part int").parquet(path)
+    # One row for each range.
+    totals = counts.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect()
+    total = sum(r["n"] for r in totals)
+    if not total:
+        return [None for _ in probs]
+    positions = [p * (total - 1) for p in probs]
+    ranks = sorted({r for p in positions for r in (math.floor(p), math.ceil(p))})
+    before, found = 0, F.lit(None).cast("long")
+    for r in totals:
+        if any(before <= rank < before + r["n"] for rank in ranks):
+            found = F.when(F.col("part") == r["part"], F.lit(before)).otherwise(found)
+        before += r["n"]
+    running = F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    placed = counts.withColumn("before", found).where("before is not null").withColumn("last", F.col("before") + running)
+    wanted = placed.withColumn("rank", F.explode(F.array(*map(F.lit, ranks)))).where("rank < last and rank >= last - n")
+    value = {r["rank"]: r["v"] for r in wanted.select("rank", "v").collect()}
+    return [value[math.floor(p)] + (p - math.floor(p)) * (value[math.ceil(p)] - value[math.floor(p)]) for p in positions]

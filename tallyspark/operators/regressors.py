@@ -149,15 +149,17 @@ def _lstsq_group(keys: Sequence[str], train_fraction: float, min_rows: int, mode
         if n < min_rows:
             return pd.DataFrame(columns=cols)
         n_train = int(np.floor(n * train_fraction))
-        x = np.column_stack([np.ones(n), pdf[list(PREDICTORS)].to_numpy(dtype=float)])
+        x = pdf[list(PREDICTORS)].to_numpy(dtype=float)
         y = pdf["sales"].to_numpy(dtype=float)
-        coef, *_ = np.linalg.lstsq(x[:n_train], y[:n_train], rcond=None)
+        # On centred data the intercept stays out of the minimum norm.
+        x_mean, y_mean = x[:n_train].mean(axis=0), y[:n_train].mean()
+        coef, *_ = np.linalg.lstsq(x[:n_train] - x_mean, y[:n_train] - y_mean, rcond=None)
         test = pdf.iloc[n_train:]
         out = pd.DataFrame({k: test[k].to_numpy() for k in keys}, index=range(len(test)))
         out["model"] = model_name
         out["order_date"] = test["order_date"].to_numpy()
         out["actual"] = y[n_train:]
-        out["predicted"] = x[n_train:] @ coef
+        out["predicted"] = y_mean + (x[n_train:] - x_mean) @ coef
         return out[cols]
     return fit
 

@@ -255,7 +255,7 @@ def nelder_mead(f, x0: np.ndarray, step: float = 0.2, max_iter: int = 400, tol:
 def sarima_forecast_arrays(y_train: np.ndarray, horizon: int, s: int = 7) -> np.ndarray | None:
     """Forecast ``horizon`` steps after ``y_train`` with SARIMA(1,1,1)(1,1,1)_s."""
     n = len(y_train)
-    if n < 2 * s + 4 or horizon <= 0:
+    if n < s + 2 or horizon <= 0:  # no seasonal difference to fit
         return None
     y = y_train.astype(float)
     w = y[s + 1:] - y[s:-1] - y[1:n - s] + y[:n - s - 1]

@@ -84,24 +84,16 @@ def executive_kpis(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_kpis(lines: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
-    """Exact total sales with HyperLogLog++ estimates of the distinct counts.
-
-    Each partition ships a fixed-size sketch, so the key values themselves are
-    never shuffled.  Sketches are not exact for small sets (two values can share
-    a register), so a column whose estimate is below ``exact_below`` is counted
-    exactly instead; few distinct values survive the partial aggregate then,
-    which keeps that count cheap.  ``rsd`` is the target relative standard
-    error; 2% keeps the sketch small enough for generated code (a 1% sketch has
-    four times the registers and aggregates several times slower).
+def approx_distinct_kpis(lines: DataFrame, log_size: int = 14) -> DataFrame:
+    """Exact total sales with estimated distinct counts of orders, customers and products.
+
+    Each partition ships a HyperLogLog sketch of at most 2**``log_size`` entries, so the key
+    values themselves are never shuffled.  Small counts come out exact, large ones within
+    about one percent.
     """
     keys = {"orders": "order_id", "customers": "customer_id", "products": "product_id"}
-    estimate = lines.agg(*[F.approx_count_distinct(c, rsd).alias(name) for name, c in keys.items()]).first()
-    # Estimates are reused as constants; only the small columns are counted again.
-    counts = [(F.count_distinct(c) if estimate[name] < exact_below
-               else F.lit(estimate[name]).cast("bigint")).alias(name)
-              for name, c in keys.items()]
-    return lines.agg(sum_sales().alias("total_sales"), *counts)
+    return lines.agg(sum_sales().alias("total_sales"), *[
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, log_size)), F.lit(0)).alias(name) for name, c in keys.items()])
 
 
 def stack_dimensions(lines: DataFrame, dims: Sequence[str], measures: Sequence[str] = ("sales",)) -> DataFrame:

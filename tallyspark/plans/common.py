@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections import OrderedDict
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.functions.parsing import MISSING_TOKENS
@@ -12,36 +9,9 @@ from tallyspark.operators.cleaning import TEXT_COLUMNS, prepare_lines
 from tallyspark.sources.tables import read_order_lines
 
 
-# Clean lines per session and input file set, persisted on first use.  Data folders
-# are treated as immutable files: new or rewritten data shows up as a different
-# file list and gets a fresh entry.
-_CLEAN_CACHE: OrderedDict = OrderedDict()
-_CLEAN_CACHE_MAX = 4
-# Session setting that turns the sharing off, e.g. when the jobs read a prepared table anyway.
-CACHE_SETTING = "tallyspark.cleanLines.cache"
-
-
-def clean_lines(spark: SparkSession, data_dir: str, cache: bool = True) -> DataFrame:
-    """Prepared order lines of a data folder.
-
-    The cleaning (parsing and the de-duplication shuffle) is shared by every job
-    of a session that reads the same files: the result is persisted (memory,
-    spilling to disk) when first computed and reused afterwards, as a dashboard
-    reuses its cleaned data between pages.  Lost cached blocks are recomputed
-    from the files.
-    """
-    raw = read_order_lines(spark, data_dir)
-    if not cache or spark.conf.get(CACHE_SETTING, "true").lower() == "false":
-        return prepare_lines(raw)
-    key = (spark.sparkContext.applicationId, tuple(sorted(raw.inputFiles())))
-    if key in _CLEAN_CACHE:
-        _CLEAN_CACHE.move_to_end(key)
-        return _CLEAN_CACHE[key]
-    lines = prepare_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    _CLEAN_CACHE[key] = lines
-    while len(_CLEAN_CACHE) > _CLEAN_CACHE_MAX:
-        _CLEAN_CACHE.popitem(last=False)[1].unpersist()
-    return lines
+def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared order lines of a data folder, cleaned from its present files."""
+    return prepare_lines(read_order_lines(spark, data_dir))
 
 
 def _sql_text_list(values) -> str:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,12 +43,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage every
-    executor can reach.  Only when the setting is absent (a local session, as in
-    tests) is a fresh local folder created and recorded in the session.
+    executor can reach.  When it is absent, a new folder in the session's warehouse,
+    which executors share as well, is recorded in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="tallyspark-checkpoints-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tallyspark-checkpoints-{uuid.uuid4().hex}"
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

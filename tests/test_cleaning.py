@@ -74,13 +74,11 @@ def test_missing_tokens_only_exact(spark):
     assert regions == [(False, " NA"), (False, "na"), (True, ""), (True, ""), (True, "")]
 
 
-def test_clean_lines_shared_within_a_session(spark, sf0001):
-    from tallyspark.plans.common import CACHE_SETTING, clean_lines
-    first = clean_lines(spark, sf0001)
-    assert clean_lines(spark, sf0001) is first
-    spark.conf.set(CACHE_SETTING, "false")
-    try:
-        fresh = clean_lines(spark, sf0001)
-        assert fresh is not first and fresh.count() == first.count()
-    finally:
-        spark.conf.unset(CACHE_SETTING)
+def test_rewritten_files_give_new_totals(spark, sf0001, tmp_path):
+    from tallyspark.plans.rollups import yearly_sales
+    raw = spark.read.parquet(f"{sf0001}/order_lines.parquet").limit(500)
+    path = str(tmp_path / "order_lines.parquet")
+    raw.write.parquet(path)
+    lines = {r.year: r.sales for r in yearly_sales(spark, str(tmp_path)).collect()}
+    raw.limit(200).write.mode("overwrite").parquet(path)
+    assert lines != {r.year: r.sales for r in yearly_sales(spark, str(tmp_path)).collect()}

@@ -192,14 +192,27 @@ def test_distributed_rank_equals_window_rank(spark):
     assert rank_distributed(empty, "score", "name").count() == 0
 
 
-def test_exact_quantiles_with_narrowing(spark):
+def test_exact_quantiles(spark):
     import numpy as np
 
     from tallyspark.operators.quantiles import exact_quantiles
     rng = np.random.default_rng(3)
-    for vals in (rng.normal(size=20000), rng.integers(0, 5, size=20000).astype(float)):
+    one_price = np.where(rng.random(20000) < 0.9, 9.99, rng.normal(size=20000))
+    for vals in (rng.normal(size=20000), rng.integers(0, 5, size=20000).astype(float), one_price, np.array([3.0])):
         df = spark.createDataFrame([(float(v),) for v in vals], "x double")
         want = np.quantile(vals, [0.1, 0.25, 0.5, 0.75, 0.9])
-        # max_collect forces the bin-narrowing passes before the final collect
-        got = exact_quantiles(df, "x", [0.1, 0.25, 0.5, 0.75, 0.9], max_collect=40)
+        got = exact_quantiles(df, "x", [0.1, 0.25, 0.5, 0.75, 0.9])
         assert np.allclose(got, want, rtol=0, atol=1e-12)
+
+
+def test_request_lists_with_repeated_and_null_elements(spark):
+    from tallyspark.operators.filters import request_summaries
+    lines = spark.createDataFrame(
+        [(2016, "West", "Ohio", "Toys", "Balls", "Retail", Decimal(5)), (2016, None, "Ohio", "Toys", "Balls", "Retail", Decimal(7))],
+        "year int, region string, state string, category string, sub_category string, segment string, sales decimal(18,4)")
+    schema = ("request_id long, years array<int>, regions array<string>, states array<string>, categories array<string>, "
+              "sub_categories array<string>, segments array<string>")
+    requests = spark.createDataFrame([(1, None, ["West", "West"], None, None, None, None),
+                                      (2, None, ["West", None], None, None, None, None)], schema)
+    found = {r.request_id: tuple(r)[1:3] for r in request_summaries(lines, requests).collect()}
+    assert found[1] == found[2] and 1 in found[1]
