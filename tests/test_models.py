@@ -21,20 +21,41 @@ def _noisy_series(n=400, seed=7, start=dt.date(2019, 1, 1)):
     return days, y
 
 
-def test_linear_matches_numpy_lstsq(spark):
+def test_linear_matches_the_pseudoinverse(spark):
     days, y = _noisy_series()
     feats = FT.forecast_features(daily_frame(spark, list(zip(days, y))))
     got = R.linear_per_series(feats).orderBy("order_date").toPandas()
     pdf = feats.orderBy("order_date").toPandas()
-    x = np.column_stack([np.ones(len(pdf)), pdf[list(FT.PREDICTORS)].to_numpy(float)])
+    x = pdf[list(FT.PREDICTORS)].to_numpy(float)
     target = pdf["sales"].to_numpy(float)
     n_train = int(math.floor(len(pdf) * 0.8))
-    coef = np.linalg.lstsq(x[:n_train], target[:n_train], rcond=None)[0]
-    expected = x[n_train:] @ coef
+    x -= x[:n_train].mean(axis=0)
+    expected = target[:n_train].mean() + x[n_train:] @ np.linalg.pinv(x[:n_train], rcond=1e-10) @ target[:n_train]
     assert len(got) == len(pdf) - n_train
     np.testing.assert_allclose(got["predicted"].to_numpy(), expected, rtol=1e-6)
 
 
+def test_linear_with_a_constant_predictor_in_training(spark):
+    """One year in training and the next in testing: the year gets no weight and the intercept no penalty."""
+    start = dt.date(2019, 3, 1)
+    rows = [(start + dt.timedelta(days=i), 2000 + 3 * i + 50 * math.sin(i)) for i in range(360)]
+    feats = FT.forecast_features(daily_frame(spark, rows)).orderBy("order_date")
+    pdf = feats.toPandas()
+    n_train = int(math.floor(len(pdf) * 0.8))
+    x, y = pdf[list(FT.PREDICTORS)].to_numpy(float), pdf["sales"].to_numpy(float)
+    assert len(set(pdf["order_date"].map(lambda d: d.year)[:n_train])) == 1
+    shifted = x - x[:n_train].mean(axis=0)
+    weights = np.linalg.pinv(shifted[:n_train], rcond=1e-10) @ y[:n_train]
+    got = R.linear_per_series(feats).orderBy("order_date").toPandas()["predicted"].to_numpy()
+    np.testing.assert_allclose(got, y[:n_train].mean() + shifted[n_train:] @ weights, rtol=1e-6)
+
+
+def test_short_series_have_a_seasonal_forecast():
+    from tallyspark.operators.series_models import sarima_forecast_arrays
+    assert len(sarima_forecast_arrays(np.arange(12.0), 3)) == 3
+    assert sarima_forecast_arrays(np.arange(8.0), 3) is None
+
+
 def test_no_fit_below_forty_rows(spark):
     feats = FT.forecast_features(daily_frame(spark, [(dt.date(2020, 1, 1) + dt.timedelta(days=i), i) for i in range(69)]))
     assert R.linear_per_series(feats).count() == 0
