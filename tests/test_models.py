@@ -37,8 +37,8 @@ def test_linear_matches_the_pseudoinverse(spark):
 
 def test_linear_with_a_constant_predictor_in_training(spark):
     """One year in training and the next in testing: the year gets no weight and the intercept no penalty."""
-    start = dt.date(2019, 3, 1)
-    rows = [(start + dt.timedelta(days=i), 2000 + 3 * i + 50 * math.sin(i)) for i in range(360)]
+    start, noise = dt.date(2019, 3, 1), np.random.default_rng(4).normal(0, 100, 360)
+    rows = [(start + dt.timedelta(days=i), 2000 + 3 * i + float(noise[i])) for i in range(360)]
     feats = FT.forecast_features(daily_frame(spark, rows)).orderBy("order_date")
     pdf = feats.toPandas()
     n_train = int(math.floor(len(pdf) * 0.8))
