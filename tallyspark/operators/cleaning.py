@@ -140,3 +140,18 @@ def clean_sales_table(df: DataFrame, strict_dates: bool = False) -> DataFrame:
                .transform(coerce_sales)
                .transform(drop_incomplete))
     return add_line_calendar(cleaned)
+
+
+def current_lines(raw: DataFrame) -> DataFrame:
+    """The latest state of every order line, with the time it was loaded.
+
+    Unlike ``prepare_lines``, a line that was sent again with changed values counts only as it
+    was sent last.  Rows without sales or order date replace nothing.  Different states of a line
+    loaded at the same latest time all stay.
+    """
+    states = (typed_lines(raw).where(F.col("sales").isNotNull() & F.col("order_date").isNotNull())
+              .groupBy(*content_key_columns(), "sales").agg(F.max("loaded_at").alias("loaded_at")))
+    latest = states.groupBy(F.col("line_id").alias("_line")).agg(F.max("loaded_at").alias("_latest"))
+    current = states.join(latest, F.col("line_id").eqNullSafe(F.col("_line"))
+                          & F.col("loaded_at").eqNullSafe(F.col("_latest")), "left_semi")
+    return add_line_calendar(current).select(*PREPARED_COLUMNS, "loaded_at")

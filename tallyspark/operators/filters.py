@@ -19,7 +19,8 @@ line:
    fields, tagged with the pattern (mask) of constrained fields;
 3. each cell is emitted once per mask (at most 16) with the open fields set to
    null keys - only when those fields are not null, since an open list still
-   requires a value;
+   requires a value - and the cells of a mask are added up again, so the open
+   fields no longer multiply them;
 4. one equi-join on (mask, keys) with null-safe equality pairs requests with
    the cells they keep, and the state and sub-category lists are applied to
    the joined rows.
@@ -85,8 +86,11 @@ def _expand_requests(requests: DataFrame) -> DataFrame:
     return out.drop(*REQUIRED_LISTS.values())
 
 
-def _expand_cells(cells: DataFrame) -> DataFrame:
-    """Each cell once per mask whose open fields it can serve (their values are not null)."""
+def _cells_by_mask(cells: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Sales and line counts per mask, its keys, the optional filter fields and ``keep``.
+
+    A cell counts for every mask whose open fields it can serve (their values are not null).
+    """
     fields = list(REQUIRED_LISTS.keys())
     variants = []
     for m in _MASKS:
@@ -98,8 +102,9 @@ def _expand_cells(cells: DataFrame) -> DataFrame:
                 open_ok = open_ok & F.col(f).isNotNull()
         entry = F.struct(F.lit(m).alias("_mask"), *[k.alias(f"_k_{f}") for k, f in zip(keys, fields)])
         variants.append(F.when(open_ok, entry))
-    exploded = cells.withColumn("_v", F.explode(F.array(*variants))).where(F.col("_v").isNotNull())
-    return exploded.select("*", "_v.*").drop("_v")
+    exploded = cells.withColumn("_v", F.explode(F.array_compact(F.array(*variants)))).select("*", "_v.*")
+    return exploded.groupBy("_mask", *[f"_k_{f}" for f in fields], *OPTIONAL_LISTS, *keep).agg(
+        sum_sales().alias("sales"), F.sum("lines").alias("lines"))
 
 
 def _optional_pass(field: str, lst: str):
@@ -107,17 +112,20 @@ def _optional_pass(field: str, lst: str):
     return c.isNull() | (F.size(c) == 0) | F.coalesce(F.array_contains(c, F.col(field)), F.lit(False))
 
 
-def kept_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
-    """The cells every request keeps, tagged with its ``request_id``."""
+def kept_cells(cells: DataFrame, requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Sales and line counts that every request keeps, by ``request_id`` and the columns ``keep``.
+
+    There can be several rows for the same values.
+    """
     reqs = _expand_requests(requests)
-    expanded = _expand_cells(cells)
+    expanded = _cells_by_mask(cells, keep)
     keys = ["_mask", *[f"_k_{f}" for f in REQUIRED_LISTS]]
     cond = [reqs["_mask"] == expanded["_mask"]] + [reqs[k].eqNullSafe(expanded[k]) for k in keys[1:]]
     joined = reqs.join(expanded, cond).drop(*[reqs[k] for k in keys]).drop(*keys)
-    keep = F.lit(True)
+    passes = F.lit(True)
     for field, lst in OPTIONAL_LISTS.items():
-        keep = keep & _optional_pass(field, lst)
-    return joined.where(keep).drop(*OPTIONAL_LISTS.values())
+        passes = passes & _optional_pass(field, lst)
+    return joined.where(passes).select("request_id", *keep, "sales", "lines")
 
 
 def request_summaries(lines: DataFrame, requests: DataFrame) -> DataFrame:
@@ -134,7 +142,7 @@ def request_summaries(lines: DataFrame, requests: DataFrame) -> DataFrame:
 
 def request_monthly(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request and month with kept lines: the summed sales."""
-    kept = kept_cells(filter_cells(lines, ("month",)), requests)
+    kept = kept_cells(filter_cells(lines, ("month",)), requests, ("year", "month"))
     return (kept.groupBy("request_id", "year", "month").agg(sum_sales().alias("sales"))
             .select("request_id", "year", "month",
                     F.make_date("year", "month", F.lit(1)).alias("month_start"), "sales"))
@@ -142,7 +150,7 @@ def request_monthly(lines: DataFrame, requests: DataFrame) -> DataFrame:
 
 def request_top_products(lines: DataFrame, requests: DataFrame, n: int = 10) -> DataFrame:
     """Per request, the n product names with the largest kept sales."""
-    kept = kept_cells(filter_cells(lines.where(F.col("product_name").isNotNull()), ("product_name",)), requests)
+    kept = kept_cells(filter_cells(lines.where(F.col("product_name").isNotNull()), ("product_name",)), requests, ("product_name",))
     per_name = kept.groupBy("request_id", "product_name").agg(sum_sales().alias("sales"))
     return top_n_per_group(per_name, ["request_id"], [F.desc("sales"), F.asc("product_name")], n).select(
         "request_id", "rank", "product_name", "sales")
@@ -150,14 +158,14 @@ def request_top_products(lines: DataFrame, requests: DataFrame, n: int = 10) ->
 
 def request_yearly(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request and year with kept lines: the summed sales."""
-    kept = kept_cells(filter_cells(lines), requests)
+    kept = kept_cells(filter_cells(lines), requests, ("year",))
     return kept.groupBy("request_id", "year").agg(sum_sales().alias("sales"))
 
 
 def request_breakdown(lines: DataFrame, requests: DataFrame,
                       dims: Sequence[str] = ("category", "region")) -> DataFrame:
     """Per request: kept sales by each value of the given dimensions, ranked within the dimension."""
-    kept = kept_cells(filter_cells(lines), requests)
+    kept = kept_cells(filter_cells(lines), requests, dims)
     per_value = (stack_dimensions(kept, dims, measures=("request_id", "sales"))
                  .groupBy("request_id", "dimension", "value").agg(sum_sales().alias("sales")))
     return rank_all(per_value, [F.desc("sales"), F.asc("value")], partition_by=["request_id", "dimension"]).select(
@@ -166,7 +174,7 @@ def request_breakdown(lines: DataFrame, requests: DataFrame,
 
 def request_top_customers(lines: DataFrame, requests: DataFrame, n: int = 10) -> DataFrame:
     """Per request, the n customer names with the largest kept sales."""
-    kept = kept_cells(filter_cells(lines.where(F.col("customer_name").isNotNull()), ("customer_name",)), requests)
+    kept = kept_cells(filter_cells(lines.where(F.col("customer_name").isNotNull()), ("customer_name",)), requests, ("customer_name",))
     per_name = kept.groupBy("request_id", "customer_name").agg(sum_sales().alias("sales"))
     return top_n_per_group(per_name, ["request_id"], [F.desc("sales"), F.asc("customer_name")], n).select(
         "request_id", "rank", "customer_name", "sales")
@@ -179,19 +187,18 @@ def filter_lines(lines: DataFrame, years=None, regions=None, states=None, catego
     For years, regions, categories and segments ``None`` means every value that
     occurs (a null field fails) and an empty list passes nothing; for states and
     sub-categories ``None`` or an empty list passes everything.  A column the
-    lines do not have is not filtered.
+    lines do not have is not filtered, nor is a region, category or segment
+    column without any value, for which there is nothing to select.
     """
     out = lines
     for field, values in (("year", years), ("region", regions), ("category", categories),
                           ("segment", segments)):
         if field not in lines.columns:
             continue
-        if values is None:
-            out = out.where(F.col(field).isNotNull())
-        elif len(values) == 0:
-            out = out.where(F.lit(False))
-        else:
-            out = out.where(F.col(field).isin(list(values)))
+        passes = F.col(field).isNotNull() if values is None else F.col(field).isin(list(values))
+        if field != "year":
+            passes = passes | (lines.agg(F.count(field)).scalar() == 0)
+        out = out.where(passes)
     for field, values in (("state", states), ("sub_category", sub_categories)):
         if field in lines.columns and values:
             out = out.where(F.col(field).isin(list(values)))

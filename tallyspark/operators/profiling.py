@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType
 
@@ -103,8 +103,11 @@ def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                     F.coalesce(F.col("t.n"), F.lit(0)).cast("bigint").alias("freq")))
 
 
-def missing_values(raw: DataFrame) -> DataFrame:
-    """Missing count and percentage per column: null, or a missing token in text."""
+def missing_values(raw: DataFrame, only_missing: bool = False) -> DataFrame:
+    """Missing count and percentage per column: null, or a missing token in text.
+
+    With ``only_missing``, columns without missing values are left out.
+    """
     def missing(f) -> Column:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, StringType):
@@ -114,6 +117,8 @@ def missing_values(raw: DataFrame) -> DataFrame:
                   *[missing(f).alias(f"missing__{f.name}") for f in raw.schema.fields])
     rows = agg.select("_rows")
     out = _unpivot(agg, [f.name for f in raw.schema.fields], ["missing"])
+    if only_missing:
+        out = out.where("missing > 0")
     total = rows.scalar()
     return out.select("column", "missing",
                       F.try_divide(F.col("missing") * 100.0, total.cast("double")).alias("missing_pct"))
@@ -200,3 +205,34 @@ def approx_quartiles(lines: DataFrame, col: str = "sales", accuracy: int = 10000
     q = F.percentile_approx(v, list(QUARTILES), accuracy)
     return lines.agg(F.count(v).alias("count"), q.alias("q")).select(
         "count", F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"))
+
+
+def describe_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """count, mean, min, interpolated quartiles and max of date columns, as whole days.
+
+    The rows are counted by day first, so the ranks are found among calendar days.  A mean or
+    quartile within a day is that day.  A column without dates has count 0 and nulls.
+    """
+    entries = [F.struct(F.lit(c).alias("column"), F.unix_date(c).cast("bigint").alias("day")) for c in columns]
+    per_day = (df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where("day is not null")
+               .groupBy("column", "day").agg(F.count(F.lit(1)).alias("n")))
+    column = Window.partitionBy("column")
+    per_day = per_day.withColumns({"last": F.sum("n").over(column.orderBy("day")), "total": F.sum("n").over(column)})
+
+    def at_rank(rank: Column) -> Column:
+        return F.min(F.when(F.col("last") > rank, F.col("day")))
+
+    def quantile(p: float) -> Column:
+        place = (F.col("total") - 1) * F.lit(p)
+        low, high = at_rank(F.floor(place)), at_rank(F.ceil(place))
+        return F.floor(low + F.max(place - F.floor(place)) * (high - low))
+
+    total, count = F.sum(F.col("day") * F.col("n")), F.sum("n")
+    figures = {"mean": (total - F.pmod(total, count)) / count, "min": F.min("day"),
+               **{name: quantile(p) for name, p in zip(("q25", "median", "q75"), QUARTILES, strict=True)},
+               "max": F.max("day")}
+    per_column = per_day.groupBy("column").agg(
+        count.alias("count"), *[F.date_from_unix_date(day.cast("int")).alias(name) for name, day in figures.items()])
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return names.join(per_column, "column", "left").select(
+        "column", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), *figures)

@@ -74,13 +74,21 @@ def yearly_sales(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def executive_kpis(lines: DataFrame) -> DataFrame:
-    """Total and mean sales plus exact distinct orders, customers and products."""
+    """Total and mean sales plus exact distinct orders, customers and products.
+
+    Without a column of order ids the lines are counted, without product ids the product
+    names; a figure with no column to count is null.
+    """
+    def distinct(*columns: str) -> Column:
+        present = [F.count_distinct(c) for c in columns if c in lines.columns]
+        return (present or [F.lit(None).cast("bigint")])[0]
+
     return lines.agg(
         sum_sales().alias("total_sales"),
         mean_sales().alias("avg_sale"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("product_id").alias("products"),
+        (distinct("order_id") if "order_id" in lines.columns else F.count(F.lit(1))).alias("orders"),
+        distinct("customer_id").alias("customers"),
+        distinct("product_id", "product_name").alias("products"),
     )
 
 
@@ -148,10 +156,17 @@ def demand_stats(lines: DataFrame, dims: Sequence[str] = ("category", "region",
 
 
 def executive_summary(lines: DataFrame) -> DataFrame:
-    """Headline KPIs plus the best region, category and segment, as one row."""
+    """Headline KPIs plus the best region, category and segment, as one row.
+
+    The best value of a column that the lines do not have is ``N/A``.
+    """
     kpis = executive_kpis(lines)
-    leaders = dimension_leaders(lines, ("region", "category", "segment"))
-    # Each leader is a one-row aggregate, attached as an uncorrelated scalar subquery.
-    best = [leaders.where(F.col("dimension") == d).agg(F.max("leader")).scalar().alias(f"best_{d}")
-            for d in ("region", "category", "segment")]
-    return kpis.select("*", *best)
+    dims = ("region", "category", "segment")
+    present = [d for d in dims if d in lines.columns]
+    if present:
+        # All leaders come from one aggregate of one row, attached as an uncorrelated scalar subquery.
+        best = dimension_leaders(lines, present).agg(
+            F.struct(*[F.max(F.when(F.col("dimension") == d, F.col("leader"))).alias(d) for d in present]).alias("best"))
+        kpis = kpis.withColumn("_best", best.scalar())
+    return kpis.select("*", *[(F.col("_best")[d] if d in present else F.lit("N/A")).alias(f"best_{d}")
+                              for d in dims]).drop("_best")

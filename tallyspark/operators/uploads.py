@@ -9,12 +9,20 @@ lacks Order Date or Sales are rejected as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.calendar import line_calendar_columns
 from tallyspark.functions.parsing import null_if_missing, parse_amount, parse_day_first_date
-from tallyspark.sources.uploads import REQUIRED_COLUMNS, UPLOAD_COLUMNS, upload_files, upload_records
+from tallyspark.operators.ranking import rank_all
+from tallyspark.operators.summaries import mean_sales, stack_dimensions, sum_sales
+from tallyspark.sources.uploads import (
+    REQUIRED_COLUMNS,
+    UPLOAD_COLUMNS,
+    upload_fields,
+    upload_files,
+    upload_records,
+)
 
 UPLOAD_LINE_COLUMNS = (
     "upload_id", "row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id",
@@ -42,7 +50,7 @@ def typed_upload_records(records: DataFrame) -> DataFrame:
             cols.append(null_if_missing(c).alias("sales_text"))
         else:
             cols.append(null_if_missing(c).alias(c))
-    return records.select(*cols)
+    return records.select(*cols, F.transform("others", null_if_missing).alias("others"))
 
 
 def distinct_upload_records(uploads: DataFrame) -> DataFrame:
@@ -75,3 +83,51 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
         F.when(accepted, F.col("records") - F.coalesce("_distinct", F.lit(0))).otherwise(F.lit(0))
         .cast("bigint").alias("repeats"),
         F.when(accepted, F.coalesce("_kept", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("kept"))
+
+
+def upload_missing_columns(uploads: DataFrame) -> DataFrame:
+    """Per file, the header fields with missing values, worst first; ties by position.
+
+    Records are taken as they are: repeats count, and a file need not be accepted.  A value is
+    missing if it is a missing token or if its record is too short to hold it.
+    """
+    missing = F.col("value").isNull() | null_if_missing("value").isNull()
+    counts = upload_fields(upload_files(uploads)).groupBy("upload_id", "position", "column").agg(
+        F.count_if(missing).alias("missing"), F.count(F.lit(1)).alias("_records"))
+    counts = counts.where("missing > 0").withColumn("missing_pct", 100.0 * F.col("missing") / F.col("_records"))
+    return rank_all(counts, [F.desc("missing"), F.asc("position")], partition_by=["upload_id"]).select(
+        "upload_id", "position", "column", "missing", "missing_pct", "rank")
+
+
+def upload_summaries(uploads: DataFrame) -> DataFrame:
+    """Headline figures of every accepted file, also if none of its records is usable.
+
+    Where a file lacks a column, orders are its rows, products its distinct product names,
+    customers are null and the best region, category and segment are ``N/A``.
+    """
+    lines = ingest_uploads(uploads)
+    keys = ("order_id", "customer_id", "product_id", "product_name")
+    figures = lines.groupBy("upload_id").agg(
+        sum_sales().alias("total_sales"), mean_sales().alias("avg_sale"), F.count(F.lit(1)).alias("_rows"),
+        *[F.count_distinct(c).alias(f"_n_{c}") for c in keys])
+    dims = ("region", "category", "segment")
+    totals = stack_dimensions(lines, dims, ("upload_id", "sales")).groupBy("upload_id", "dimension", "value").agg(
+        sum_sales().alias("total"))
+    order = F.struct((-F.col("total")).alias("k"), F.col("value"))
+    leaders = totals.groupBy("upload_id").agg(
+        *[F.min_by("value", F.when(F.col("dimension") == d, order)).alias(f"_best_{d}") for d in dims])
+
+    def has(column: str) -> Column:
+        return F.col(f"_pos_{column}") > 0
+
+    def number(column: str) -> Column:
+        return F.coalesce(column, F.lit(0)).cast("bigint")
+
+    files = _accepted(upload_files(uploads)).select("upload_id", *[f"_pos_{c}" for c in (*keys, *dims)])
+    return files.join(figures, "upload_id", "left").join(leaders, "upload_id", "left").select(
+        "upload_id", F.coalesce("total_sales", F.lit(0)).cast("decimal(28,4)").alias("total_sales"), "avg_sale",
+        F.when(has("order_id"), number("_n_order_id")).otherwise(number("_rows")).alias("orders"),
+        F.when(has("customer_id"), number("_n_customer_id")).alias("customers"),
+        F.when(has("product_id"), number("_n_product_id"))
+        .when(has("product_name"), number("_n_product_name")).alias("products"),
+        *[F.when(has(d), F.col(f"_best_{d}")).otherwise("N/A").alias(f"best_{d}") for d in dims])

@@ -49,19 +49,22 @@ TYPED_LINES_SQL = f"SELECT\n    {_TYPED_SELECT}\nFROM order_lines"
 
 CONTENT_KEY_SQL = ", ".join(["line_id", *TEXT_COLUMNS, "order_date", "ship_date", "sales_text"])
 
+# The calendar attributes of order_date.
+CALENDAR_SQL = """CAST(year(order_date) AS INTEGER) AS year,
+       CAST(month(order_date) AS INTEGER) AS month,
+       CAST(quarter(order_date) AS INTEGER) AS quarter,
+       CAST(day(order_date) AS INTEGER) AS day,
+       CAST(isodow(order_date) - 1 AS INTEGER) AS weekday,
+       strftime(order_date, '%b') AS month_name,
+       strftime(order_date, '%A') AS day_name"""
+
 # The prepared order lines in SQL (DuckDB dialect), used as a common table
 # expression named clean_lines by the SQL statements of the jobs' results.
 CLEAN_LINES_SQL = f"""
 SELECT line_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name,
        segment, country, city, state, postal_code, region, product_id, category,
        sub_category, product_name, sales,
-       CAST(year(order_date) AS INTEGER) AS year,
-       CAST(month(order_date) AS INTEGER) AS month,
-       CAST(quarter(order_date) AS INTEGER) AS quarter,
-       CAST(day(order_date) AS INTEGER) AS day,
-       CAST(isodow(order_date) - 1 AS INTEGER) AS weekday,
-       strftime(order_date, '%b') AS month_name,
-       strftime(order_date, '%A') AS day_name
+       {CALENDAR_SQL}
 FROM (
     SELECT DISTINCT {CONTENT_KEY_SQL}, {sql_amount('sales_text')} AS sales
     FROM ({TYPED_LINES_SQL}) typed

@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.parsing import MISSING_TOKENS
 from tallyspark.operators import profiling as P
-from tallyspark.operators.cleaning import PREPARED_COLUMNS, PREPARED_TEXT_COLUMNS
+from tallyspark.operators.cleaning import LINE_COLUMNS, PREPARED_COLUMNS, PREPARED_TEXT_COLUMNS, current_lines
 from tallyspark.operators.summaries import daily_sales
-from tallyspark.plans.common import clean_lines, with_clean_lines
+from tallyspark.plans.common import (
+    CALENDAR_SQL,
+    CONTENT_KEY_SQL,
+    TYPED_LINES_SQL,
+    clean_lines,
+    sql_amount,
+    with_clean_lines,
+)
 from tallyspark.session import scratch_path
 from tallyspark.sources.tables import read_order_lines
 
@@ -212,3 +219,40 @@ def sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_sales_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass approximate quartiles of line sales with the exact line count."""
     return P.approx_quartiles(clean_lines(spark, data_dir))
+
+
+# Order and ship dates in days since 1970, summarised.
+_DATE_FIGURES = ", ".join(
+    f"DATE '1970-01-01' + CAST(floor({figure}) AS INTEGER) AS {name}" for name, figure in {
+        "mean": "avg(day)", "min": "min(day)", "q25": "quantile_cont(day, 0.25)", "median": "quantile_cont(day, 0.5)",
+        "q75": "quantile_cont(day, 0.75)", "max": "max(day)"}.items())
+DESCRIBE_DATES_SQL = with_clean_lines(f"""
+SELECT "column", count(day) AS count, {_DATE_FIGURES}
+FROM (SELECT 'order_date' AS "column", date_diff('day', DATE '1970-01-01', order_date) AS day FROM clean_lines
+      UNION ALL SELECT 'ship_date', date_diff('day', DATE '1970-01-01', ship_date) FROM clean_lines) dates
+GROUP BY "column\"""")
+
+
+def describe_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, range and quartiles of order and ship dates."""
+    return P.describe_dates(clean_lines(spark, data_dir), ("order_date", "ship_date"))
+
+
+# The states of every line that were loaded last.
+CURRENT_ORDER_LINES_SQL = f"""
+WITH typed AS ({TYPED_LINES_SQL}),
+states AS (
+  SELECT {CONTENT_KEY_SQL}, {sql_amount('sales_text')} AS sales, max(loaded_at) AS loaded_at
+  FROM typed WHERE order_date IS NOT NULL AND {sql_amount('sales_text')} IS NOT NULL
+  GROUP BY {CONTENT_KEY_SQL})
+SELECT {', '.join(LINE_COLUMNS)},
+       {CALENDAR_SQL}, loaded_at
+FROM states
+QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY line_id)"""
+
+
+def current_order_lines(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write every order line in its latest state as a Parquet table, and return the table."""
+    path = output_path or scratch_path(spark, "current", f"order_lines-{uuid.uuid4().hex}")
+    current_lines(read_order_lines(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -21,3 +21,13 @@ def ingest_upload_files(spark: SparkSession, data_dir: str, output_path: str | N
 def validate_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per uploaded file: header width, missing required columns, acceptance and record counts."""
     return U.validate_uploads(read_uploads(spark, data_dir))
+
+
+def upload_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded file, the columns that have missing values, worst first."""
+    return U.upload_missing_columns(read_uploads(spark, data_dir))
+
+
+def upload_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of every accepted uploaded file."""
+    return U.upload_summaries(read_uploads(spark, data_dir))

@@ -3,9 +3,8 @@
 Each file is decoded as Latin-1 and split into records and fields with
 built-in expressions (no Python per row):
 
-* a record is a maximal run of quoted segments and characters other than a
-  quote or a line break, so line breaks inside quotes stay in the record and
-  LF and CRLF line ends both work; blank lines give no record;
+* a record ends at LF or CRLF outside quotes; line breaks inside quotes and a
+  carriage return on its own stay in the record; blank lines give no record;
 * a field starts at the record start or after a comma and is either a quoted
   segment (doubled quotes inside) or a run without commas and quotes;
 * quoted fields lose their outer quotes and doubled quotes become one.
@@ -30,7 +29,7 @@ UPLOAD_COLUMNS = (
 )
 REQUIRED_COLUMNS = ("order_date", "sales")
 
-RECORD_PATTERN = r'(?:"[^"]*"|[^"\r\n]++)++'
+RECORD_PATTERN = r'(?:"[^"]*"|[^"\r\n]++|\r(?!\n))++'
 FIELD_PATTERN = r'(?<=^|,)(?:"[^"]*(?:""[^"]*)*"|[^,"]*)'
 
 
@@ -53,21 +52,29 @@ def header_name(name: Column) -> Column:
 
 
 def upload_files(uploads: DataFrame) -> DataFrame:
-    """One row per file: header names, the 1-based position of every known column
-    (0 when absent), and the data records as an array of text."""
-    records = F.regexp_extract_all(F.decode("content", "ISO-8859-1"), F.lit(RECORD_PATTERN), 0)
-    files = uploads.select("upload_id", "file_name", records.alias("_records"))
-    files = files.select(
+    """One row per file: trimmed header fields (``fields``) and their snake_case names
+    (``header``), the 1-based position of every known column (0 when absent), the positions of
+    all other columns, and the data records as an array of text."""
+    text = F.decode("content", "ISO-8859-1")
+    first = F.regexp_extract(text, RECORD_PATTERN, 0)
+    records = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
+    trimmed = F.transform(split_fields(first), lambda name: F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
+    files = uploads.select(
         "upload_id", "file_name",
-        F.coalesce(F.transform(split_fields(F.try_element_at("_records", F.lit(1))), header_name),
-                   F.array().cast("array<string>")).alias("header"),
-        F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0))).alias("data"))
-    return files.withColumns({f"_pos_{c}": F.array_position("header", c).cast("int") for c in UPLOAD_COLUMNS})
+        F.when(first != "", trimmed).otherwise(F.array().cast("array<string>")).alias("fields"),
+        F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0))).alias("data"))
+    files = files.withColumn("header", F.transform("fields", header_name))
+    files = files.withColumns({f"_pos_{c}": F.array_position("header", c).cast("int") for c in UPLOAD_COLUMNS})
+    places = F.transform("header", lambda _, i: i + 1)
+    return files.withColumn("_pos_others", F.array_except(places, F.array(*[f"_pos_{c}" for c in UPLOAD_COLUMNS])))
 
 
 def upload_records(files: DataFrame) -> DataFrame:
-    """One row per data record with the known columns as raw text (null if absent)."""
-    exploded = files.select("upload_id", *[f"_pos_{c}" for c in UPLOAD_COLUMNS],
+    """One row per data record with the known columns as raw text (null if absent).
+
+    ``others`` holds the fields of all further columns in header order.
+    """
+    exploded = files.select("upload_id", *[f"_pos_{c}" for c in UPLOAD_COLUMNS], "_pos_others",
                             F.posexplode("data").alias("record_no", "_record"))
     # File sizes are very uneven: spread the records of every file over the cluster
     # before the field parsing, so one large file is not parsed by a single task.
@@ -75,4 +82,14 @@ def upload_records(files: DataFrame) -> DataFrame:
     fields = exploded.withColumn("_fields", split_fields(F.col("_record")))
     cols = [F.when(F.col(f"_pos_{c}") > 0, F.try_element_at("_fields", F.col(f"_pos_{c}"))).alias(c)
             for c in UPLOAD_COLUMNS]
-    return fields.select("upload_id", "record_no", *cols)
+    others = F.transform("_pos_others", lambda at: F.try_element_at("_fields", at))
+    return fields.select("upload_id", "record_no", *cols, others.alias("others"))
+
+
+def upload_fields(files: DataFrame) -> DataFrame:
+    """One row per data record and header field: position, trimmed header text, raw value (null if too short)."""
+    exploded = files.select("upload_id", "fields", F.posexplode("data").alias("record_no", "_record"))
+    exploded = exploded.repartition("upload_id", "record_no").withColumn("_values", split_fields(F.col("_record")))
+    entries = F.transform("fields", lambda name, i: F.struct(
+        (i + 1).alias("position"), name.alias("column"), F.try_element_at("_values", i + 1).alias("value")))
+    return exploded.select("upload_id", F.explode(entries).alias("e")).select("upload_id", "e.*")

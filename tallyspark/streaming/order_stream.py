@@ -10,13 +10,12 @@ resumes where it left off without losing or repeating rows.
   repeats can arrive) and appends clean lines to a Parquet table through the
   exactly-once file sink.
 * ``start_daily_sales`` de-duplicates the same way and keeps per-day totals in
-  streaming aggregation state; every micro-batch publishes a full snapshot of
-  the totals under ``version=<batch id>``, which a retried batch rewrites.
-* ``start_late_lines`` needs the *earliest* arrival of every line, so it runs
-  per micro-batch: the batch's copies of a line are reduced to their earliest
-  load time, lines already recorded by earlier batches are removed with an
-  anti-join, and the first arrivals are written under ``batch=<id>``
-  (overwritten on a retry); late ones also go to a quarantine table.
+  streaming aggregation state; every micro-batch publishes the days it changed
+  under ``version=<batch id>``, which a retried batch rewrites.
+* ``start_late_lines`` appends every delivery of a clean line with its load time
+  through the exactly-once file sink.  Extracts can arrive in any order, so a
+  line's earliest load time is found when the table is read; a line counts as
+  late, and belongs to the quarantine table, only by that time.
 """
 
 from __future__ import annotations
@@ -72,16 +71,16 @@ def start_daily_sales(raw: DataFrame, sink: str, checkpoint: str, available_now:
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/version={batch_id}")
 
-    writer = (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
     return _trigger(writer, available_now, processing_time).start()
 
 
 def read_daily_sales(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest published snapshot of the streamed daily totals."""
-    snapshots = spark.read.parquet(sink)
-    latest = snapshots.agg(F.max("version")).scalar()
-    return snapshots.where(F.col("version") == latest).select("order_date", "sales", "lines")
+    """The latest published total of every day."""
+    latest = spark.read.parquet(sink).groupBy("order_date").agg(
+        F.max_by(F.struct("sales", "lines"), "version").alias("day"))
+    return latest.select("order_date", "day.*")
 
 
 def late_deadline(order_date: Column) -> Column:
@@ -89,46 +88,23 @@ def late_deadline(order_date: Column) -> Column:
     return F.timestamp_seconds((F.unix_date(order_date) + LATE_AFTER_DAYS).cast("long") * 86400)
 
 
-def start_late_lines(raw: DataFrame, sink: str, quarantine: str, checkpoint: str,
-                     available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Record every line's first arrival with its late flag; quarantine late lines."""
-    key = content_key_columns()
-    sink = sink.rstrip("/")
-    quarantine = quarantine.rstrip("/")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = (clean_stream(batch).groupBy(*key).agg(
-            F.min("loaded_at").alias("loaded_at"), F.first("sales").alias("sales")))
-        first = first.withColumn("order_month", F.date_trunc("month", F.col("order_date")).cast("date"))
-        try:
-            seen = spark.read.parquet(sink).where(F.col("batch") < batch_id)
-        except Exception as err:  # the table does not exist before the first batch
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-            seen = None
-        if seen is not None:
-            months = first.select("order_month").distinct()
-            seen = seen.join(months, "order_month", "left_semi")
-            cond = [first[c].eqNullSafe(seen[c]) for c in key] + [first["order_month"] == seen["order_month"]]
-            first = first.join(seen, cond, "left_anti")
-        arrivals = first.withColumn("late", F.col("loaded_at") >= late_deadline(F.col("order_date")))
-        arrivals = arrivals.persist()
-        try:
-            # Partitioned by order month so the next batches' anti-join reads only the months they touch.
-            arrivals.write.mode("overwrite").partitionBy("order_month").parquet(f"{sink}/batch={batch_id}")
-            (arrivals.where("late").select(*LINE_COLUMNS, "loaded_at")
-             .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
-        finally:
-            arrivals.unpersist()
-
-    writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+def start_late_lines(raw: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                     processing_time: str | None = None) -> StreamingQuery:
+    """Append every delivery of a clean line, with its load time, to the arrivals table at ``sink``."""
+    arrivals = clean_stream(raw).select(*content_key_columns(), "sales", "loaded_at")
+    writer = (arrivals.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", sink))
     return _trigger(writer, available_now, processing_time).start()
 
 
-def late_line_summary(spark: SparkSession, sink: str) -> DataFrame:
-    """Per order day: on-time and late line counts and sales of the recorded first arrivals."""
-    lines = spark.read.parquet(sink)
+def first_arrivals(spark: SparkSession, sink: str) -> DataFrame:
+    """Every line once, at its earliest load time, and whether it was late."""
+    first = spark.read.parquet(sink).groupBy(*content_key_columns(), "sales").agg(F.min("loaded_at").alias("loaded_at"))
+    return first.withColumn("late", F.col("loaded_at") >= late_deadline(F.col("order_date")))
+
+
+def late_line_summary(lines: DataFrame) -> DataFrame:
+    """Per order day: on-time and late line counts and sales of ``first_arrivals``."""
     late = F.col("late")
     zero = F.lit(0).cast("decimal(28,4)")
     return lines.groupBy("order_date").agg(
@@ -138,6 +114,6 @@ def late_line_summary(spark: SparkSession, sink: str) -> DataFrame:
         F.coalesce(F.sum(F.when(late, F.col("sales"))), zero).cast("decimal(28,4)").alias("late_sales"))
 
 
-def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    """The quarantined late lines with the load time of their first arrival."""
-    return spark.read.parquet(quarantine).select(*LINE_COLUMNS, "loaded_at")
+def write_quarantine(lines: DataFrame, path: str) -> None:
+    """Write the late lines of ``first_arrivals`` with their load times as a new table."""
+    lines.where("late").select(*LINE_COLUMNS, "loaded_at").write.mode("errorifexists").parquet(path)

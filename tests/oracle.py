@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -24,6 +25,8 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if isinstance(v, Decimal):
         return float(v)
+    if isinstance(v, dt.datetime) and v.tzinfo:
+        return v.astimezone().replace(tzinfo=None)  # Spark's rows hold local times
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
 import pytest
@@ -14,7 +15,12 @@ from tallyspark.operators import evaluation as E
 from tallyspark.operators import features as FT
 from tallyspark.operators import profiling as P
 from tallyspark.operators import summaries as S
-from tests.helpers import daily_frame, ramp
+from tallyspark.operators.cleaning import current_lines
+from tallyspark.operators.filters import filter_lines
+from tallyspark.plans.forecast_jobs import forecast_components
+from tallyspark.sources.reports import write_anomaly_report
+from tests.conftest import data_root
+from tests.helpers import T0, daily_frame, ramp, raw_lines
 
 
 def _sales(spark, values, extra=None):
@@ -216,3 +222,63 @@ def test_request_lists_with_repeated_and_null_elements(spark):
                                       (2, None, ["West", None], None, None, None, None)], schema)
     found = {r.request_id: tuple(r)[1:3] for r in request_summaries(lines, requests).collect()}
     assert found[1] == found[2] and 1 in found[1]
+
+
+def test_headline_figures_without_some_columns(spark):
+    lines = spark.createDataFrame([("Lamp", "West", Decimal("5")), ("Desk", "East", Decimal("7")), ("Lamp", "West", Decimal("3"))],
+                                  "product_name string, region string, sales decimal(18,4)")
+    assert tuple(S.executive_summary(lines).first()) == (
+        Decimal("15.0000"), 5.0, 3, None, 2, "West", "N/A", "N/A")
+    bare = S.executive_summary(lines.select("sales")).first()
+    assert tuple(bare) == (Decimal("15.0000"), 5.0, 3, None, None, "N/A", "N/A", "N/A")
+
+
+def test_missing_values_of_affected_columns_only(spark):
+    df = spark.createDataFrame([("NA", 1), ("x", 2)], "a string, b int")
+    assert [tuple(r) for r in P.missing_values(df, only_missing=True).collect()] == [("a", 1, 50.0)]
+
+
+def test_dates_are_described_as_whole_days(spark):
+    day = dt.date(1969, 12, 30)
+    df = spark.createDataFrame([(day + dt.timedelta(days=n), None) for n in (0, 0, 1, 5)], "a date, b date")
+    rows = {r.column: tuple(r)[1:] for r in P.describe_dates(df, ("a", "b")).collect()}
+    # mean 1.5, quartiles 0, 0.5 and 2 days after the first, cut towards the past
+    assert rows["a"] == (4, *[day + dt.timedelta(days=n) for n in (1, 0, 0, 0, 2, 5)])
+    assert rows["b"] == (0, None, None, None, None, None, None)
+
+
+def test_latest_state_of_each_line(spark):
+    later = T0 + dt.timedelta(days=1)
+    raw = raw_lines(spark, [
+        {"line_id": 1, "order_date": "01/01/2020", "sales": "5"},
+        {"line_id": 1, "order_date": "01/01/2020", "sales": "6", "loaded_at": later},
+        {"line_id": 1, "order_date": "TBD", "sales": "7", "loaded_at": later + dt.timedelta(days=1)},  # replaces nothing
+        {"line_id": 2, "order_date": "01/01/2020", "sales": "5"},
+        {"line_id": 2, "order_date": "01/01/2020", "sales": "5"},
+        {"line_id": 2, "order_date": "01/01/2020", "sales": "8"}])
+    got = sorted((r.line_id, r.sales, r.loaded_at) for r in current_lines(raw).collect())
+    assert got == [(1, Decimal("6"), later), (2, Decimal("5"), T0), (2, Decimal("8"), T0)]
+
+
+def test_a_filter_ignores_columns_without_values(spark):
+    lines = spark.createDataFrame([(2020, None, "A"), (2021, None, None)], "year int, region string, segment string")
+    assert [r.year for r in filter_lines(lines).collect()] == [2020]
+    assert filter_lines(lines, segments=[]).count() == 0
+
+
+def test_report_file_is_plain_text_in_date_order(spark, tmp_path):
+    rows = [(dt.date(2020, 1, 2), Decimal("9.5"), 3.5, True), (dt.date(2020, 1, 1), Decimal("8"), 3.25, True),
+            (dt.date(2020, 1, 3), Decimal("1"), 0.0, False)]
+    flagged = spark.createDataFrame(rows, "order_date date, sales decimal(28,4), z_score double, anomaly boolean")
+    write_anomaly_report(flagged, f"{tmp_path}/report")
+    (part,) = (tmp_path / "report").glob("part-*.csv")
+    assert part.read_text().splitlines() == [
+        "Order Date,Sales,Z_Score,Anomaly", "2020-01-01,8.0000,3.25,true", "2020-01-02,9.5000,3.5,true"]
+
+
+def test_forecast_components_add_up(spark):
+    parts = forecast_components(spark, os.path.join(data_root(), "sf0.001")).orderBy("ds").collect()
+    assert all(r.yhat == pytest.approx(r.trend + r.weekly + r.yearly) for r in parts)
+    future = [r.ds for r in parts if r.is_future]
+    last = max(r.ds for r in parts if not r.is_future)
+    assert future == [last + dt.timedelta(days=n + 1) for n in range(len(future))] and future

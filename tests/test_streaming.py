@@ -18,11 +18,14 @@ def _extracts(spark):
         {"line_id": 2, "order_date": "01/01/2020", "sales": "5", "region": "A"},
         {"line_id": 2, "order_date": "01/01/2020", "sales": "5", "region": "A"},  # exact repeat
         {"line_id": 3, "order_date": "TBD", "sales": "5"},
+        # the copy loaded weeks later is delivered first: the line is on time all the same
+        {"line_id": 5, "order_date": "03/01/2020", "sales": "9", "loaded_at": T0 + 30 * day},
     ]
     second = [
         # line 1 delivered again weeks later: counts once, on time (first arrival counts)
         {"line_id": 1, "order_date": "01/01/2020", "sales": "10", "region": "A",
          "extract_id": "EX-B", "loaded_at": T0 + 30 * day},
+        {"line_id": 5, "order_date": "03/01/2020", "sales": "9", "loaded_at": T0 + 2 * day},
         # re-sent with a changed amount: a new line
         {"line_id": 2, "order_date": "01/01/2020", "sales": "6", "region": "A", "loaded_at": T0 + 30 * day},
         # arrives long after its order day: late
@@ -39,7 +42,7 @@ def test_streams_survive_a_restart(spark):
     starts = {
         "prepared": lambda s: OS.start_prepared_lines(s, f"{root}/prepared", f"{root}/ck1"),
         "daily": lambda s: OS.start_daily_sales(s, f"{root}/daily", f"{root}/ck2"),
-        "late": lambda s: OS.start_late_lines(s, f"{root}/arrivals", f"{root}/quarantine", f"{root}/ck3"),
+        "late": lambda s: OS.start_late_lines(s, f"{root}/arrivals", f"{root}/ck3"),
     }
     for extract in (first, second):
         extract.coalesce(1).write.mode("append").parquet(inbox)
@@ -50,11 +53,15 @@ def test_streams_survive_a_restart(spark):
     assert sorted(map(tuple, prepared.collect())) == sorted(map(tuple, batch_expected.collect()))
 
     daily = {r.order_date: (r.sales, r.lines) for r in OS.read_daily_sales(spark, f"{root}/daily").collect()}
-    assert daily == {dt.date(2020, 1, 1): (Decimal("21.0000"), 3), dt.date(2020, 1, 2): (Decimal("7.0000"), 1)}
+    assert daily == {dt.date(2020, 1, 1): (Decimal("21.0000"), 3), dt.date(2020, 1, 2): (Decimal("7.0000"), 1),
+                     dt.date(2020, 1, 3): (Decimal("9.0000"), 1)}
 
-    late = {r.order_date: tuple(r)[1:] for r in OS.late_line_summary(spark, f"{root}/arrivals").collect()}
+    lines = OS.first_arrivals(spark, f"{root}/arrivals")
+    late = {r.order_date: tuple(r)[1:] for r in OS.late_line_summary(lines).collect()}
     # the re-sent line 2 is a new line whose first arrival is 30 days after its order day
     assert late[dt.date(2020, 1, 1)] == (2, Decimal("15.0000"), 1, Decimal("6.0000"))
     assert late[dt.date(2020, 1, 2)] == (0, Decimal("0.0000"), 1, Decimal("7.0000"))
+    assert late[dt.date(2020, 1, 3)] == (1, Decimal("9.0000"), 0, Decimal("0.0000"))
+    OS.write_quarantine(lines, f"{root}/quarantine")
     quarantined = sorted((r.line_id, r.loaded_at) for r in spark.read.parquet(f"{root}/quarantine").collect())
     assert quarantined == [(2, T0 + dt.timedelta(days=30)), (4, T0 + dt.timedelta(days=40))]

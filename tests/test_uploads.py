@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from tallyspark.functions.parsing import MISSING_TOKENS
-from tallyspark.operators.uploads import ingest_uploads, validate_uploads
+from tallyspark.operators.uploads import ingest_uploads, upload_missing_columns, upload_summaries, validate_uploads
 from tallyspark.sources.uploads import UPLOAD_COLUMNS
 from tests.conftest import data_root
 
@@ -103,3 +103,32 @@ def test_tricky_file(spark):
     rows = sorted(ingest_uploads(uploads).collect(), key=lambda r: r.order_date)
     assert [(r.product_name, r.sub_category, r.sales) for r in rows] == [
         ('Lamp, "big"', "Lights", Decimal("10.5000")), ("Two\nlines", None, Decimal("7.0000"))]
+
+
+def _upload(spark, *texts):
+    rows = [(i, f"{i}.csv", dt.datetime(2020, 1, 1), bytearray(t.encode("latin-1"))) for i, t in enumerate(texts, 1)]
+    return spark.createDataFrame(rows, "upload_id bigint, file_name string, uploaded_at timestamp, content binary")
+
+
+def test_all_columns_tell_repeats_apart_and_a_lone_carriage_return_stays(spark):
+    # A made-up upload: two records differ only in an unknown column, one has a carriage return in a field.
+    uploads = _upload(spark, "Order Date,Sales,Notes,Product Name\n"
+                             "01/02/2018,5,first,Lamp\n01/02/2018,5,second,Lamp\n01/02/2018,5,second,Lamp\n"
+                             "02/02/2018,6,,De\rsk\n")
+    report = validate_uploads(uploads).first()
+    assert (report.records, report.repeats, report.kept) == (4, 1, 3)
+    assert sorted(r.product_name for r in ingest_uploads(uploads).collect()) == ["De\rsk", "Lamp", "Lamp"]
+
+
+def test_missing_columns_and_summaries_of_uploads(spark):
+    # Made-up uploads: few columns and a short record; no sales column; no usable record; an empty file.
+    uploads = _upload(spark, " Order Date ,Sales,Region,Region,Product Name\n01/02/2018,5,West,,Lamp\n"
+                             "02/02/2018,7,NA,,Desk\n03/02/2018,5,East\n",
+                      "Order Date,City\n01/01/2018,null\n",
+                      "Order Date,Sales,Order ID,Customer ID,Product ID,Segment\nTBD,1,a,b,c,d\n", "")
+    assert sorted(map(tuple, upload_missing_columns(uploads).collect())) == [
+        (1, 3, "Region", 1, pytest.approx(100 / 3), 2), (1, 4, "Region", 3, 100.0, 1),
+        (1, 5, "Product Name", 1, pytest.approx(100 / 3), 3), (2, 2, "City", 1, 100.0, 1)]
+    assert sorted(map(tuple, upload_summaries(uploads).collect())) == [
+        (1, Decimal("17.0000"), pytest.approx(17 / 3), 3, None, 2, "East", "N/A", "N/A"),
+        (3, Decimal("0.0000"), None, 0, 0, 0, "N/A", "N/A", None)]
