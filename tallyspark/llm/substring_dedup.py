@@ -11,6 +11,8 @@ share reaches its bucket once for each slice.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.llm.words import Words, chunks, mix, rolling, split_words
+from tallyspark.llm.words import CHUNK_BYTES, Words, chunks, mix, rolling, split_words
 
 #: Words in the groups that minimisers are chosen from.
 GROUP_WORDS = 3
@@ -106,10 +108,10 @@ def _send(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, window: int,
         yield int(bucket[order[a]]), _compress(packed), b - a, _compress(strings), len(strings)
 
 
-def _repeats_in_bucket(rows: pd.DataFrame, window: int) -> np.ndarray:
-    """Word ranges of windows that occur earlier, among all packed strings of a bucket."""
+def _unpack(rows: list, window: int) -> tuple[np.ndarray, ...]:
+    """Two hashes, key and place of every window in some rows of packed strings."""
     heads, offsets, strings, size = [], [np.zeros(1, np.int64)], [], 0
-    for row in rows.itertuples():
+    for row in rows:
         numbers = np.frombuffer(pa.decompress(row.heads, row.n_heads * 24, "zstd"), np.int64)
         heads.append(numbers[:2 * row.n_heads].reshape(-1, 2))
         offsets.append(size + np.cumsum(numbers[2 * row.n_heads:] + 1))
@@ -123,7 +125,18 @@ def _repeats_in_bucket(rows: pd.DataFrame, window: int) -> np.ndarray:
     starts = _window_starts(words, window)
     key = heads[words.text[starts], 0]
     place = heads[words.text[starts], 1] + starts - words.first[words.text[starts]]
-    hashes = [rolling(h, starts, starts + window) for h in (words.hash, mix(words.hash + np.uint64(1)))]
+    return *[rolling(h, starts, starts + window) for h in (words.hash, mix(words.hash + np.uint64(1)))], key, place
+
+
+def _repeats_in_bucket(rows: pd.DataFrame, window: int) -> np.ndarray:
+    """Word ranges of windows that occur earlier, among all packed strings of a bucket.
+
+    Only a few rows are unpacked at a time, since hashing needs many times the memory of the text.
+    """
+    slices = (np.cumsum(rows["n_bytes"].to_numpy(np.int64)) // CHUNK_BYTES).tolist()
+    numbered = zip(slices, rows.itertuples(), strict=True)
+    parts = [_unpack([row for _, row in part], window) for _, part in groupby(numbered, key=itemgetter(0))]
+    *hashes, key, place = map(np.concatenate, zip(*parts, strict=True))
     found = _repeats(hashes, key, place)
     return _ranges(key[found], place[found], window)
 
