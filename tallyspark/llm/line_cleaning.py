@@ -27,21 +27,29 @@ BOILERPLATE = (
 )
 _SENTENCE_END = r"""[.!?…:;。！？؟।][\s"'”’»)\]]*$"""
 _SEPARATOR = r"[|»›•·>]"
-#: A line of 20 or more characters with capital but no small letters.
-_SHOUTING = r"^(?=[^\p{Ll}]{20,}$).*\p{Lu}"
+#: Shortest line that can be shouting; over half of so many letters are capitals.
+SHOUTED_LENGTH = 20
+_CAPITALS = rf"^(?:\P{{Lu}}*+\p{{Lu}}){{{SHOUTED_LENGTH // 2 + 1}}}"
 
 
 def _boilerplate(line: Column) -> Column:
     return F.rlike(line, F.lit("(?i)" + "|".join(BOILERPLATE)))
 
 
+def _shouting(line: Column) -> Column:
+    """Whether most letters of a line are capitals; letters of scripts without case are not."""
+    # Few lines have enough capitals, and only their letters are counted.
+    return F.rlike(line, F.lit(_CAPITALS)) & (F.length(line) >= SHOUTED_LENGTH) & (
+        F.regexp_count(line, F.lit(r"\p{Lu}")) * 2 > F.regexp_count(line, F.lit(r"\p{L}")))
+
+
 def line_passes(line: Column) -> Column:
     """Whether a line with a word ends like a sentence or is long, and is not navigation or shouting."""
     # The end of a sentence is among the last characters; rules that decide cheaply come first.
     sentence = F.rlike(F.right(line, F.lit(8)), F.lit(_SENTENCE_END)) | (F.regexp_count(line, F.lit(WORD)) >= HEADING_WORDS)
     navigation = F.rlike(line, F.lit(_SEPARATOR)) & (
         F.regexp_count(line, F.lit(_SEPARATOR)) * 4 > F.regexp_count(line, F.lit(WORD)))
-    return sentence & ~navigation & ~F.rlike(line, F.lit(_SHOUTING))
+    return sentence & ~navigation & ~_shouting(line)
 
 
 def _has_word(line: Column) -> Column:
