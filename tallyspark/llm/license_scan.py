@@ -8,6 +8,8 @@ longer one is dropped, so "GNU Lesser General Public License" is not also a "Pub
 from __future__ import annotations
 
 import json
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,81 +20,140 @@ from tallyspark.llm.text_columns import match_spans
 #: Phrases that always count, as words in lower case, and their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Label, keyword and pattern of each license's name, on lower-case words with single spaces.
+#: Licenses with versions: label, keyword and pattern of the full name, abbreviation, versions, label without a version.
+VERSIONED = (
+    ("gpl", "general public licen", r"(?:gnu )?general public licen[cs]e", "gpl", ("1", "2", "3"), "gpl"),
+    ("lgpl", "general public licen", r"(?:gnu )?(?:lesser|library) general public licen[cs]e", "lgpl", ("2", "2.1", "3"), "lgpl"),
+    ("agpl", "affero general public", r"(?:gnu )?affero general public licen[cs]e", "agpl", ("1", "3"), "agpl-3"),
+    ("gfdl", "free documentation licen", r"(?:gnu )?free documentation licen[cs]e", "gfdl", ("1.1", "1.2", "1.3"), "gfdl"),
+    ("apache", "apache", r"apache (?:software )?licen[cs]e", "apache", ("1", "1.1", "2"), "apache"),
+    ("mpl", "mozilla public", r"mozilla public licen[cs]e", "mpl", ("1", "1.1", "2"), "mpl"),
+    ("epl", "eclipse public", r"eclipse public licen[cs]e", "epl", ("1", "2"), "epl"),
+    ("cddl", "common development and distribution", r"common development and distribution licen[cs]e", "cddl", ("1", "1.1"), "cddl-1"),
+    ("eupl", "european union public", r"european union public licen[cs]e", "eupl", ("1.1", "1.2"), "eupl-1.2"),
+    ("ofl", "open font licen", r"(?:sil )?open font licen[cs]e", "ofl", ("1", "1.1"), "ofl-1.1"),
+    ("artistic", "artistic licen", r"artistic licen[cs]e", "artistic", ("1", "2"), "artistic"),
+    ("boost", "boost software", r"boost software licen[cs]e", "boost", ("1",), "boost-1"),
+    ("odbl", "open database licen", r"open (?:data commons open )?database licen[cs]e", "odbl", ("1",), "odbl"),
+    ("busl", "business source licen", r"business source licen[cs]e", "busl", ("1.1",), "busl"),
+    ("sspl", "server side public", r"server side public licen[cs]e", "sspl", ("1",), "sspl"),
+)
+#: Abbreviations that mean the license without a version as well.
+ALONE = ("gpl", "lgpl", "agpl", "gfdl", "mpl", "cddl", "eupl", "odbl", "busl", "sspl")
+#: Label, keyword and pattern of other names, on lower-case words with single spaces.
 NAMES = (
-    ("mit", "mit", r"mit"),
-    ("apache-1.1", "apache", r"apache (?:software )?(?:license )?(?:version |v )?1 1"),
-    ("apache-2", "apache", r"apache (?:software )?(?:license )?(?:version |v )?2(?: 0)?"),
-    ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|simplified bsd|freebsd)"),
-    ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|new bsd|modified bsd|revised bsd)"),
-    ("bsd", "bsd", r"bsd"),
-    ("gpl-2", "gnu", r"gnu general public license (?:as published by the free software foundation )?(?:either )?(?:version |v )2(?: 0)?"),
-    ("gpl-3", "gnu", r"gnu general public license (?:as published by the free software foundation )?(?:either )?(?:version |v )3(?: 0)?"),
-    ("gpl", "gnu", r"gnu general public"),
-    ("gpl-2", "gpl", r"gpl ?(?:version |v )?2(?: 0)?(?: only| or later)?"),
-    ("gpl-3", "gpl", r"gpl ?(?:version |v )?3(?: 0)?(?: only| or later)?"),
-    ("lgpl-2.1", "gnu", r"gnu lesser general public license (?:version |v )2 1"),
-    ("lgpl-3", "gnu", r"gnu lesser general public license (?:version |v )3(?: 0)?"),
-    ("lgpl", "lesser", r"(?:gnu )?lesser general public"),
-    ("agpl-3", "affero", r"(?:gnu )?affero general public(?: license)?(?: (?:version |v )3(?: 0)?)?"),
-    ("mpl-1.1", "mozilla", r"mozilla public license (?:version |v )?1 1"),
-    ("mpl-2", "mozilla", r"mozilla public license (?:version |v )?2(?: 0)?"),
-    ("epl-1", "eclipse", r"eclipse public license (?:version |v )?1(?: 0)?"),
-    ("epl-2", "eclipse", r"eclipse public license (?:version |v )?2(?: 0)?"),
-    ("cddl-1", "common", r"common development and distribution"),
+    ("mit", "mit ", r"mit"),
+    ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd)"),
+    ("bsd-2-clause", "simplified bsd", r"simplified bsd"),
+    ("bsd-2-clause", "freebsd", r"freebsd"),
+    ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
+    ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)"),
+    ("bsd", "bsd", r"bsd(?: style)?"),
+    ("0bsd", "0bsd", r"0bsd"),
     ("cc0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by", "cc", r"cc by(?: \d 0)?"),
-    ("cc-by-sa", "cc", r"cc by sa(?: \d 0)?"),
-    ("cc-by-nd", "cc", r"cc by nd(?: \d 0)?"),
-    ("cc-by-nc", "cc", r"cc by nc(?: \d 0)?"),
-    ("cc-by-nc-sa", "cc", r"cc by nc sa(?: \d 0)?"),
-    ("cc-by-nc-nd", "cc", r"cc by nc nd(?: \d 0)?"),
-    ("cc-by", "creative", r"creative commons attribution(?: \d 0)?(?: international| unported)?"),
-    ("cc-by-sa", "creative", r"creative commons attribution share ?alike(?: \d 0)?(?: international| unported)?"),
-    ("cc-by-nd", "creative", r"creative commons attribution no ?deriv(?:ative)?s?(?: \d 0)?(?: international| unported)?"),
-    ("cc-by-nc", "creative", r"creative commons attribution non ?commercial(?: \d 0)?(?: international| unported)?"),
-    ("cc-by-nc-sa", "creative", r"creative commons attribution non ?commercial share ?alike(?: \d 0)?(?: international| unported)?"),
-    ("isc", "isc", r"isc"),
+    ("cc-by", "cc by", r"cc by(?: \d 0)?"),
+    ("cc-by-sa", "cc by", r"cc by sa(?: \d 0)?"),
+    ("cc-by-nd", "cc by", r"cc by nd(?: \d 0)?"),
+    ("cc-by-nc", "cc by", r"cc by nc(?: \d 0)?"),
+    ("cc-by-nc-sa", "cc by", r"cc by nc sa(?: \d 0)?"),
+    ("cc-by-nc-nd", "cc by", r"cc by nc nd(?: \d 0)?"),
+    ("cc-by", "creative commons", r"creative commons attribution(?: \d 0)?(?: international| unported)?"),
+    ("cc-by-sa", "creative commons", r"creative commons attribution share ?alike(?: \d 0)?(?: international| unported)?"),
+    ("cc-by-nd", "creative commons", r"creative commons attribution no ?deriv(?:ative)?s?(?: \d 0)?(?: international| unported)?"),
+    ("cc-by-nc", "creative commons", r"creative commons attribution non ?commercial(?: \d 0)?(?: international| unported)?"),
+    ("cc-by-nc-sa", "creative commons", r"creative commons attribution non ?commercial share ?alike(?: \d 0)?(?: international| unported)?"),
+    ("cc-by-nc-nd", "creative commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: \d 0)?(?: international| unported)?"),
+    ("isc", "isc ", r"isc"),
     ("zlib", "zlib", r"zlib(?: libpng)?"),
-    ("boost-1", "boost", r"boost software(?: license)?(?: version)?(?: 1 0)?"),
-    ("artistic-2", "artistic", r"artistic license (?:version )?2(?: 0)?"),
     ("unlicense", "unlicense", r"unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
-    ("python", "python", r"python software foundation"),
-    ("ofl-1.1", "sil", r"sil open font(?: license)?(?: version)?(?: 1 1)?"),
-    ("odbl", "database", r"open (?:data commons open )?database"),
+    ("python", "python software foundation", r"python software foundation"),
     ("postgresql", "postgresql", r"postgresql"),
-    ("ms-pl", "microsoft", r"microsoft public"),
-    ("eupl-1.2", "european", r"european union public(?: licen[cs]e)?(?: (?:version |v )?1 2)?"),
+    ("ms-pl", "microsoft public", r"microsoft public"),
+    ("ms-pl", "ms pl", r"ms pl"),
+    ("ms-rl", "microsoft reciprocal", r"microsoft reciprocal"),
+    ("ms-rl", "ms rl", r"ms rl"),
 )
 #: How texts state a license, with the priority of the statement from 0 to 100.
 STATEMENTS = (
     (95, r"spdx license identifier {}"),
-    (90, r"(?:licensed|released|distributed|available|published|provided|offered) under (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?"),
+    # Further licenses of an SPDX expression, such as "MIT OR Apache-2.0".
+    (95, r"(?:or|and) {}(?<=spdx license identifier [^\n]{{1,60}})"),
+    (90, r"(?:(?:licensed|released|distributed|available|published|provided|offered) under|governed by) (?:the |an? )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?"),
     (80, r"under (?:the )?terms (?:and conditions )?of (?:the )?{}(?: licen[cs]e)?"),
     (80, r"subject to (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?"),
     (70, r"licen[cs]e {}"),
     (60, r"(?:the )?{} licen[cs]e"),
 )
-#: Statements without a known name.
+#: Identifiers that mean a license only behind "SPDX-License-Identifier:".
+SPDX_ONLY = (
+    ("boost-1", "bsl 1 0"), ("python", "(?:psf|python) 2 0(?: 1)?"), ("ncsa", "ncsa"), ("x11", "x11"), ("w3c", "w3c"),
+    ("openssl", "openssl"), ("php", r"php 3 0\d?"), ("ruby", "ruby"), ("vim", "vim"), ("afl-3", "afl 3 0"), ("osl-3", "osl 3 0"),
+    ("upl-1", "upl 1 0"), ("cpl-1", "cpl 1 0"), ("ecl-2", "ecl 2 0"), ("mit-0", "mit 0"), ("cecill", r"cecill(?: [bc]| \d \d)?"),
+    ("blueoak-1", "blueoak 1 0 0"), ("mulan-psl-2", "mulanpsl 2 0"), ("libpng", r"libpng(?: 2 0)?"), ("apsl-2", "apsl 2 0"),
+)
+_BSD = r"redistribution and use in source and binary forms"
+#: Sentences of license texts: label, keyword and pattern.
+TEXTS = (
+    ("mit", "permission is hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("boost-1", "permission is hereby granted", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("isc", "permission to use copy", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("0bsd", "permission to use copy", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted(?! provided)"),
+    ("postgresql", "permission to use copy", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement"),
+    ("bsd", "redistribution and use", _BSD),
+    ("bsd-2-clause", "redistribution and use", _BSD + r"(?: [^ ]++){0,120}? provided with the distribution this software is provided"),
+    ("bsd-3-clause", "redistribution and use", _BSD + r"(?: [^ ]++){0,120}? neither the names? of"),
+    ("bsd-4-clause", "redistribution and use", _BSD + r"(?: [^ ]++){0,120}? all advertising materials mentioning features(?:(?: [^ ]++){0,60}? neither the names? of)?"),
+    ("zlib", "without any express or implied warranty", r"without any express or implied warranty in no event will the authors be held liable"),
+    ("unlicense", "free and unencumbered", r"free and unencumbered software released into the public domain"),
+    ("cc0", "related or neighboring rights", r"copyright and related or neighboring rights"),
+    ("python", "psf hereby grants", r"psf hereby grants licensee"),
+    ("wtfpl", "do what the", r"do what the fuck you want to public license"),
+)
+#: Weaker statements: label, keyword, priority and pattern.
 OTHERS = (
-    {"label": "public-domain", "keyword": "domain", "priority": 50, "pattern": r"(?:in|into|to) the public domain"},
-    {"label": "proprietary", "keyword": "reserved", "priority": 40, "pattern": r"all rights reserved"},
+    ("other", "spdx license identifier", 50, r"spdx license identifier [^ ]+"),
+    ("gpl", "gpl", 50, r"the (?:gnu )?gpl"),
+    ("lgpl", "lgpl", 50, r"the (?:gnu )?lgpl"),
+    ("agpl-3", "agpl", 50, r"the (?:gnu )?agpl"),
+    ("public-domain", "public domain", 50, r"(?:in|into|to) the public domain"),
+    ("proprietary", "all rights reserved", 40, r"all rights reserved"),
 )
-_RULES = "array<struct<label:string,keyword:string,priority:int,pattern:string>>"
+#: "All rights reserved" is part of the notice of a license that follows within so many words.
+NOTICE_WORDS = 30
+_RULES = "array<struct<keyword:string,rules:array<struct<label:string,priority:int,pattern:string>>>>"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Each phrase and each rule needs one of these.
-GATE_WORDS = ("licen", "under", "spdx", "public", "reserved", "subject", "cc")
+GATE_WORDS = ("licen", "under", "spdx", "public", "reserved", "subject", "cc", "gpl", "govern", "permission", "redistribution", "warranty", "neighboring")
+
+
+def _versions() -> Iterator[tuple[str, str, str, bool]]:
+    """Label, keyword and pattern of each version of a license, and whether the name alone states it."""
+    for label, keyword, name, short, versions, any_version in VERSIONED:
+        published = r"(?: as published by the free software foundation)?(?: either)?" if "gnu" in name else ""
+        yield any_version, keyword, name, True
+        if short in ALONE:
+            yield any_version, short, f"(?:gnu )?{short}", False
+        for version in versions:
+            number = version.replace(".", " ") if "." in version else f"{version}(?: 0)?"
+            wanted = rf"(?: version| ver)?(?: ?v)? ?{number}(?: only| or later)?"
+            yield f"{label}-{version}", keyword, f"(?:{name}{published}{wanted}|version {number} of the {name})", True
+            yield f"{label}-{version}", short, f"(?:gnu )?{short}{wanted}", short.endswith("gpl")
 
 
 @lru_cache(maxsize=1)
 def rules_json() -> str:
-    """All rules: each statement with each name, and those without a name."""
-    named = [{"label": label, "keyword": keyword, "priority": priority, "pattern": statement.format(name)}
-             for label, keyword, name in NAMES for priority, statement in STATEMENTS]
-    rules = [*named, *OTHERS]
-    return json.dumps([rule | {"keyword": f" {rule['keyword']}", "pattern": f"(?<= ){rule['pattern']}(?= )"} for rule in rules])
+    """All rules by keyword: each statement with each name, unmistakable names alone, and sentences of license texts."""
+    names = [*_versions(), *((*name, False) for name in NAMES)]
+    rules = [(label, keyword, priority, statement.format(name)) for label, keyword, name, _ in names for priority, statement in STATEMENTS]
+    rules += [(label, keyword, 60, f"(?:the )?{name}") for label, keyword, name, alone in names if alone]
+    rules += [(label, "spdx license identifier", priority, statement.format(name)) for label, name in SPDX_ONLY for priority, statement in STATEMENTS[:2]]
+    rules += [(label, keyword, 85, pattern) for label, keyword, pattern in TEXTS]
+    groups = defaultdict(list)
+    for label, keyword, priority, pattern in [*rules, *OTHERS]:
+        groups[f" {keyword}"].append({"label": label, "priority": priority, "pattern": f"(?<= ){pattern}(?= )"})
+    return json.dumps([{"keyword": keyword, "rules": found} for keyword, found in groups.items()])
 
 
 def _placed(words: Column, pattern: str | Column) -> Column:
@@ -124,19 +185,20 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
         found = F.transform(_placed(words, f"(?<= ){value}(?= )"), lambda m: F.struct(m["start"], m["end"], F.lit(label)))
         return F.when(F.contains(words, F.lit(f" {value} ")), found.cast(phrase_type)).otherwise(F.array().cast(phrase_type))
 
-    rules = F.from_json(F.lit(rules_json()), _RULES)
-    tried = F.filter(rules, lambda rule: F.contains(words, rule["keyword"]) & F.rlike(words, rule["pattern"]))
+    groups = F.filter(F.from_json(F.lit(rules_json()), _RULES), lambda group: F.contains(words, group["keyword"]))
+    tried = F.flatten(F.transform(groups, lambda group: F.filter(group["rules"], lambda rule: F.rlike(words, rule["pattern"]))))
     found = F.flatten(F.transform(tried, lambda rule: F.transform(_placed(words, rule["pattern"]), lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), rule["label"].alias("label"), rule["priority"].alias("priority")))))
     docs = docs.withColumn("_found", F.when(F.rlike(words, F.lit(
-        "licen[cs]e|spdx|public domain|rights reserved|under |subject to ")), F.array_distinct(found)).cast(rule_type))
+        "licen[cs]e|spdx|public domain|rights reserved|under |subject to |governed by |permission |redistribution |warranty |neighboring rights|gpl")), F.array_distinct(found)).cast(rule_type))
 
     def suppressed(d: Column) -> Column:
-        """Another detection covers this one and is better, or as good and longer."""
+        """Another detection covers this one and is better, or as good and longer, or this is part of its notice."""
         length = d["end"] - d["start"]
         return F.exists("_found", lambda o: (o["start"] <= d["start"]) & (o["end"] >= d["end"]) & (
             (o["end"] - o["start"] > length) & (o["priority"] >= d["priority"])
-            | (o["end"] - o["start"] == length) & (o["priority"] > d["priority"])))
+            | (o["end"] - o["start"] == length) & (o["priority"] > d["priority"]))
+            | (d["label"] == "proprietary") & (o["label"] != "proprietary") & o["start"].between(d["end"], d["end"] + NOTICE_WORDS))
 
     none = F.array().cast(phrase_type)
     return docs.select(
