@@ -1,8 +1,8 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
 Every language has a Bloom filter of the n-grams typical of it.  The filters lie across one
-table: cell i holds bit i of every filter, one bit for each language.  So a few look-ups
-return all languages that contain an n-gram at once.  A document is in the language with the
+table: cell i holds bit i of every filter, one bit for each language, in words of 64 bits.
+So a few look-ups return all languages of a word that contain an n-gram at once.  A document is in the language with the
 most n-grams, after the hits that its filter gives by chance are taken off.
 """
 
@@ -84,15 +84,15 @@ def _chunks(texts: list[str]) -> Iterator[tuple[int, int]]:
 
 @dataclass
 class LanguageFilters:
-    """The languages, most frequent first, and the filter table with a bit for each of them."""
+    """The languages, most frequent first, and the filter table: a row of cells for every 64 of them."""
 
     languages: list[str]
     table: np.ndarray
 
     def __post_init__(self) -> None:
-        bits = [self.table >> np.uint64(k) & np.uint64(1) for k in range(len(self.languages))]
         #: Share of n-grams outside a language that its filter contains by chance.
-        self.chance = np.array([b.mean() ** PROBES for b in bits])
+        self.chance = np.array([(self.table[k // 64] >> np.uint64(k % 64) & np.uint64(1)).mean() ** PROBES
+                                for k in range(len(self.languages))])
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Language and score of each text: the share of its n-grams that the language contains."""
@@ -100,12 +100,14 @@ class LanguageFilters:
         for start, end in _chunks(texts):
             grams, text, lettered = _grams(texts[start:end])
             first, *rest = _cells(grams)
-            masks = self.table[first]
-            for cells in rest:
-                masks &= self.table[cells]
             total = np.maximum(np.bincount(text, minlength=end - start), 1)
-            hits = np.stack([np.bincount(text, masks >> np.uint64(k) & np.uint64(1), end - start) / total
-                             for k in range(len(self.languages))])
+            hits = np.empty((len(self.languages), end - start))
+            for word, row in enumerate(self.table):
+                masks = row[first]
+                for cells in rest:
+                    masks &= row[cells]
+                for k in range(64 * word, min(64 * word + 64, len(self.languages))):
+                    hits[k] = np.bincount(text, masks >> np.uint64(k % 64) & np.uint64(1), end - start) / total
             share = np.clip((hits - self.chance[:, None]) / (1 - self.chance[:, None]), 0, 1)
             best = share.argmax(axis=0)
             names += [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, lettered, strict=True)]
@@ -119,17 +121,15 @@ UNDETERMINED = "und"
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageFilters:
-    """Filters of the languages in ``labelled``, at most 64; rows without text or language are left out.
+    """Filters of the languages in ``labelled``; rows without text or language are left out.
 
     Learns from about ``per_language`` documents of each language, chosen by a hash of their
-    text.  The driver receives the filter table alone, whose size is fixed.
+    text.  The driver receives the filter table alone, 8 MB for every 64 languages.
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(65).collect()
-    if len(sizes) > 64:
-        raise ValueError("more than 64 languages")
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     if not sizes:
-        return LanguageFilters([], np.zeros(1 << TABLE_BITS, np.uint64))
+        return LanguageFilters([], np.zeros((0, 1 << TABLE_BITS), np.uint64))
     languages = [row["lang"] for row in sizes]
     # pmod of the text's hash is even over 0 to 999,999
     share = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], int(1e6 * min(1, per_language / row["count"])) + 1)])
@@ -144,23 +144,23 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     yield pd.DataFrame({"lang": name, "gram": grams.view(np.int64), "n": number})
 
     counts = sample.mapInPandas(count, "lang string, gram long, n long").groupBy("gram", "lang").agg(F.sum("n").alias("n"))
-    totals = F.broadcast(counts.groupBy("lang").agg(F.sum("n").alias("total")))  # a row for each of 64 languages at most
-    bit = F.create_map(*[F.lit(x) for k, name in enumerate(languages) for x in (name, (1 << k) - (1 << 64) * (k == 63))])
+    totals = F.broadcast(counts.groupBy("lang").agg(F.sum("n").alias("total")))  # a row for each language
+    number = F.create_map(*[F.lit(x) for k, name in enumerate(languages) for x in (name, k)])
     rates = counts.join(totals, "lang").groupBy("gram").agg(
-        F.collect_list(F.struct((F.col("n") / F.col("total")).alias("rate"), bit[F.col("lang")].alias("bit"))).alias("rates"),
+        F.collect_list(F.struct((F.col("n") / F.col("total")).alias("rate"), number[F.col("lang")].alias("number"))).alias("rates"),
         F.max(F.col("n") / F.col("total")).alias("most"), F.sum("n").alias("n")).where("n > 1")
-    typical = rates.select("gram", F.aggregate(
-        F.filter("rates", lambda r: r["rate"] >= F.col("most") * TYPICAL_SHARE),
-        F.lit(0).cast("long"), lambda mask, r: mask.bitwiseOR(r["bit"])).alias("mask"))
+    typical = rates.select("gram", F.explode(F.filter("rates", lambda r: r["rate"] >= F.col("most") * TYPICAL_SHARE)["number"]).alias("number"))
+    typical = typical.groupBy("gram", F.floor(F.col("number") / 64).cast("int").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, number % 64)")).alias("mask"))
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for cells in _cells(batch["gram"].to_numpy(np.int64).view(np.uint64)):
-                yield pd.DataFrame({"cell": cells, "mask": batch["mask"]})
+                yield pd.DataFrame({"cell": cells, "word": batch["word"], "mask": batch["mask"]})
 
-    filled = typical.mapInPandas(spread, "cell long, mask long").groupBy("cell").agg(F.bit_or("mask").alias("mask")).toPandas()
-    table = np.zeros(1 << TABLE_BITS, np.uint64)
-    table[filled["cell"].to_numpy(np.int64)] = filled["mask"].to_numpy(np.int64).view(np.uint64)
+    filled = typical.mapInPandas(spread, "cell long, word int, mask long").groupBy("cell", "word").agg(F.bit_or("mask").alias("mask")).toPandas()
+    table = np.zeros((-(-len(languages) // 64), 1 << TABLE_BITS), np.uint64)
+    table[filled["word"], filled["cell"]] = filled["mask"].to_numpy(np.int64).view(np.uint64)
     return LanguageFilters(languages, table)
 
 
