@@ -27,6 +27,8 @@ TABLE_BITS = 20
 PROBES = 3
 #: An n-gram is typical of a language if its rate there is this share of its highest rate.
 TYPICAL_SHARE = 0.25
+#: N-grams that occur once count from this rate on.
+RARE = 1e-5
 #: Characters handled at once by a Python worker, if no single text is longer.
 CHUNK = 1_000_000
 #: Code that stands for every character that is not a letter.
@@ -123,17 +125,18 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageFilters:
     """Filters of the languages in ``labelled``; rows without text or language are left out.
 
-    Learns from about ``per_language`` documents of each language, chosen by a hash of their
-    text.  The driver receives the filter table alone, 8 MB for every 64 languages.
+    Learns from about ``per_language`` different texts of each language, chosen by their hash;
+    copies count once.  The driver receives the filter table alone, 8 MB for every 64 languages.
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    texts = labelled.groupBy("lang", F.xxhash64("text").alias("hash")).count()
+    sizes = texts.groupBy("lang").agg(F.sum("count").alias("rows"), F.count("*").alias("texts")).orderBy(F.desc("rows"), "lang").collect()
     if not sizes:
         return LanguageFilters([], np.zeros((0, 1 << TABLE_BITS), np.uint64))
     languages = [row["lang"] for row in sizes]
     # pmod of the text's hash is even over 0 to 999,999
-    share = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], int(1e6 * min(1, per_language / row["count"])) + 1)])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
+    share = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], int(1e6 * min(1, per_language / row["texts"])) + 1)])
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")]).dropDuplicates(["lang", "text"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -148,7 +151,8 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     number = F.create_map(*[F.lit(x) for k, name in enumerate(languages) for x in (name, k)])
     rates = counts.join(totals, "lang").groupBy("gram").agg(
         F.collect_list(F.struct((F.col("n") / F.col("total")).alias("rate"), number[F.col("lang")].alias("number"))).alias("rates"),
-        F.max(F.col("n") / F.col("total")).alias("most"), F.sum("n").alias("n")).where("n > 1")
+        F.max(F.col("n") / F.col("total")).alias("most"), F.sum("n").alias("n")).where(
+            (F.col("n") > 1) | (F.col("most") >= RARE))  # in a language with few texts, most n-grams occur once
     typical = rates.select("gram", F.explode(F.filter("rates", lambda r: r["rate"] >= F.col("most") * TYPICAL_SHARE)["number"]).alias("number"))
     typical = typical.groupBy("gram", F.floor(F.col("number") / 64).cast("int").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, number % 64)")).alias("mask"))
