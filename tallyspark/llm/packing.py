@@ -2,9 +2,10 @@
 
 Lengths are whole numbers up to the sequence size, so a corpus of any size is described by
 how many pieces there are of each length.  That table is solved by linear grouping: large
-pieces are grouped into classes of equal cardinality and rounded up to their class's longest
-piece, the best mixes of these few sizes are found by column generation, the actual pieces
-take the places of the rounded ones, and everything left is placed best-fit, longest first.
+pieces that can share a sequence are grouped into classes of equal cardinality and rounded up
+to their class's longest piece, the best mixes of these few sizes are found by column
+generation, the actual pieces take the places of the rounded ones, and everything left is
+placed best-fit, longest first.
 Each step works on runs of equal sequences, never on single pieces.  Spark then deals the
 pieces into the places planned for their length.
 """
@@ -25,8 +26,8 @@ from pyspark.sql import types as T
 from tallyspark.llm.bpe import merge_table
 from tallyspark.llm.scratch import save
 
-#: Pieces of at least this share of a sequence are planned by size class, shorter ones fill gaps.
-LARGE_SHARE = 1 / 3
+#: Shares of a sequence from which pieces are planned by size class, tried in turn; shorter ones fill gaps.
+LARGE_SHARES = (1 / 4, 1 / 3, 0.4, 0.45)
 #: Size classes of the linear grouping.
 SIZE_CLASSES = 128
 #: A mix joins the plan if it gains at least this share of a sequence under the current prices.
@@ -162,17 +163,20 @@ def best_mixes(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tup
 
 
 def plan_places(counts: dict[int, int], capacity: int) -> np.ndarray:
-    """Where the pieces of each length go: the better of planning large pieces and best-fit alone.
+    """Where the pieces of each length go: the best plan by size classes over what counts as large.
 
     The rows are those of ``place_by_classes``.
     """
-    plans = [place_by_classes(counts, capacity, least) for least in (capacity * LARGE_SHARE, capacity)]
+    # A share that leaves no piece to the classes would be no plan by classes.
+    shares = [share for share in LARGE_SHARES if any(share * capacity <= length <= (1 - share) * capacity for length in counts)]
+    plans = [place_by_classes(counts, capacity, share * capacity) for share in shares or LARGE_SHARES[:1]]
     return min(plans, key=lambda places: int((places[:, 5] == 0) @ -(-places[:, 2] // places[:, 3])))
 
 
 def place_by_classes(counts: dict[int, int], capacity: int, large_from: float) -> np.ndarray:
-    """Places for all pieces, those of at least ``large_from`` tokens planned by size class.
+    """Places for all pieces, the large ones planned by size class.
 
+    Large are pieces of at least ``large_from`` tokens that leave room for another such piece.
     ``counts`` has the number of pieces by length.  Each row of the result places pieces of
     one length that follow one another in rank: length, first rank, number, how many go into
     one sequence, first sequence, first offset.  Rows are in order of length and rank.
@@ -186,7 +190,7 @@ def place_by_classes(counts: dict[int, int], capacity: int, large_from: float) -
         places.append((length, used[length], number, per, first, capacity - room))
         used[length] += number
 
-    large = sorted((length for length in counts if large_from <= length < capacity), reverse=True)
+    large = sorted((length for length in counts if large_from <= length <= capacity - large_from), reverse=True)
     total = sum(counts[length] for length in large)
     if total:
         # Classes of equal cardinality, from the longest pieces down; a length stays in one class.
