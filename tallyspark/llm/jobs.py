@@ -1,4 +1,4 @@
-"""The training-text jobs: each reads ``documents.parquet`` in a data folder and returns a row per document or piece."""
+"""The training-text jobs: each reads a table of a data folder, mostly ``documents.parquet``, and returns a row per document, piece or page."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from tallyspark.llm import (
     secret_scan,
     substring_dedup,
     token_counts,
+    web_archive,
 )
 from tallyspark.llm.scratch import save
 from tallyspark.llm.text_columns import word_count
@@ -127,3 +128,12 @@ def find_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min("phrases.start").cast("long").alias("first_word"), F.array_max("phrases.start").cast("long").alias("last_word"),
         labels("phrases").alias("base_labels"), labels("phrases", "licenses").alias("labels"),
         F.when(phrase, 1.0).otherwise(F.coalesce(F.array_max("licenses.priority") / 100, F.lit(0.0))).alias("score"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, length and digest of every page's record, read back from a new archive of ``pages.parquet``."""
+    archive = scratch_path(spark, f"web-archive-{uuid.uuid4().hex}")
+    web_archive.archive_pages(spark.read.parquet(f"{data_dir}/pages.parquet"), archive)
+    return web_archive.read_archive(spark, archive).select(
+        F.col("record_id").cast("long").alias("page_id"), F.col("n_bytes").alias("payload_bytes"), F.col("sha1").alias("payload_digest"),
+        "record_type", F.col("refers_to").cast("long").alias("refers_to"))
