@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,9 @@ from tallyspark.llm.bpe import merge_table
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Pieces whose counts a Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 400_000
+#: Characters cut into pieces at once, if no single text is longer.
+CHUNK = 500_000
 
 
 class TokenCounter:
@@ -47,6 +50,12 @@ class TokenCounter:
         return (np.diff(before[ends]) + specials).tolist()
 
     def count(self, texts: list[str]) -> list[int]:
+        """Number of tokens of each text; only some texts are in pieces at a time."""
+        chunk = np.cumsum([len(text) for text in texts]) // CHUNK
+        cuts = [*np.flatnonzero(np.diff(chunk, prepend=-1)).tolist(), len(texts)]
+        return [n for a, b in pairwise(cuts) for n in self._count(texts[a:b])]
+
+    def _count(self, texts: list[str]) -> list[int]:
         cut = [[text] if "  " in text else text.split(" ") for text in texts]
         totals = self._count_pieces([pieces[0] for pieces in cut])
         if len(self.after_space) > REMEMBERED_PIECES:
