@@ -31,8 +31,11 @@ BANDS = 24
 BITS = 2
 #: Estimated similarity to a band's first or last document below which a document is no relative of it.
 FAMILY_SIMILARITY = 0.3
-#: Documents in a block of full comparisons; two blocks meet in one task.
+#: Documents and shingles in a block of full comparisons; two blocks meet in one task.
 BLOCK = 1000
+BLOCK_SHINGLES = 1_000_000
+#: Hash buckets that tell which texts are read again; never more rows than this are broadcast for it.
+MEMBER_BUCKETS = 1 << 20
 #: Shingles compared in one matrix product.
 _COLUMNS = 2048
 
@@ -168,13 +171,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     representative = signed.where("n_shingles > 0").select(F.col(key).alias("node"), "bands", "bits").join(sets.select("node"), "node")
     families = save(_families(representative), "families")
 
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = families.join(sets.select("node", "n_shingles"), "node").groupBy("component").agg(blocks.alias("blocks"))
     members = families.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     # Every two blocks of a family meet once; a family of one block is compared alone.
     meetings = F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
         F.transform(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("block")),
                     lambda other: F.struct(F.least(other, "block").alias("i"), F.greatest(other, "block").alias("j"))))
-    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).join(members, "node")
+    # Most texts have no relatives, and nearly all of those stay where they are.
+    bucket = F.pmod(F.xxhash64("node"), F.lit(MEMBER_BUCKETS)).cast("int").alias("bucket")
+    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text"))
+    texts = texts.withColumn("bucket", bucket).join(F.broadcast(families.select(bucket).distinct()), "bucket", "left_semi").drop("bucket")
+    texts = texts.join(members, "node")
     key_type = docs.schema[key].dataType
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
