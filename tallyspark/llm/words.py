@@ -14,8 +14,11 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once by a Python worker, if no single text is longer.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 _BASE = 0x9E3779B97F4A7C15
+#: Sequences are hashed as polynomials modulo this prime, at two independent places.
+_PRIME = np.uint64((1 << 31) - 1)
+_PLACES = (0x2B5A1C37, 0x51E8D40F)
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
@@ -45,24 +48,42 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
-    up, down = np.full(n, _BASE, np.uint64), np.full(n, pow(_BASE, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+def _modulo(x: np.ndarray) -> np.ndarray:
+    """Numbers below 2**33 that are equal to ``x`` modulo the prime."""
+    return (x & _PRIME) + (x >> np.uint64(31))
+
+
+@lru_cache(maxsize=8)
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of a base modulo the prime; ``n`` is a power of two."""
+    powers = np.ones(n, np.uint64)
+    done = 1
+    while done < n:
+        powers[done:2 * done] = powers[:done] * np.uint64(pow(base, done, int(_PRIME))) % _PRIME
+        done *= 2
+    return powers
+
+
+def _rolling(lanes: tuple[np.ndarray, np.ndarray], start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each range of two parallel sequences of numbers below 2**31."""
+    n = len(lanes[0])
+    size = max(1 << 16, 1 << n.bit_length())
+    found = (end - start).astype(np.uint64)
+    for values, place in zip(lanes, _PLACES, strict=True):
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(_modulo(values * _powers(place, size)[:n]), out=sums[1:])
+        # Dividing by the power at its start makes a range's sum the same wherever it stands.
+        parts = (sums[end] - sums[start]) % _PRIME * _powers(pow(place, -1, int(_PRIME)), size)[start] % _PRIME
+        found = mix(found + parts)
+    return found
 
 
 def rolling(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A hash of each range of ``values``, equal for equal sequences wherever they stand."""
-    size = max(1 << 20, 1 << int(len(values)).bit_length())
-    up, down = _powers(size)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:len(values)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+    """A hash of each range of hashes, equal for equal sequences wherever they stand."""
+    return _rolling((values >> np.uint64(33), values & _PRIME), start, end)
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_BYTE_VALUES = [mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE) + np.uint64(k)) >> np.uint64(33) for k in range(2)]
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
@@ -75,7 +96,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     end = np.flatnonzero(inside[1:-1] & (~inside[2:] | border[1:])) + 1
     first = np.searchsorted(start, offsets)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-    return Words(data, start, end, text, rolling(_BYTE_VALUES[data], start, end), first)
+    return Words(data, start, end, text, _rolling(tuple(values[data] for values in _BYTE_VALUES), start, end), first)
 
 
 def chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
