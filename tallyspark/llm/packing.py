@@ -39,7 +39,10 @@ REMEMBERED_WORDS = 1_000_000
 
 #: Lines that are one lower-case word of Latin letters.
 _LATIN_WORD = re.compile(r"^[a-zß-öø-ÿā-ɏ]+$", re.MULTILINE)
-_STOP_IN_PUNCTUATION = re.compile(r"[.,](?<=[^\w\s][.,]|_[.,])")
+#: A stop behind one of these never joins it in a token; behind others it may.
+_BEFORE_STOP = "a-z0-9ß-öø-ÿā-ɏ"
+_OTHER_STOP = re.compile(rf"(?<![{_BEFORE_STOP} ])[.,]")
+_STOP_AFTER_WORD = re.compile(rf"(?<=[{_BEFORE_STOP}])(?=[.,])")
 
 
 class WordTokenizer:
@@ -80,9 +83,9 @@ class WordTokenizer:
 def _words(text: str) -> list[str]:
     """The text in lower case, cut where no token can cross: at spaces, line ends and stops after a word."""
     text = text.replace("Σ", "σ").lower().replace("\n", " ")  # the vocabulary has no final form for a capital sigma
-    if not _STOP_IN_PUNCTUATION.search(text):
-        text = text.replace(".", " .").replace(",", " ,")
-    return text.split(" ")
+    if _OTHER_STOP.search(text):
+        return _STOP_AFTER_WORD.sub(" ", text).split(" ")
+    return text.replace(".", " .").replace(",", " ,").split(" ")
 
 
 @lru_cache(maxsize=2)
