@@ -1,144 +1,136 @@
 """Daily-sales regressors on the thirteen forecasting predictors.
 
-The tree ensembles are Spark ML estimators fitted on the training rows of the
-chronological split and applied to its test rows.  Least squares runs as a
-grouped fit: rows are shuffled by series key and each group (one series, at
-most one row per calendar day) is solved with NumPy, so every series of a keyed
-table is fitted in parallel and collinear predictors get the minimum-norm
-solution.
+A series has at most one row per calendar day, so a model is fitted within one task, and
+Spark runs the series, or the trees of a forest, side by side.  Each is fitted on the
+training rows of the chronological split and predicts its test rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import sys
-from collections import OrderedDict
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators import trees as T
 from tallyspark.operators.features import MIN_FEATURE_ROWS, PREDICTORS, chronological_split
 from tallyspark.operators.ranking import rank_all
-from tallyspark.session import checkpoint_root
 
 # The grouped fits below run in Python workers; ship this module's code with the
 # functions so executors need only NumPy and pandas installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(T)
+
+#: Trees of a forest that one task grows.
+TREES_PER_TASK = 15
 
 PREDICTION_COLUMNS = ("model", "order_date", "actual", "predicted")
 
 
-def split_features(features: DataFrame, keys: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Training and test rows of the chronological split, predictors as doubles."""
+def _split_rows(features: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Predictors as doubles, and whether a row is for training; series with too few rows are left out."""
     split = chronological_split(features, keys=keys)
-    cast = split.select(*keys, "order_date", F.col("sales").cast("double").alias("label"),
-                        *[F.col(c).cast("double").alias(c) for c in PREDICTORS], "split")
-    return cast.where(F.col("split") == "train").drop("split"), cast.where(F.col("split") == "test").drop("split")
+    # Every series has one row a day, so its number of rows is its last position.
+    rows = split.select(*keys, "order_date", F.col("sales").cast("double").alias("sales"), *[F.col(c).cast("double").alias(c) for c in PREDICTORS],
+                        (F.col("split") == "train").alias("train"))
+    enough = features.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= MIN_FEATURE_ROWS).drop("_n")
+    if keys:
+        return rows.join(enough, list(keys), "left_semi")
+    return rows.join(enough, how="left_semi")
+
+
+def _matrix(rows: pd.DataFrame, keys: Sequence[str]) -> np.ndarray:
+    """The predictors and, with keys, the series as the mean of its training sales.
+
+    In that order of series, some split on a number is the best division of the series.
+    """
+    x = rows[list(PREDICTORS)].to_numpy(float)
+    if not keys:
+        return x
+    means = rows["sales"].where(rows["train"]).groupby([rows[k] for k in keys]).transform("mean")
+    return np.column_stack([x, means.to_numpy(float)])
+
+
+def _fit_and_apply(fit: Callable, keys: Sequence[str], as_predictor: Sequence[str], importances: bool) -> Callable:
+    """A grouped function that fits trees on training rows and returns test predictions or importances."""
+    def apply(rows: pd.DataFrame) -> pd.DataFrame:
+        part = int(rows["_part"].iloc[0])
+        rows = rows.sort_values([*keys, "order_date"], ignore_index=True)
+        x, train = _matrix(rows, as_predictor), rows["train"].to_numpy(bool)
+        model = fit(x[train], rows["sales"].to_numpy(float)[train], part)
+        if importances:
+            return pd.DataFrame({"feature": PREDICTORS, "importance": model.gains[:len(PREDICTORS)]})
+        test = rows[~train]
+        return test[[*keys, "order_date"]].assign(actual=test["sales"], predicted=model.predict(x[~train]))
+    return apply
+
+
+def _schema(features: DataFrame, keys: Sequence[str], importances: bool) -> str:
+    if importances:
+        return "feature string, importance double"
+    return "".join(f"`{k}` {features.schema[k].dataType.simpleString()}, " for k in keys) + "order_date date, actual double, predicted double"
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(PREDICTORS), outputCol="features")
+def _forest(features: DataFrame, keys: Sequence[str], trees: int, depth: int, seed: int, importances: bool) -> DataFrame:
+    parts = -(-trees // TREES_PER_TASK)
 
+    def fit(x: np.ndarray, y: np.ndarray, part: int) -> T.Trees:
+        return T.fit_forest(x, y, [seed * 1_000_003 + k for k in range(part, trees, parts)], depth)
 
-def random_forest_estimator(trees: int = 300, depth: int = 12, seed: int = 42,
-                            max_bins: int = 32) -> RandomForestRegressor:
-    """Bootstrap forest with every predictor considered at each split (squared error)."""
-    return RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth,
-                                 featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
-                                 impurity="variance", seed=seed, maxBins=max_bins, minInstancesPerNode=1)
+    rows = _split_rows(features, keys).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.groupBy("_part").applyInPandas(_fit_and_apply(fit, keys, keys, importances), _schema(features, keys, importances))
 
 
-def boosted_trees_estimator(rounds: int = 500, rate: float = 0.05, depth: int = 6, subsample: float = 0.8,
-                            colsample: float = 0.8, seed: int = 42, max_bins: int = 32) -> GBTRegressor:
-    """Gradient-boosted trees on squared error.
+def random_forest(features: DataFrame, keys: Sequence[str] = (), trees: int = 300, depth: int = 12, seed: int = 42,
+                  model_name: str = "random_forest") -> DataFrame:
+    """Random forest forecasts of the test rows: keys, model, order_date, actual, predicted.
 
-    Spark's squared-error boosting fits each tree to twice the residual, so a
-    step of ``rate / 2`` moves predictions by ``rate`` times the residual fit,
-    the usual meaning of a learning rate.  Predictors are sampled per node.
+    Each tree is grown on a bootstrap sample with every predictor considered at each split.
+    With ``keys``, one forest is grown on all series together, with the series as one more
+    predictor; each task then holds the days of all series once.  Series with fewer than the
+    minimum number of feature rows take no part.
     """
-    return GBTRegressor(featuresCol="features", labelCol="label", maxIter=rounds, stepSize=rate / 2,
-                        maxDepth=depth, subsamplingRate=subsample, featureSubsetStrategy=str(colsample),
-                        lossType="squared", seed=seed, maxBins=max_bins, checkpointInterval=10)
-
-
-# Fitted tree ensembles of this process, keyed by application, estimator
-# parameters and a fingerprint of the training rows.  With a fixed seed the same
-# rows and parameters give the same model, so jobs that need the same fit (the
-# single-model forecasts, the importances and the comparison) share it.
-_FITTED: OrderedDict = OrderedDict()
-_FITTED_MAX = 8
-
-
-def training_fingerprint(train: DataFrame) -> tuple:
-    """Row count and an order-independent sum of row hashes of the training rows."""
-    h = F.xxhash64(*[F.col(c) for c in train.columns]).cast("decimal(38,0)")
-    row = train.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h")).first()
-    return int(row["n"]), str(row["h"])
-
-
-def _estimator_key(estimator) -> tuple:
-    params = estimator.extractParamMap()
-    return (type(estimator).__name__,) + tuple(sorted((p.name, str(v)) for p, v in params.items()))
-
-
-def fit_cached(estimator, train: DataFrame):
-    """Fit ``estimator`` on ``train`` (with a vector column ``features``), reusing an identical fit."""
-    spark = train.sparkSession
-    key = (spark.sparkContext.applicationId, _estimator_key(estimator),
-           training_fingerprint(train.drop("features")))
-    if key in _FITTED:
-        _FITTED.move_to_end(key)
-        return _FITTED[key]
-    # Kept in the partitioning it has (one partition for a daily table): every
-    # concurrent training task holds a split-statistics buffer of up to
-    # maxMemoryInMB, so spreading a small table buys little and multiplies memory.
-    data = train.select("features", "label").persist()
-    try:
-        model = estimator.fit(data)
-    finally:
-        data.unpersist()
-    _FITTED[key] = model
-    while len(_FITTED) > _FITTED_MAX:
-        _FITTED.popitem(last=False)
-    return model
-
-
-def fit_and_predict(features: DataFrame, estimator, model_name: str):
-    """Fit on the training rows, predict the test rows.
-
-    Returns (predictions, fitted model); both are None when the table has fewer
-    than the minimum number of feature rows, since no model is trained then.
+    keys = list(keys)
+    parts = _forest(features, keys, trees, depth, seed, importances=False)
+    found = parts.groupBy(*keys, "order_date").agg(F.max("actual").alias("actual"), (F.sum("predicted") / trees).alias("predicted"))
+    return found.select(*keys, F.lit(model_name).alias("model"), "order_date", "actual", "predicted")
+
+
+def _boosted(features: DataFrame, keys: Sequence[str], importances: bool, **settings) -> DataFrame:
+    def fit(x: np.ndarray, y: np.ndarray, part: int) -> T.Trees:
+        return T.fit_boosted(x, y, **settings)
+
+    rows = _split_rows(features, keys).withColumn("_part", F.lit(0))
+    return rows.groupBy(*(keys or ["_part"])).applyInPandas(_fit_and_apply(fit, keys, (), importances), _schema(features, keys, importances))
+
+
+def boosted_trees(features: DataFrame, keys: Sequence[str] = (), model_name: str = "boosted_trees", **settings) -> DataFrame:
+    """Boosted-tree forecasts of the test rows: keys, model, order_date, actual, predicted.
+
+    With ``keys``, every series has its own model, fitted side by side.  ``settings`` are
+    those of ``trees.fit_boosted``.
     """
-    checkpoint_root(features.sparkSession)
-    if features.count() < MIN_FEATURE_ROWS:
-        return None, None
-    train, test = split_features(features)
-    assembler = _assembler()
-    model = fit_cached(estimator, assembler.transform(train))
-    scored = model.transform(assembler.transform(test))
-    preds = scored.select(F.lit(model_name).alias("model"), "order_date",
-                          F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
-    return preds, model
-
-
-def empty_predictions(spark, keys: Sequence[str] = ()) -> DataFrame:
-    key_schema = "".join(f"{k} string, " for k in keys)
-    return spark.createDataFrame([], f"{key_schema}model string, order_date date, actual double, predicted double")
+    keys = list(keys)
+    return _boosted(features, keys, importances=False, **settings).select(*keys, F.lit(model_name).alias("model"), "order_date", "actual", "predicted")
 
 
-def importance_table(spark, model, model_name: str) -> DataFrame:
-    """Importance per predictor, normalised to sum to 1, ranked from the largest."""
-    values = model.featureImportances.toArray().tolist()
-    total = sum(values) or 1.0
-    rows = [(model_name, name, float(v) / total) for name, v in zip(PREDICTORS, values)]
-    df = spark.createDataFrame(rows, "model string, feature string, importance double")
-    return rank_all(df, [F.desc("importance"), F.asc("feature")], partition_by=["model"])
+def tree_importances(features: DataFrame, trees: int = 300, depth: int = 12, seed: int = 42, **settings) -> DataFrame:
+    """How much of the squared error the splits on each predictor remove: model, feature, importance, rank.
+
+    Both models are those of ``random_forest`` and ``boosted_trees``; a model's importances add up to 1.
+    """
+    both = _forest(features, (), trees, depth, seed, importances=True).withColumn("model", F.lit("random_forest")).unionByName(
+        _boosted(features, (), importances=True, **settings).withColumn("model", F.lit("boosted_trees")))
+    summed = both.groupBy("model", "feature").agg(F.sum("importance").alias("gain"))
+    totals = summed.groupBy("model").agg(F.sum("gain").alias("total"))
+    # Without a single split all predictors matter alike.
+    share = F.when(F.col("total") > 0, F.col("gain") / F.col("total")).otherwise(1 / len(PREDICTORS))
+    shares = summed.join(totals, "model").select("model", "feature", share.alias("importance"))
+    return rank_all(shares, [F.desc("importance"), F.asc("feature")], partition_by=["model"])
 
 
 def _lstsq_group(keys: Sequence[str], train_fraction: float, min_rows: int, model_name: str):

@@ -1,8 +1,8 @@
 """Forecasting jobs: regressors, additive and seasonal ARIMA models, comparison.
 
-The regressors (linear, random forest, boosted trees) are Spark ML estimators
-fitted on the company-wide forecasting table.  The additive and seasonal ARIMA
-models, and the per-series least squares, fit one series per group in parallel.
+The regressors (linear, random forest, boosted trees) are fitted on the company-wide
+forecasting table, the trees of a forest in parallel tasks.  The models of single series fit
+one series per group in parallel.
 """
 
 from __future__ import annotations
@@ -26,11 +26,6 @@ def _features(spark, data_dir) -> DataFrame:
     return FT.forecast_features(daily_sales(clean_lines(spark, data_dir)))
 
 
-def _regressor(spark, data_dir, estimator, name) -> tuple[DataFrame, object]:
-    preds, model = R.fit_and_predict(_features(spark, data_dir), estimator, name)
-    return (preds if preds is not None else R.empty_predictions(spark)), model
-
-
 def forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares forecast of the test days from the thirteen predictors."""
     return R.linear_per_series(_features(spark, data_dir)).select(*PREDICTION_COLUMNS)
@@ -38,28 +33,17 @@ def forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """300-tree random forest forecast of the test days from the thirteen predictors."""
-    return _regressor(spark, data_dir, R.random_forest_estimator(), "random_forest")[0]
+    return R.random_forest(_features(spark, data_dir))
 
 
 def forecast_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """500-round gradient-boosted trees forecast of the test days from the thirteen predictors."""
-    return _regressor(spark, data_dir, R.boosted_trees_estimator(), "boosted_trees")[0]
+    return R.boosted_trees(_features(spark, data_dir))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictor importances of the forest and the boosted trees (each sums to 1)."""
-    tables = []
-    for estimator, name in ((R.random_forest_estimator(), "random_forest"),
-                            (R.boosted_trees_estimator(), "boosted_trees")):
-        _, model = _regressor(spark, data_dir, estimator, name)
-        if model is not None:
-            tables.append(R.importance_table(spark, model, name))
-    if not tables:
-        return spark.createDataFrame([], "model string, feature string, importance double, rank int")
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out.select("model", "feature", "importance", "rank")
+    return R.tree_importances(_features(spark, data_dir)).select("model", "feature", "importance", "rank")
 
 
 def additive_predictions(daily: DataFrame, keys=(), model_name: str = "additive") -> DataFrame:
@@ -134,11 +118,7 @@ def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             return spark.createDataFrame(
                 [], "model string, n_test bigint, first_date date, last_date date, mae double, rmse double, "
                     "r2 double, rank int, is_best boolean")
-        preds = [R.linear_per_series(features)]
-        for estimator, name in ((R.random_forest_estimator(), "random_forest"),
-                                (R.boosted_trees_estimator(), "boosted_trees")):
-            p, _ = R.fit_and_predict(features, estimator, name)
-            preds.append(p)
+        preds = [R.linear_per_series(features), R.random_forest(features), R.boosted_trees(features)]
         preds.append(additive_predictions(daily))
         preds.append(SM.sarima_per_series(FT.fill_missing_days(daily)))
         union = preds[0].select(*PREDICTION_COLUMNS)

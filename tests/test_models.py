@@ -4,13 +4,13 @@ import datetime as dt
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import features as FT
 from tallyspark.operators import regressors as R
 from tallyspark.operators import series_models as SM
+from tallyspark.operators import trees as T
 from tests.helpers import daily_frame
 
 
@@ -59,7 +59,8 @@ def test_short_series_have_a_seasonal_forecast():
 def test_no_fit_below_forty_rows(spark):
     feats = FT.forecast_features(daily_frame(spark, [(dt.date(2020, 1, 1) + dt.timedelta(days=i), i) for i in range(69)]))
     assert R.linear_per_series(feats).count() == 0
-    assert R.fit_and_predict(feats, R.random_forest_estimator(trees=2), "random_forest") == (None, None)
+    for found in (R.random_forest(feats, trees=2), R.boosted_trees(feats, rounds=2), R.tree_importances(feats, trees=2, rounds=2)):
+        assert found.count() == 0
 
 
 def test_linear_per_series_equals_separate_fits(spark):
@@ -86,20 +87,63 @@ def test_trees_beat_the_mean_and_rank_the_signal(spark):
     # A non-linear weekend effect the trees must pick up.
     y = [100 + (400 if d.weekday() >= 5 else 0) + rng.normal(0, 10) for d in days]
     feats = FT.forecast_features(daily_frame(spark, list(zip(days, y))))
-    for est, name in ((R.random_forest_estimator(trees=20, depth=5), "random_forest"),
-                      (R.boosted_trees_estimator(rounds=20, depth=3), "boosted_trees")):
-        preds, model = R.fit_and_predict(feats, est, name)
-        pdf = preds.toPandas()
+    for found in (R.random_forest(feats, trees=20, depth=5), R.boosted_trees(feats, rounds=60, depth=3, rate=0.1)):
+        pdf = found.toPandas()
         rmse = np.sqrt(np.mean((pdf.actual - pdf.predicted) ** 2))
         base = np.sqrt(np.mean((pdf.actual - pdf.actual.mean()) ** 2))
-        assert rmse < 0.3 * base
-        imp = R.importance_table(spark, model, name).orderBy("rank").collect()
-        assert abs(sum(r.importance for r in imp) - 1.0) < 1e-9
-        # The weekend effect is carried by the weekday predictors and by the value a week earlier.
-        assert imp[0].feature in ("is_weekend", "day_of_week", "lag_7")
-        if name == "random_forest":
+        assert len(pdf) == 54 and rmse < 0.3 * base
+        if pdf.model[0] == "random_forest":
             # Forest values are averages of training labels, so they stay within their range.
             assert pdf.predicted.between(min(y) - 1e-6, max(y) + 1e-6).all()
+    importances = R.tree_importances(feats, trees=20, rounds=20).toPandas()
+    assert len(importances) == 26
+    for _, model in importances.groupby("model"):
+        assert model.importance.sum() == pytest.approx(1)
+        # The weekend effect is carried by the weekday predictors and by the value a week earlier.
+        assert model.set_index("rank").feature[1] in ("is_weekend", "day_of_week", "lag_7")
+
+
+def test_one_forest_over_all_series_tells_them_apart(spark):
+    levels = {"a": 100, "b": 900, "c": 400, "d": 5000}
+    frames = [daily_frame(spark, [(dt.date(2020, 1, 1) + dt.timedelta(days=i), level + i % 7) for i in range(120)], {"k": k}) for k, level in levels.items()]
+    frames.append(daily_frame(spark, [(dt.date(2020, 1, 1) + dt.timedelta(days=i), 1) for i in range(50)], {"k": "short"}))
+    keyed = frames[0].unionByName(frames[1]).unionByName(frames[2]).unionByName(frames[3]).unionByName(frames[4])
+    found = R.random_forest(FT.forecast_features(keyed, ("k",)), ("k",), trees=20).toPandas()
+    assert set(found.k) == set(levels) and len(found) == 4 * 18
+    assert (np.abs(found.predicted - found.k.map(levels)) < 20).all()
+
+
+def best_stump(x, y):
+    """The split with the least squared error, by trying all."""
+    cuts = [(j, t) for j in range(x.shape[1]) for t in np.unique(x[:, j])[:-1]]
+    return min(sum(((part - part.mean()) ** 2).sum() for part in (y[x[:, j] <= t], y[x[:, j] > t])) for j, t in cuts)
+
+
+def test_a_tree_takes_the_best_splits():
+    rng = np.random.default_rng(1)
+    x, y = rng.integers(0, 9, (80, 3)).astype(float), rng.normal(size=80)
+    order = np.argsort(x, axis=0)
+    for depth in (1, 2, 12):
+        tree, gains = T.grow_tree(x, order, y, np.ones(80), np.arange(3), depth)
+        found = T.Trees(0.0, [tree], gains).predict(x)
+        assert ((y - found) ** 2).sum() == pytest.approx(((y - y.mean()) ** 2).sum() - gains.sum())
+        if depth == 1:
+            assert ((y - found) ** 2).sum() == pytest.approx(best_stump(x, y))
+    # Only rows that are equal in all columns share a leaf of a deep tree.
+    groups = {tuple(r): y[(x == r).all(axis=1)].mean() for r in x}
+    np.testing.assert_allclose(found, [groups[tuple(r)] for r in x])
+
+
+def test_each_boosted_tree_has_its_share_of_predictors_and_the_learning_rate():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(300, 13))
+    y = x.sum(axis=1)
+    model = T.fit_boosted(x, y, rounds=30, shrink=0)
+    used = [set(column[child > 0]) for column, _, child, _ in model.trees]
+    assert all(len(u) <= 10 for u in used) and len(set().union(*used)) == 13
+    # The first tree moves the mean by a twentieth of what it would on its own, as all others do.
+    whole = T.fit_boosted(x, y, rounds=1, rate=1, shrink=0)
+    np.testing.assert_allclose(T.Trees(0.0, model.trees[:1], None).predict(x), 0.05 * (whole.predict(x) - y.mean()))
 
 
 def test_additive_recovers_trend_and_weekly(spark):
@@ -143,17 +187,6 @@ def test_nelder_mead_finds_minimum():
     assert x == pytest.approx([1, -2], abs=1e-3)
 
 
-def test_importances_table_shape(spark):
-    class _Fake:
-        class featureImportances:
-            @staticmethod
-            def toArray():
-                return np.arange(13, dtype=float)
-    rows = R.importance_table(spark, _Fake, "m").orderBy("rank").collect()
-    assert rows[0].feature == "rolling_30" and len(rows) == 13
-    assert pd.Series([r.importance for r in rows]).sum() == pytest.approx(1.0)
-
-
 def test_keyed_fits_equal_separate_runs(spark):
     from tallyspark.plans.forecast_jobs import additive_predictions
     frames = {}
