@@ -17,10 +17,10 @@ MISSING_TOKENS = (
 )
 
 # Accepted date shapes: day-first with one or two digit day and month, or ISO.
-DAY_FIRST_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_FIRST_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Accepted amount shape: optional minus, digits, optional point with up to four digits.
-AMOUNT_SHAPE = r"^-?[0-9]+(\.[0-9]{0,4})?$"
+AMOUNT_SHAPE = r"^-?[0-9]+(\.[0-9]{0,4})?\z"
 
 SALES_TYPE = "decimal(18,4)"
 

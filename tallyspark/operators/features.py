@@ -33,6 +33,14 @@ def series_window(keys: Sequence[str] = ()) -> Window:
     return Window.partitionBy(*keys).orderBy("order_date") if keys else Window.orderBy("order_date")
 
 
+def one_task_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` dealt over tasks by key, for work that takes long for each key.
+
+    Adaptive execution would put small keys together into one task, as it only sees their size.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def lag_columns(lags: Sequence[int] = LAGS, keys: Sequence[str] = (), suffix: str = "") -> dict:
     w = series_window(keys)
     return {f"lag_{k}{suffix}": F.lag(F.col("sales").cast("double"), k).over(w) for k in lags}

@@ -144,11 +144,20 @@ def duplicate_count(raw: DataFrame, load_columns: Sequence[str] = ("extract_id",
              (F.col("rows") - F.col("_content")).alias("content_repeats"))
 
 
+def bin_of(value: Column, low: Column, width: Column, bins: int) -> Column:
+    """The bin whose bounds ``low + bin * width`` hold a value; the last one holds all above."""
+    # The quotient may be rounded across a bound, so the value is compared with the bounds themselves.
+    near = F.floor((value - low) / width).cast("int")
+    exact = near + F.when(value < low + near * width, -1).when(value >= low + (near + 1) * width, 1).otherwise(0)
+    return F.greatest(F.least(exact, F.lit(bins - 1)), F.lit(0))
+
+
 def sales_histogram(lines: DataFrame, bins: int = 40, col: str = "sales") -> DataFrame:
     """Counts in ``bins`` equal-width bins over [min, max]; empty bins included.
 
     The range is a one-row aggregate attached as scalar subqueries; a zero-width
-    range is widened by 0.5 on each side.  The last bin includes the maximum.
+    range is widened by 0.5 on each side.  A bin includes its lower bound, and the last one
+    the maximum as well.
     """
     v = F.col(col).cast("double")
     rng = lines.agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
@@ -157,7 +166,7 @@ def sales_histogram(lines: DataFrame, bins: int = 40, col: str = "sales") -> Dat
     hi = F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0)
     width = (hi - lo) / bins
     counts = (lines.where(F.col(col).isNotNull())
-              .select(F.least(F.floor((v - lo) / width).cast("int"), F.lit(bins - 1)).alias("bin"))
+              .select(bin_of(v, lo, width, bins).alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("lines")))
     spark = lines.sparkSession
     frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))

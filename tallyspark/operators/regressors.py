@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.operators import trees as T
-from tallyspark.operators.features import MIN_FEATURE_ROWS, PREDICTORS, chronological_split
+from tallyspark.operators.features import MIN_FEATURE_ROWS, PREDICTORS, chronological_split, one_task_each
 from tallyspark.operators.ranking import rank_all
 
 # The grouped fits below run in Python workers; ship this module's code with the
@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(T)
 
 #: Trees of a forest that one task grows.
-TREES_PER_TASK = 15
+TREES_PER_TASK = 10
 
 PREDICTION_COLUMNS = ("model", "order_date", "actual", "predicted")
 
@@ -82,7 +82,7 @@ def _forest(features: DataFrame, keys: Sequence[str], trees: int, depth: int, se
         return T.fit_forest(x, y, [seed * 1_000_003 + k for k in range(part, trees, parts)], depth)
 
     rows = _split_rows(features, keys).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return rows.groupBy("_part").applyInPandas(_fit_and_apply(fit, keys, keys, importances), _schema(features, keys, importances))
+    return one_task_each(rows, ["_part"]).groupBy("_part").applyInPandas(_fit_and_apply(fit, keys, keys, importances), _schema(features, keys, importances))
 
 
 def random_forest(features: DataFrame, keys: Sequence[str] = (), trees: int = 300, depth: int = 12, seed: int = 42,
@@ -105,7 +105,8 @@ def _boosted(features: DataFrame, keys: Sequence[str], importances: bool, **sett
         return T.fit_boosted(x, y, **settings)
 
     rows = _split_rows(features, keys).withColumn("_part", F.lit(0))
-    return rows.groupBy(*(keys or ["_part"])).applyInPandas(_fit_and_apply(fit, keys, (), importances), _schema(features, keys, importances))
+    by = keys or ["_part"]
+    return one_task_each(rows, by).groupBy(*by).applyInPandas(_fit_and_apply(fit, keys, (), importances), _schema(features, keys, importances))
 
 
 def boosted_trees(features: DataFrame, keys: Sequence[str] = (), model_name: str = "boosted_trees", **settings) -> DataFrame:

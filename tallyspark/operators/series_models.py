@@ -14,11 +14,8 @@ iteratively reweighted ridge regression.  Only the coefficients leave the
 Python worker: forecasts and components are computed by Spark expressions from
 a join of the coefficient table with the dates to score.
 
-*Seasonal ARIMA (1,1,1)(1,1,1)_7 without constant.*  Fitted by conditional sum
-of squares (residual recursion over the differenced series, minimised with
-Nelder-Mead); the moving-average terms are kept inside (-1, 1) so the residual
-recursion stays stable.  Every test day is forecast from the end of training
-with future shocks set to zero, then the differencing is undone.
+*Seasonal ARIMA (1,1,1)(1,1,1)_7 without constant.*  Fitted by exact likelihood; every test day
+is forecast from the end of training with future shocks set to zero.
 """
 
 from __future__ import annotations
@@ -34,10 +31,16 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators import arima
+from tallyspark.operators.features import one_task_each
+
 # The grouped fits below run in Python workers; ship this module's code with the
 # functions so executors need only NumPy and pandas installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(arima)
 
+#: Series whose seasonal ARIMA models one task fits together.
+SERIES_PER_TASK = 12
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 CHANGEPOINT_PRIOR = 0.05
@@ -134,7 +137,7 @@ def fit_additive(train: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         src = src.withColumn("_series", F.lit(0))
         return src.groupBy("_series").applyInPandas(lambda pdf: fit(pdf.drop(columns=["_series"])),
                                                     additive_coefficient_schema(keys))
-    return src.groupBy(*keys).applyInPandas(fit, additive_coefficient_schema(keys))
+    return one_task_each(src, keys).groupBy(*keys).applyInPandas(fit, additive_coefficient_schema(keys))
 
 
 def _fourier_sum(days: Column, betas: Column, period: float, order: int) -> Column:
@@ -170,152 +173,29 @@ def additive_components(dates: DataFrame, coefficients: DataFrame, keys: Sequenc
 
 # ---------------------------------------------------------------- seasonal ARIMA
 
-def _fft_convolve(u: np.ndarray, v: np.ndarray) -> np.ndarray:
-    size = len(u) + len(v) - 1
-    n_fft = 1 << (size - 1).bit_length()
-    return np.fft.irfft(np.fft.rfft(u, n_fft) * np.fft.rfft(v, n_fft), n_fft)[:size]
-
-
-def _css_filtered(params, w: np.ndarray, s: int) -> float:
-    """Conditional sum of squares via the moving-average inverse as a convolution.
-
-    With zero residuals before the start, dividing the AR-filtered series by
-    (1 + theta B)(1 + Theta B^s) equals convolving it with that operator's power
-    series truncated at the series length, which FFTs compute in O(n log n).
-    """
-    phi, sphi = float(params[0]), float(params[1])
-    theta, stheta = math.tanh(params[2]), math.tanh(params[3])
-    n = len(w)
-    x = w[s + 1:] - phi * w[s:n - 1] - sphi * w[1:n - s] + phi * sphi * w[:n - s - 1]
-    m = len(x)
-    if m == 0:
-        return 0.0
-    a = (-theta) ** np.arange(m)
-    b = np.zeros(m)
-    b[::s] = (-stheta) ** np.arange(len(b[::s]))
-    psi = _fft_convolve(a, b)[:m]
-    e = _fft_convolve(x, psi)[:m]
-    sse = float(e @ e)
-    return sse if math.isfinite(sse) else float("inf")
-
-
-def _css(params, w: np.ndarray, s: int) -> float:
-    phi, sphi = float(params[0]), float(params[1])
-    theta, stheta = math.tanh(params[2]), math.tanh(params[3])
-    n = len(w)
-    e = [0.0] * n
-    sse = 0.0
-    wl = w.tolist()
-    for t in range(s + 1, n):
-        ar = wl[t] - phi * wl[t - 1] - sphi * wl[t - s] + phi * sphi * wl[t - s - 1]
-        et = ar - theta * e[t - 1] - stheta * e[t - s] - theta * stheta * e[t - s - 1]
-        e[t] = et
-        sse += et * et
-        if sse > 1e300:
-            return float("inf")
-    return sse
-
-
-def nelder_mead(f, x0: np.ndarray, step: float = 0.2, max_iter: int = 400, tol: float = 1e-10) -> np.ndarray:
-    """Minimise f from x0 with the Nelder-Mead simplex method."""
-    dim = len(x0)
-    pts = [np.array(x0, dtype=float)]
-    for i in range(dim):
-        p = np.array(x0, dtype=float)
-        p[i] += step
-        pts.append(p)
-    vals = [f(p) for p in pts]
-    for _ in range(max_iter):
-        order = np.argsort(vals)
-        pts = [pts[i] for i in order]
-        vals = [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
-            break
-        centroid = np.mean(pts[:-1], axis=0)
-        xr = centroid + (centroid - pts[-1])
-        fr = f(xr)
-        if fr < vals[0]:
-            xe = centroid + 2.0 * (centroid - pts[-1])
-            fe = f(xe)
-            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
-        else:
-            xc = centroid + 0.5 * (pts[-1] - centroid)
-            fc = f(xc)
-            if fc < vals[-1]:
-                pts[-1], vals[-1] = xc, fc
-            else:
-                for i in range(1, len(pts)):
-                    pts[i] = pts[0] + 0.5 * (pts[i] - pts[0])
-                    vals[i] = f(pts[i])
-    return pts[int(np.argmin(vals))]
-
-
-def sarima_forecast_arrays(y_train: np.ndarray, horizon: int, s: int = 7) -> np.ndarray | None:
-    """Forecast ``horizon`` steps after ``y_train`` with SARIMA(1,1,1)(1,1,1)_s."""
-    n = len(y_train)
-    if n < s + 2 or horizon <= 0:  # no seasonal difference to fit
-        return None
-    y = y_train.astype(float)
-    w = y[s + 1:] - y[s:-1] - y[1:n - s] + y[:n - s - 1]
-    scale = float(np.std(w)) or 1.0
-    ws = w / scale
-    params = nelder_mead(lambda p: _css_filtered(p, ws, s), np.zeros(4))
-    phi, sphi = float(params[0]), float(params[1])
-    theta, stheta = math.tanh(params[2]), math.tanh(params[3])
-    # Residuals over the training span, then the forecast recursion with future shocks at zero.
-    m = len(w)
-    e = np.zeros(m + horizon)
-    wf = np.concatenate([w, np.zeros(horizon)])
-    for t in range(m):
-        if t > s:
-            ar = wf[t] - phi * wf[t - 1] - sphi * wf[t - s] + phi * sphi * wf[t - s - 1]
-            e[t] = ar - theta * e[t - 1] - stheta * e[t - s] - theta * stheta * e[t - s - 1]
-    for t in range(m, m + horizon):
-        wf[t] = (phi * wf[t - 1] + sphi * wf[t - s] - phi * sphi * wf[t - s - 1]
-                 + theta * e[t - 1] + stheta * e[t - s] + theta * stheta * e[t - s - 1])
-    yf = np.concatenate([y, np.zeros(horizon)])
-    for i in range(horizon):
-        t = n + i
-        yf[t] = wf[m + i] + yf[t - 1] + yf[t - s] - yf[t - s - 1]
-    out = yf[n:]
-    return out if np.all(np.isfinite(out)) else None
-
-
 def sarima_per_series(dense: DataFrame, keys: Sequence[str] = (), train_fraction: float = 0.8,
                       model_name: str = "sarima") -> DataFrame:
     """Fit on the first floor(f*m) days of each dense series, forecast the rest.
 
-    ``dense`` has (keys, order_date, sales) with every calendar day present.  A
-    series whose fit fails gives no rows; the others are unaffected.
+    ``dense`` has (keys, order_date, sales) with every calendar day present.  A series too
+    short for a fit gives no rows; the others are unaffected.
     """
     keys = list(keys)
     cols = [*keys, "model", "order_date", "actual", "predicted"]
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("order_date")
-        y = pdf["sales"].to_numpy(dtype=float)
-        n_train = int(math.floor(len(y) * train_fraction))
-        horizon = len(y) - n_train
-        try:
-            pred = sarima_forecast_arrays(y[:n_train], horizon)
-        except (FloatingPointError, OverflowError, np.linalg.LinAlgError):
-            pred = None
-        if pred is None:
-            return pd.DataFrame(columns=cols)
-        test = pdf.iloc[n_train:]
-        out = pd.DataFrame({k: test[k].to_numpy() for k in keys}, index=range(len(test)))
-        out["model"] = model_name
-        out["order_date"] = test["order_date"].to_numpy()
-        out["actual"] = y[n_train:]
-        out["predicted"] = pred
-        return out[cols]
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values([*keys, "order_date"])
+        parts = [part for _, part in rows.groupby(keys or "_part")]
+        n_train = [int(math.floor(len(part) * train_fraction)) for part in parts]
+        sales = [part["sales"].to_numpy(float) for part in parts]
+        forecasts = arima.forecast([y[:n] for y, n in zip(sales, n_train, strict=True)], [len(y) - n for y, n in zip(sales, n_train, strict=True)])
+        found = [part.iloc[n:].assign(model=model_name, actual=part["sales"], predicted=values)[cols]
+                 for part, n, values in zip(parts, n_train, forecasts, strict=True) if values is not None]
+        return pd.concat(found) if found else pd.DataFrame(columns=cols)
 
     src = dense.select(*keys, "order_date", F.col("sales").cast("double").alias("sales"))
+    tasks = -(-src.select(*keys).distinct().count() // SERIES_PER_TASK) if keys else 1
+    src = src.withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(max(tasks, 1))) if keys else F.lit(0))
     key_schema = "".join(f"{k} string, " for k in keys)
     schema = f"{key_schema}model string, order_date date, actual double, predicted double"
-    if not keys:
-        src = src.withColumn("_series", F.lit(0))
-        return src.groupBy("_series").applyInPandas(lambda pdf: fit(pdf.drop(columns=["_series"])), schema)
-    return src.groupBy(*keys).applyInPandas(fit, schema)
+    return one_task_each(src, ["_part"]).groupBy("_part").applyInPandas(fit, schema)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.functions.parsing import MISSING_TOKENS
-from tallyspark.operators.cleaning import TEXT_COLUMNS, prepare_lines
-from tallyspark.sources.tables import read_order_lines
+from tallyspark.operators.cleaning import TEXT_COLUMNS
+from tallyspark.operators.line_table import kept_clean_lines
+from tallyspark.sources.tables import ORDER_LINES, table_path
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared order lines of a data folder, cleaned from its present files."""
-    return prepare_lines(read_order_lines(spark, data_dir))
+    """Prepared order lines of a data folder, cleaned once for each state of its files."""
+    return kept_clean_lines(spark, table_path(data_dir, ORDER_LINES))
 
 
 def _sql_text_list(values) -> str:

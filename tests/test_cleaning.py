@@ -82,3 +82,22 @@ def test_rewritten_files_give_new_totals(spark, sf0001, tmp_path):
     lines = {r.year: r.sales for r in yearly_sales(spark, str(tmp_path)).collect()}
     raw.limit(200).write.mode("overwrite").parquet(path)
     assert lines != {r.year: r.sales for r in yearly_sales(spark, str(tmp_path)).collect()}
+
+
+def test_amounts_and_dates_with_line_breaks_are_no_amounts_and_dates(spark):
+    from tallyspark.functions.parsing import parse_amount, parse_day_first_date
+    df = spark.createDataFrame([("12.5\n", "01/02/2017\n"), ("\n12.5", "\n2017-02-01"), (" 12.5 ", " 2017-02-01 ")], "a string, d string")
+    found = [tuple(r) for r in df.select(parse_amount("a"), parse_day_first_date("d")).collect()]
+    assert found[:2] == [(None, None)] * 2 and None not in found[2]
+
+
+def test_histogram_bins_hold_their_lower_bounds(spark):
+    from decimal import Decimal
+
+    from tallyspark.operators.profiling import sales_histogram
+    # The middle value is the bound between the first two bins, where a rounded quotient is too small.
+    values = [Decimal("9.92"), Decimal("11.01"), Decimal("53.52")]
+    found = sales_histogram(spark.createDataFrame([(v,) for v in values], "sales decimal(18,4)")).collect()
+    for v in map(float, values[:2]):
+        assert [r["lower"] <= v < r["upper"] for r in found if r["lines"]].count(True) == 1
+    assert sorted(r["bin"] for r in found if r["lines"]) == [0, 1, 39]

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark.operators import arima
 from tallyspark.operators import features as FT
 from tallyspark.operators import regressors as R
 from tallyspark.operators import series_models as SM
@@ -51,9 +52,8 @@ def test_linear_with_a_constant_predictor_in_training(spark):
 
 
 def test_short_series_have_a_seasonal_forecast():
-    from tallyspark.operators.series_models import sarima_forecast_arrays
-    assert len(sarima_forecast_arrays(np.arange(12.0), 3)) == 3
-    assert sarima_forecast_arrays(np.arange(8.0), 3) is None
+    found = arima.forecast([np.arange(12.0), np.arange(8.0)], [3, 3])
+    assert len(found[0]) == 3 and found[1] is None
 
 
 def test_no_fit_below_forty_rows(spark):
@@ -168,7 +168,7 @@ def test_sarima_forecasts_a_seasonal_series():
     n = 600
     weekly = np.array([10, 12, 15, 11, 9, 30, 35], dtype=float)
     y = np.array([50 + 0.1 * t + weekly[t % 7] + rng.normal(0, 0.5) for t in range(n)])
-    pred = SM.sarima_forecast_arrays(y[:500], 100)
+    pred = arima.forecast([y[:500]], [100])[0]
     assert pred is not None and np.all(np.isfinite(pred))
     assert np.mean(np.abs(pred - y[500:])) < 3.0
 
@@ -182,9 +182,48 @@ def test_sarima_per_series_skips_failed_series(spark):
     assert out.model.eq("sarima").all() and np.isfinite(out.predicted).all()
 
 
-def test_nelder_mead_finds_minimum():
-    x = SM.nelder_mead(lambda p: (p[0] - 1) ** 2 + (p[1] + 2) ** 2, np.zeros(2), max_iter=500)
-    assert x == pytest.approx([1, -2], abs=1e-3)
+def simulated(terms, n=1500, seed=8, season=7):
+    """A series with the given terms, before it is summed up."""
+    one, seasonal, shock, seasonal_shock = terms
+    e, w = np.random.default_rng(seed).normal(size=n), np.zeros(n)
+    for t in range(season + 1, n):
+        w[t] = (one * w[t - 1] + seasonal * w[t - season] - one * seasonal * w[t - season - 1]
+                + e[t] + shock * e[t - 1] + seasonal_shock * e[t - season] + shock * seasonal_shock * e[t - season - 1])
+    return w[100:]
+
+
+def test_planted_terms_are_found():
+    # Autoregression and shocks that pull the same way, since opposite ones nearly cancel out.
+    planted = [(0.6, -0.5, 0.4, -0.4), (-0.4, 0.5, -0.5, 0.3), (0.6, -0.5, 0.4, -0.4)]
+    series = [simulated(terms, n) for terms, n in zip(planted, (1500, 1800, 1300), strict=True)]
+    found = arima.fit_terms(series, 7)
+    np.testing.assert_allclose(found, planted, atol=0.1)
+    np.testing.assert_allclose(arima.fit_terms(series[1:2], 7)[0], found[1], atol=1e-3)
+
+
+def test_likelihood_equals_the_joint_density():
+    """The filter agrees with the joint normal distribution, but for what that knows of the first state."""
+    terms, w = np.array([[0.3, 0.2, 0.5, -0.4]]), simulated((0.3, 0.2, 0.5, -0.4), n=500)
+    weights = np.zeros(4000)
+    weights[0] = 1.0
+    earlier, shocks = np.array([0.3, 0, 0, 0, 0, 0, 0.2, -0.06]), {0: 1, 1: 0.5, 7: -0.4, 8: -0.2}
+    for k in range(4000):
+        weights[k] = shocks.get(k, 0) + sum(a * weights[k - j] for j, a in enumerate(earlier, 1) if k >= j)
+    covariance = np.array([[weights[:3500] @ weights[abs(i - j):3500 + abs(i - j)] for i in range(len(w))] for j in range(len(w))])
+    factor = np.linalg.cholesky(covariance)
+    errors, late = np.linalg.solve(factor, w), slice(9, None)
+    expected = len(errors[late]) * np.log(np.mean(errors[late] ** 2)) + 2 * np.log(np.diag(factor)[late]).sum()
+    assert arima.kalman_filter([w], terms[None], 7)[0][0, 0] == pytest.approx(expected, abs=6)
+
+
+def test_terms_outside_one_are_allowed_and_forecasts_stay_finite():
+    growing = 100 * 1.05 ** np.arange(200) + np.random.default_rng(1).normal(size=200)
+    w = np.diff(growing)[7:] - np.diff(growing)[:-7]
+    assert arima.fit_terms([w / w.std()], 7)[0, :2].max() > 1
+    assert np.isfinite(arima.forecast([growing], [400])[0]).all()
+    likelihoods = arima.kalman_filter([simulated((0.2, 0.1, 0.5, 0.3))], np.array([[[0.2, 0.1, 0.5, 0.3], [0.2, 0.1, 2.0, 0.3]]]), 7)[0][0]
+    assert np.isfinite(likelihoods).all()
+    assert likelihoods[0] == pytest.approx(likelihoods[1], abs=2)  # the same model with larger shocks
 
 
 def test_keyed_fits_equal_separate_runs(spark):
@@ -203,4 +242,4 @@ def test_keyed_fits_equal_separate_runs(spark):
         np.testing.assert_allclose(mine.predicted.to_numpy(), alone.predicted.to_numpy(), rtol=1e-9)
         sar_alone = SM.sarima_per_series(FT.fill_missing_days(frame.drop("k"))).toPandas().sort_values("order_date")
         sar_mine = sar_keyed[sar_keyed.k == k].sort_values("order_date")
-        np.testing.assert_allclose(sar_mine.predicted.to_numpy(), sar_alone.predicted.to_numpy(), rtol=1e-9)
+        np.testing.assert_allclose(sar_mine.predicted.to_numpy(), sar_alone.predicted.to_numpy(), rtol=1e-6)
