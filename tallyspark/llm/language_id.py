@@ -30,7 +30,7 @@ TYPICAL_SHARE = 0.25
 #: N-grams that occur once count from this rate on.
 RARE = 1e-5
 #: Characters handled at once by a Python worker, if no single text is longer.
-CHUNK = 1_000_000
+CHUNK = 250_000
 #: Code that stands for every character that is not a letter.
 _BLANK = 1
 

@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +36,7 @@ PRICE_GAIN = 1e-3
 #: Parts in which pieces of one length are numbered, so that a frequent length is not one task.
 RANK_PARTS = 128
 #: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 #: Lines that are one lower-case word of Latin letters.
 _LATIN_WORD = re.compile(r"^[a-zß-öø-ÿā-ɏ]+$", re.MULTILINE)
@@ -79,6 +80,11 @@ class WordTokenizer:
         known = self.ids.__getitem__
         return [b"".join(map(known, words)) for words in split]
 
+    def forget(self) -> None:
+        """Release the memory of remembered words."""
+        self.ids = {"": b""}
+        pa.default_memory_pool().release_unused()
+
 
 def _words(text: str) -> list[str]:
     """The text in lower case, cut where no token can cross: at spaces, line ends and stops after a word."""
@@ -105,8 +111,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at:at + 1000]
+            for at in range(0, len(batch), 250):
+                part = batch.iloc[at:at + 250]
                 rows = [
                     (doc, start // capacity, start, min(capacity, len(ids) // 4 - start),
                      ids[4 * start:4 * (start + capacity)])
@@ -114,6 +120,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
                         part[text].fillna("").tolist())), strict=True)
                     for start in range(0, len(ids) // 4, capacity)]
                 yield pd.DataFrame(rows, columns=[key, "piece", "start", "length", "token_ids"])
+        _tokenizer(tokenizer_path).forget()  # Spark keeps the Python worker for other work
 
     schema = T.StructType([
         T.StructField(key, docs.schema[key].dataType), T.StructField("piece", T.IntegerType()),
