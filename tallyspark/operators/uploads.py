@@ -131,3 +131,27 @@ def upload_summaries(uploads: DataFrame) -> DataFrame:
         F.when(has("product_id"), number("_n_product_id"))
         .when(has("product_name"), number("_n_product_name")).alias("products"),
         *[F.when(has(d), F.col(f"_best_{d}")).otherwise("N/A").alias(f"best_{d}") for d in dims])
+
+
+def upload_charts(uploads: DataFrame, largest: int = 10) -> DataFrame:
+    """The figures of six charts for every file: sales by month, year, category, region, product and customer.
+
+    Like a page on which every region, category and segment is ticked, lines that lack one of
+    these are left out, unless no line of the file has it.  Products and customers are the
+    ``largest`` by sales.  Columns: upload_id, chart, position, label, sales.
+    """
+    lines = ingest_uploads(uploads)
+    widgets = ("region", "category", "segment")
+    used = lines.groupBy("upload_id").agg(*[(F.count(c) > 0).alias(f"_uses_{c}") for c in widgets])
+    lines = lines.join(used, "upload_id")
+    for c in widgets:
+        lines = lines.where(F.col(c).isNotNull() | ~F.col(f"_uses_{c}"))
+    lines = lines.select("upload_id", "sales", F.date_format("order_date", "yyyy-MM").alias("month"), F.date_format("order_date", "yyyy").alias("year"),
+                         "category", "region", F.col("product_name").alias("product"), F.col("customer_name").alias("customer"))
+    charts = ("month", "year", "category", "region", "product", "customer")
+    sums = stack_dimensions(lines, charts, ("upload_id", "sales")).groupBy(
+        "upload_id", F.col("dimension").alias("chart"), F.col("value").alias("label")).agg(sum_sales().alias("sales"))
+    by_sales = F.when(~F.col("chart").isin("month", "year"), F.col("sales"))
+    ranked = rank_all(sums, [by_sales.desc(), F.asc("label")], "position", ["upload_id", "chart"])
+    return ranked.where(~F.col("chart").isin("product", "customer") | (F.col("position") <= largest)).select(
+        "upload_id", "chart", "position", "label", "sales")

@@ -31,3 +31,8 @@ def upload_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of every accepted uploaded file."""
     return U.upload_summaries(read_uploads(spark, data_dir))
+
+
+def upload_sales_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six charts of the analytics page for every accepted uploaded file."""
+    return U.upload_charts(read_uploads(spark, data_dir))

@@ -8,7 +8,7 @@ from tests.conftest import data_root
 from tests.oracle import assert_matches_sql
 
 MODULES = ("rollups", "anomaly_jobs", "demand_jobs", "profile_jobs", "filter_jobs", "feature_jobs",
-           "evaluation_jobs")
+           "evaluation_jobs", "outlook_jobs")
 
 
 def _cases():
