@@ -33,8 +33,9 @@ def with_fingerprint(df: DataFrame, text: str = "text", into: str = "fingerprint
     columns = df.columns
     df = df.withColumn("_paragraphs", F.split(F.coalesce(F.col(text), F.lit("")), "\n"))
     df = df.withColumn("_marks", F.array_join(F.flatten(F.transform("_paragraphs", _pair_marks)), ""))
+    # The lane is hashed first, so paragraphs that collide in one lane differ in the others.
     sums = F.transform(F.sequence(F.lit(0), F.lit(EQUALITY_LANES - 1)), lambda lane: F.aggregate(
-        "_paragraphs", F.lit(0).cast("long"), lambda total, p: F.pmod(total + F.pmod(F.xxhash64(p, lane), F.lit(_MODULUS)), F.lit(_MODULUS))))
+        "_paragraphs", F.lit(0).cast("long"), lambda total, p: F.pmod(total + F.pmod(F.xxhash64(lane, p), F.lit(_MODULUS)), F.lit(_MODULUS))))
     counts = [(F.octet_length("_marks") - F.octet_length(F.replace("_marks", F.lit(chr(ord("0") + k)), F.lit("")))).cast("long")
               for k in range(LIKENESS_LANES)]
     return df.select(*[c for c in columns if c != into], F.concat(sums, F.array(*counts)).alias(into))
