@@ -60,3 +60,15 @@ def pair_by_position(actuals: DataFrame, forecast: DataFrame, keys: Sequence[str
     f = forecast.withColumn("position", F.row_number().over(w_f).cast("int"))
     return a.join(f, [*keys, "position"]).select(
         *keys, "position", "order_date", "forecast_date", "actual", "predicted")
+
+
+def pair_by_date(actuals: DataFrame, forecast: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Pair every actual with the forecast for the same day of the same series.
+
+    Takes and returns what ``pair_by_position`` does.  Days that only one side has are left out,
+    so gaps in the actuals do not shift the forecast.
+    """
+    forecast = forecast.withColumn("order_date", F.col("forecast_date"))
+    position = Window.partitionBy(*keys).orderBy("order_date")
+    return actuals.join(forecast, [*keys, "order_date"]).withColumn("position", F.row_number().over(position).cast("int")).select(
+        *keys, "position", "order_date", "forecast_date", "actual", "predicted")
