@@ -11,7 +11,7 @@ import math
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.session import scratch_path
@@ -45,3 +45,24 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[flo
     wanted = placed.withColumn("rank", F.explode(F.array(*map(F.lit, ranks)))).where("rank < last and rank >= last - n")
     value = {r["rank"]: r["v"] for r in wanted.select("rank", "v").collect()}
     return [value[math.floor(p)] + (p - math.floor(p)) * (value[math.ceil(p)] - value[math.floor(p)]) for p in positions]
+
+
+#: Size of a KLL sketch; ranks are then off by less than 1% of the values.
+SKETCH_SIZE = 400
+
+
+def daily_sketches(lines: DataFrame, col: str = "sales", day: str = "order_date") -> DataFrame:
+    """A KLL sketch of a column's values for each day: the day, sketch.
+
+    Sketches merge, so a table of them gives the quantiles of any period without its lines.
+    """
+    value = F.col(col).cast("double")
+    return lines.where(value.isNotNull()).groupBy(day).agg(F.kll_sketch_agg_double(value, SKETCH_SIZE).alias("sketch"))
+
+
+def sketched_quantiles(sketches: DataFrame, probs: Sequence[float], keys: Sequence[str | Column] = ()) -> DataFrame:
+    """Count and approximate quantiles over all sketches of each key: keys, count, quantiles."""
+    merged = sketches.groupBy(*keys).agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("_all"))
+    merged = merged.where(F.kll_sketch_get_n_double("_all") > 0)
+    quantiles = F.array(*[F.kll_sketch_get_quantile_double("_all", F.lit(float(p))) for p in probs])
+    return merged.select("*", F.kll_sketch_get_n_double("_all").alias("count"), quantiles.alias("quantiles")).drop("_all")
