@@ -134,6 +134,14 @@ def tree_importances(features: DataFrame, trees: int = 300, depth: int = 12, see
     return rank_all(shares, [F.desc("importance"), F.asc("feature")], partition_by=["model"])
 
 
+def least_squares(x: np.ndarray, y: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """The predictions of a least-squares fit with intercept, of minimum norm if predictors are collinear."""
+    # On centred data the intercept stays out of the minimum norm.
+    x_mean, y_mean = x.mean(axis=0), y.mean()
+    coef, *_ = np.linalg.lstsq(x - x_mean, y - y_mean, rcond=None)
+    return lambda rows: y_mean + (rows - x_mean) @ coef
+
+
 def _lstsq_group(keys: Sequence[str], train_fraction: float, min_rows: int, model_name: str):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("order_date")
@@ -144,15 +152,13 @@ def _lstsq_group(keys: Sequence[str], train_fraction: float, min_rows: int, mode
         n_train = int(np.floor(n * train_fraction))
         x = pdf[list(PREDICTORS)].to_numpy(dtype=float)
         y = pdf["sales"].to_numpy(dtype=float)
-        # On centred data the intercept stays out of the minimum norm.
-        x_mean, y_mean = x[:n_train].mean(axis=0), y[:n_train].mean()
-        coef, *_ = np.linalg.lstsq(x[:n_train] - x_mean, y[:n_train] - y_mean, rcond=None)
+        predict = least_squares(x[:n_train], y[:n_train])
         test = pdf.iloc[n_train:]
         out = pd.DataFrame({k: test[k].to_numpy() for k in keys}, index=range(len(test)))
         out["model"] = model_name
         out["order_date"] = test["order_date"].to_numpy()
         out["actual"] = y[n_train:]
-        out["predicted"] = y_mean + (x[n_train:] - x_mean) @ coef
+        out["predicted"] = predict(x[n_train:])
         return out[cols]
     return fit
 

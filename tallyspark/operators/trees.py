@@ -23,16 +23,17 @@ class Trees:
     gains: np.ndarray
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        return self.start + sum((_values(tree, x) for tree in self.trees), np.zeros(len(x)))
+        return self.start + _values(self.trees, x).sum(axis=1)
 
 
-def _values(tree: tuple[np.ndarray, ...], x: np.ndarray) -> np.ndarray:
-    column, threshold, child, value = tree
-    node, rows = np.zeros(len(x), np.int64), np.arange(len(x))
-    while (child[node] > 0).any():
-        inner = child[node] > 0
+def _values(trees: list[tuple[np.ndarray, ...]], x: np.ndarray) -> np.ndarray:
+    """Each tree's value for each row; all trees are descended together."""
+    column, threshold, child, value = trees[0] if len(trees) == 1 else map(np.concatenate, zip(*trees, strict=True))
+    root = np.cumsum([0, *(len(tree[0]) for tree in trees[:-1])])
+    node, rows = np.zeros((len(x), len(trees)), np.int64) + root, np.arange(len(x))[:, None]
+    while (inner := child[node] > 0).any():
         right = x[rows, column[node]] > threshold[node]
-        node = np.where(inner, child[node] + right, node)
+        node = np.where(inner, root + child[node] + right, node)
     return value[node]
 
 
@@ -136,6 +137,6 @@ def fit_boosted(x: np.ndarray, y: np.ndarray, rounds: int = 500, rate: float = 0
         columns = np.sort(draw.permutation(x.shape[1])[:n_columns])
         (column, threshold, child, value), gain = grow_tree(x, order, left, weight, columns, depth, shrink)
         trees.append((column, threshold, child, rate * value))
-        left = left - _values(trees[-1], x)
+        left = left - _values(trees[-1:], x)[:, 0]
         gains += gain
     return Trees(start, trees, gains)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.operators import backtest as B
 from tallyspark.operators import evaluation as E
 from tallyspark.operators import features as FT
 from tallyspark.operators import regressors as R
@@ -132,3 +133,9 @@ def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         daily.unpersist()
     metrics = E.compare_models(E.forecast_metrics(union))
     return metrics.select("model", "n_test", "first_date", "last_date", "mae", "rmse", "r2", "rank", "is_best")
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which model to use in production: all forecast past quarters blind and are scored on what was sold."""
+    dense = FT.fill_missing_days(daily_sales(clean_lines(spark, data_dir)))
+    return B.backtest(dense).select("quarter_start", "model", "n_days", "actual_sales", "predicted_sales", "mae", "rmse", "is_best")
