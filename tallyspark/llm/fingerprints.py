@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.own_columns import set_aside
+
 #: Numbers hashed from whole paragraphs, and numbers that count word pairs; all are modulo 2**32.
 EQUALITY_LANES = 8
 LIKENESS_LANES = 64
@@ -29,7 +31,9 @@ def with_fingerprint(df: DataFrame, text: str = "text", into: str = "fingerprint
     """``df`` with the fingerprint of a text column, an array of numbers.
 
     Paragraphs are lines.  A null text is empty, which has one empty paragraph.
+    Repeated rows have equal fingerprints, and other columns are kept.
     """
+    df, back = set_aside(df, "_paragraphs", "_marks")
     columns = df.columns
     df = df.withColumn("_paragraphs", F.split(F.coalesce(F.col(text), F.lit("")), "\n"))
     df = df.withColumn("_marks", F.array_join(F.flatten(F.transform("_paragraphs", _pair_marks)), ""))
@@ -38,7 +42,7 @@ def with_fingerprint(df: DataFrame, text: str = "text", into: str = "fingerprint
         "_paragraphs", F.lit(0).cast("long"), lambda total, p: F.pmod(total + F.pmod(F.xxhash64(lane, p), F.lit(_MODULUS)), F.lit(_MODULUS))))
     counts = [(F.octet_length("_marks") - F.octet_length(F.replace("_marks", F.lit(chr(ord("0") + k)), F.lit("")))).cast("long")
               for k in range(LIKENESS_LANES)]
-    return df.select(*[c for c in columns if c != into], F.concat(sums, F.array(*counts)).alias(into))
+    return back(df.select(*[c for c in columns if c != into], F.concat(sums, F.array(*counts)).alias(into)))
 
 
 def add(a: str | Column, b: str | Column) -> Column:

@@ -15,7 +15,8 @@ from functools import lru_cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.text_columns import match_spans
+from tallyspark.llm.own_columns import set_aside
+from tallyspark.llm.text_columns import blocks, match_spans, once
 
 #: Phrases that always count, as words in lower case, and their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -158,9 +159,34 @@ def rules_json() -> str:
 
 def _placed(words: Column, pattern: str | Column) -> Column:
     """Matches on a text of single-spaced words as first word, last word + 1."""
-    return F.transform(match_spans(words, pattern), lambda m: F.struct(
-        (F.regexp_count(F.substring(words, F.lit(1), m["start"]), F.lit(" ")) - 1).alias("start"),
-        F.regexp_count(F.substring(words, F.lit(1), m["end"]), F.lit(" ")).alias("end")))
+    def spaces(part: Column) -> Column:
+        return F.regexp_count(part, F.lit(" "))
+
+    return F.transform(match_spans(words, pattern, measure=spaces), lambda m: F.struct((m["start"] - 1).alias("start"), m["end"].alias("end")))
+
+
+def _unsuppressed(found: Column) -> Column:
+    """Detections that no other suppresses, in order of their place.
+
+    Another detection suppresses one that it covers if it is better, or as good and longer, and
+    an unnamed owner's notice that it is part of.  Only blocks of detections near enough are searched.
+    """
+    def suppresses(o: Column, d: Column) -> Column:
+        length = d["end"] - d["start"]
+        return (o["start"] <= d["start"]) & (o["end"] >= d["end"]) & (
+            (o["end"] - o["start"] > length) & (o["priority"] >= d["priority"])
+            | (o["end"] - o["start"] == length) & (o["priority"] > d["priority"])) | (
+            (d["label"] == "proprietary") & (o["label"] != "proprietary") & o["start"].between(d["end"], d["end"] + NOTICE_WORDS))
+
+    def left(parts: Column) -> Column:
+        near = F.transform(parts, lambda part: F.struct(
+            part[0]["start"].alias("first"), F.array_max(part["end"]).alias("last"), part.alias("found")))
+        return once(near, lambda near: F.filter(F.flatten(parts), lambda d: ~F.exists(near, lambda part: (
+            part["first"] <= d["end"] + NOTICE_WORDS) & (part["last"] >= d["start"]) & F.exists(part["found"], lambda o: suppresses(o, d)))))
+
+    # Several rules may find the same; in order, equal detections are neighbours.
+    different = once(F.array_sort(found), lambda all_: F.filter(all_, lambda d, at: (at == 0) | (d != F.get(all_, at - 1))))
+    return once(blocks(different), left)
 
 
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -169,12 +195,14 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     ``phrases`` has every place of a fixed phrase (start, end, label), ``licenses`` the rule
     detections that are left after suppression (start, end, label, priority).  Places count
     words of letters, digits and non-ASCII characters from 0, ends excluded.  A null text
-    and one without words have none.
+    and one without words have none.  Repeated rows stay, and other columns are kept unless
+    they are named like the new ones.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     spaced = F.translate(F.regexp_replace(content, _BETWEEN, " "), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     # Every text starts and ends with one space, and word 0 stands behind the first.
-    columns = docs.columns
+    docs, back = set_aside(docs, "_lower", "_words", "_found")
+    columns = [c for c in docs.columns if c not in ("n_words", "phrases", "licenses")]
     docs = docs.withColumn("_lower", F.lower(content))
     gate = reduce(Column.__or__, [F.contains("_lower", F.lit(part)) for part in GATE_WORDS])
     docs = docs.withColumn("_words", F.when(gate, F.concat(F.lit(" "), F.trim(spaced), F.lit(" "))))
@@ -190,18 +218,10 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     found = F.flatten(F.transform(tried, lambda rule: F.transform(_placed(words, rule["pattern"]), lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), rule["label"].alias("label"), rule["priority"].alias("priority")))))
     docs = docs.withColumn("_found", F.when(F.rlike(words, F.lit(
-        "licen[cs]e|spdx|public domain|rights reserved|under |subject to |governed by |permission |redistribution |warranty |neighboring rights|gpl")), F.array_distinct(found)).cast(rule_type))
-
-    def suppressed(d: Column) -> Column:
-        """Another detection covers this one and is better, or as good and longer, or this is part of its notice."""
-        length = d["end"] - d["start"]
-        return F.exists("_found", lambda o: (o["start"] <= d["start"]) & (o["end"] >= d["end"]) & (
-            (o["end"] - o["start"] > length) & (o["priority"] >= d["priority"])
-            | (o["end"] - o["start"] == length) & (o["priority"] > d["priority"]))
-            | (d["label"] == "proprietary") & (o["label"] != "proprietary") & o["start"].between(d["end"], d["end"] + NOTICE_WORDS))
+        "licen[cs]e|spdx|public domain|rights reserved|under |subject to |governed by |permission |redistribution |warranty |neighboring rights|gpl")), found).cast(rule_type))
 
     none = F.array().cast(phrase_type)
-    return docs.select(
+    return back(docs.select(
         *columns, F.regexp_count(content, F.lit(_WORD)).cast("long").alias("n_words"),
         F.when(words.isNull(), none).otherwise(F.array_sort(F.concat(*[phrase(*x) for x in PHRASES.items()]))).alias("phrases"),
-        F.coalesce(F.array_sort(F.filter("_found", lambda d: ~suppressed(d))), F.array().cast(rule_type)).alias("licenses"))
+        F.when(F.size("_found") > 0, _unsuppressed(F.col("_found"))).otherwise(F.array().cast(rule_type)).alias("licenses")))

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.own_columns import set_aside
 from tallyspark.llm.text_columns import WORD
 
 #: Largest share of its characters that a document may lose.
@@ -96,11 +97,13 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``clean_text``, the lines that pass, and ``enough_left``.
 
     Lines without words count neither way.  A null text is empty; a text without words has
-    nothing left.  No document is dropped here.
+    nothing left.  No document is dropped here, repeated rows included.  Other columns are kept
+    unless they are named like the new ones.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(content, "\n"), _has_word)
-    columns = docs.columns
+    docs, back = set_aside(docs, "_lines", "_lower", "_kept")
+    columns = [c for c in docs.columns if c not in ("clean_text", "enough_left")]
     docs = docs.withColumn("_lines", lines).withColumn("_lower", F.lower(content))
     # Few documents have a boilerplate phrase; only their lines are searched for it.
     phrase = reduce(Column.__or__, [F.contains("_lower", F.lit(p)) for p in BOILERPLATE])
@@ -110,24 +113,27 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     def size(lines: str) -> Column:
         return F.aggregate(lines, F.lit(0), lambda n, line: n + F.length(line))
 
-    return docs.select(*columns, F.array_join("_kept", "\n").alias("clean_text"),
-                       ((F.size("_kept") > 0) & (size("_kept") >= (1 - MOST_LOST) * size("_lines"))).alias("enough_left"))
+    return back(docs.select(*columns, F.array_join("_kept", "\n").alias("clean_text"),
+                       ((F.size("_kept") > 0) & (size("_kept") >= (1 - MOST_LOST) * size("_lines"))).alias("enough_left")))
 
 
 def text_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with counts of a text's words, symbols, repeated lines and repeated words.
 
     Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words; all 0 for a null text.
+    Other columns are kept unless they are named like these.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    columns = docs.columns
+    docs, back = set_aside(docs, "_words", "_lines", "_hashes")
+    added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    columns = [c for c in docs.columns if c not in added]
     docs = docs.withColumn("_words", F.regexp_extract_all(content, F.lit(WORD), F.lit(0)))
     docs = docs.withColumn("_lines", F.filter(F.split(content, "\n"), _has_word))
     docs = _window_hashes(docs, "_words", REPEAT_WINDOW)
     repeated = F.when(F.size(F.array_distinct("_hashes")) < F.size("_hashes"), _repeated_words(F.col("_hashes"), REPEAT_WINDOW))
-    return docs.select(
+    return back(docs.select(
         *columns, F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count(content, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(repeated, F.lit(0)).cast("long").alias("n_repeat_words"))
+        F.coalesce(repeated, F.lit(0)).cast("long").alias("n_repeat_words")))

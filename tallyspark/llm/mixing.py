@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.llm.own_columns import set_aside
 from tallyspark.llm.scratch import save
 
 #: Steps into which the ranks of one source and size class are divided.
@@ -114,11 +115,12 @@ def apply_mix(docs: DataFrame, plan: DataFrame, max_copies: int = 3, seed: int =
     sources without a weight and documents without words are taken 0 times.  Repeated rows
     are taken alike, and runs with the same seed agree.
     """
+    docs, back = set_aside(docs, "_source", "_expected", "_certain", "_class", "_step", "size_class", "last_step")
     columns = [c for c in docs.columns if c not in ("source_size", "target", "copies")]
     targets = plan.select("source", "source_size", "target").distinct()
     drawn = _expected(with_preference(docs.select(columns)), targets, max_copies, seed)
     steps = plan.select(F.col("source").alias("_source"), "size_class", "last_step")
     drawn = drawn.join(steps, drawn["source"].eqNullSafe(steps["_source"]) & (drawn["_class"] == steps["size_class"]), "left")
     copies = F.col("_certain") + F.when(F.col("_step") <= F.col("last_step"), 1).otherwise(0)
-    return drawn.select(*columns, "source_size", "target",
-                        F.when(F.col("size") > 0, copies).otherwise(0).cast("int").alias("copies"))
+    return back(drawn.select(*columns, "source_size", "target",
+                        F.when(F.col("size") > 0, copies).otherwise(0).cast("int").alias("copies")))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.llm.bpe import merge_table
+from tallyspark.llm.own_columns import set_aside
 from tallyspark.llm.scratch import save
 
 #: Shares of a sequence from which pieces are planned by size class, tried in turn; shorter ones fill gaps.
@@ -275,6 +276,7 @@ def pack(pieces: DataFrame, capacity: int, key: str = "doc_id") -> DataFrame:
     Repeated rows are packed as often as they occur.  Only the number of pieces by length and
     part, at most ``capacity`` * ``RANK_PARTS`` numbers, reaches the driver.
     """
+    pieces, back = set_aside(pieces.drop("sequence_id", "offset"), "_part", "_number", "_place")
     pieces = save(pieces.withColumn("_part", F.pmod(F.xxhash64(key, "piece"), F.lit(RANK_PARTS)).cast("int")), "pieces")
     table = pieces.groupBy("length", "_part").count().toPandas().sort_values(["length", "_part"])
     lengths = table["length"].to_numpy(np.int64)
@@ -297,4 +299,4 @@ def pack(pieces: DataFrame, capacity: int, key: str = "doc_id") -> DataFrame:
     order = Window.partitionBy("length", "_part").orderBy(key, "piece")
     placed = pieces.withColumn("_number", F.row_number().over(order))
     placed = placed.withColumn("_place", place("length", "_part", "_number"))
-    return placed.select("*", "_place.*").drop("_part", "_number", "_place")
+    return back(placed.select("*", "_place.*").drop("_part", "_number", "_place"))

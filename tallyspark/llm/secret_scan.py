@@ -66,12 +66,13 @@ def scan_versions(versions: DataFrame, ledger_dir: str, text: str = "text") -> D
     """``versions`` with ``blob``, the address of the content, and ``secrets``, as ``find_secrets`` has them.
 
     Each row is one version of a document; a null text is empty and repeated rows stay.
+    Other columns are kept unless they are named like the new ones.
     ``ledger_dir`` is the ledger's Parquet folder on shared storage, made by the first scan;
     new findings are appended.
     """
     spark = versions.sparkSession
     content = F.coalesce(F.col(text), F.lit(""))
-    versions = versions.withColumn("blob", F.sha2(content, 256))
+    versions = versions.drop("secrets").withColumn("blob", F.sha2(content, 256))
     schema = f"blob string, rules_version int, secrets {_SPANS}"
     spark.createDataFrame([], schema).write.mode("append").parquet(ledger_dir)
     ledger = spark.read.schema(schema).parquet(ledger_dir)
