@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data
-folder; all but the last return the columns of ``documents``.
+folder; all but the last return the columns of ``documents``.  Other columns are kept as well.
+Null and empty texts have no language, so the first stage drops them; the later stages take
+them as empty.  Each of several equal rows is treated alike, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import jobs, language_id, mixing, near_dedup, packing, secret_scan
+from tallyspark.llm.own_columns import set_aside
 from tallyspark.llm.scratch import save
 from tallyspark.llm.text_columns import word_count
 from tallyspark.session import scratch_path
@@ -22,10 +25,11 @@ LEAST_LANGUAGE_SCORE = 0.2
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language of the labelled ones; those without letters or in no known language go."""
+    docs, back = set_aside(docs, "_found")
     filters = language_id.learn_languages(docs)
     found = docs.withColumn("_found", language_id.identify(filters))
-    return found.where((F.col("_found.language") != language_id.UNDETERMINED)
-                       & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).drop("_found")
+    return back(found.where((F.col("_found.language") != language_id.UNDETERMINED)
+                       & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).drop("_found"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,17 +40,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
+    docs, back = set_aside(docs, "blob", "secrets")
     found = secret_scan.scan_versions(docs, scratch_path(spark, f"secret-ledger-{uuid.uuid4().hex}"))
     found = found.withColumn("text", secret_scan.redact("text")).withColumn("n_chars", F.length("text").cast("long"))
-    return found.select(*docs.columns)
+    return back(found.select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: not at all, once or repeated."""
+    docs, back = set_aside(docs, "size", "preference", "source_size", "target", "copies", "_copy")
     sized = docs.withColumn("size", word_count("text"))
     sizes = save(sized.select("doc_id", "source", "size"), "sizes")
     mixed = mixing.apply_mix(sized, mixing.plan_mix(sizes, jobs.rising_weights(sizes))).where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return back(mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
