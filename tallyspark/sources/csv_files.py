@@ -4,8 +4,8 @@ Files are read with Spark's CSV source: every column as text (no type
 inference, so amounts and dates keep their exact spelling for the cleaning
 rules), doubled quotes as the escape inside quoted fields, Latin-1 by default.
 Header names are trimmed and turned into snake_case.  Quoted line breaks need
-``multiline=True``, which stops Spark from splitting a file across tasks, so it
-is opt-in.
+``multiline=True``, which reads the lines twice; large files are split across
+tasks all the same.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.parsing import null_if_missing
+from tallyspark.sources.csv_records import csv_records
 
 
 def snake_case(name: str) -> str:
@@ -39,10 +40,16 @@ def read_sales_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
     """Read headed CSV files as text columns with snake_case names.
 
     Missing-value tokens become null.  A missing path fails, as reading a file
-    that is not there should.
+    that is not there should.  With ``multiline``, quoted fields may hold line breaks,
+    and folders are read with all folders in them.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("encoding", encoding).option("escape", '"').option("multiLine", multiline)
-           .option("mode", "PERMISSIVE").csv(path))
+    options = {"escape": '"', "multiLine": multiline, "mode": "PERMISSIVE"}
+    raw = spark.read.options(**options, header=True, inferSchema=False, encoding=encoding,
+                             recursiveFileLookup=multiline).csv(path)
+    if multiline:  # the reader above only finds the column names
+        texts = {name: str(value).lower() if isinstance(value, bool) else value for name, value in options.items()}
+        fields = F.from_csv("record", ", ".join(f"_{i} string" for i in range(len(raw.columns))), texts)
+        records = csv_records(spark, path, encoding).select(fields.alias("fields"))
+        raw = records.select("fields.*").toDF(*raw.columns)
     named = normalize_headers(raw)
     return named.select(*[null_if_missing(F.col(f"`{c}`")).alias(c) for c in named.columns])

@@ -1,5 +1,6 @@
 """Reading sales CSV files and filtering clean lines by one dashboard selection."""
 
+import csv
 import datetime as dt
 import os
 import tempfile
@@ -74,3 +75,44 @@ def test_filter_selection(spark, dirty_path):
     assert (summary.records, summary.total_sales, summary.no_match) == (0, Decimal("0.0000"), True)
     summary = filter_summary(filter_lines(lines, years=[2017, 2018])).first()
     assert (summary.records, summary.total_sales) == (2, Decimal("95.2500"))
+
+
+def _made_up_export(folder, name, rows, line_end):
+    """A made-up file whose product names hold line breaks, blank lines, commas and quotes."""
+    names = ["Desk", 'two\nlines', 'a "quoted"\n\n\nword', "x, y\r\nz", '"', "\n", "", "é\n" * 150]
+    with open(os.path.join(folder, name), "w", encoding="latin-1", newline="") as fh:
+        writer = csv.writer(fh, lineterminator=line_end)
+        writer.writerow(["Order ID", " Product\nName ", "Sales"])
+        for i in range(rows):
+            writer.writerow([f"{name}-{i}", names[i * i % 11 % len(names)], i])
+            if i % 9 == 0:
+                fh.write(line_end)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_in_split_files(spark, line_end):
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    for name, rows in (("a.csv", 130), ("b.csv", 1), ("c.csv", 40)):
+        _made_up_export(folder, name, rows, line_end)
+    expected = []
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name), encoding="latin-1", newline="") as fh:
+            expected += [tuple(field or None for field in row) for row in list(csv.reader(fh))[1:] if row]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "250")  # splits shorter than some fields
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 10
+        found = read_sales_csv(spark, folder, multiline=True)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found.columns == ["order_id", "product_name", "sales"]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+    assert len(expected) == 171
+
+
+def test_unclosed_quote_fails(spark):
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    with open(os.path.join(folder, "open.csv"), "w") as fh:
+        fh.write('Order ID,Sales\nO1,"5\nO2,6\n')
+    with pytest.raises(ValueError, match="open.csv"):
+        read_sales_csv(spark, folder, multiline=True)
