@@ -12,10 +12,9 @@ resumes where it left off without losing or repeating rows.
 * ``start_daily_sales`` de-duplicates the same way and keeps per-day totals in
   streaming aggregation state; every micro-batch publishes the days it changed
   under ``version=<batch id>``, which a retried batch rewrites.
-* ``start_late_lines`` appends every delivery of a clean line with its load time
-  through the exactly-once file sink.  Extracts can arrive in any order, so a
-  line's earliest load time is found when the table is read; a line counts as
-  late, and belongs to the quarantine table, only by that time.
+* ``start_late_lines`` keeps each line's earliest and latest load time in the state
+  store.  Every micro-batch adds the totals of lines not seen before to one table and
+  the lines that have come late to another, so its work grows with the new files only.
 """
 
 from __future__ import annotations
@@ -90,30 +89,46 @@ def late_deadline(order_date: Column) -> Column:
 
 def start_late_lines(raw: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
                      processing_time: str | None = None) -> StreamingQuery:
-    """Append every delivery of a clean line, with its load time, to the arrivals table at ``sink``."""
-    arrivals = clean_stream(raw).select(*content_key_columns(), "sales", "loaded_at")
-    writer = (arrivals.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", sink))
-    return _trigger(writer, available_now, processing_time).start()
-
-
-def first_arrivals(spark: SparkSession, sink: str) -> DataFrame:
-    """Every line once, at its earliest load time, and whether it was late."""
-    first = spark.read.parquet(sink).groupBy(*content_key_columns(), "sales").agg(F.min("loaded_at").alias("loaded_at"))
-    return first.withColumn("late", F.col("loaded_at") >= late_deadline(F.col("order_date")))
+    """Maintain daily totals of distinct clean lines, and a quarantine table of late ones, below ``sink``.
 
+    Extracts can arrive in any order, so a quarantined line may turn out to have been on time:
+    it is then added again with its earlier load time (see ``quarantined_lines``).
+    """
+    delivered = clean_stream(raw).withColumn("seen_at", F.current_timestamp())  # one value for each micro-batch
+    lines = delivered.groupBy(*content_key_columns(), "sales").agg(
+        F.min("loaded_at").alias("loaded_at"), F.max("loaded_at").alias("last_loaded_at"),
+        (F.min("seen_at") == F.max("seen_at")).alias("new"))
 
-def late_line_summary(lines: DataFrame) -> DataFrame:
-    """Per order day: on-time and late line counts and sales of ``first_arrivals``."""
-    late = F.col("late")
-    zero = F.lit(0).cast("decimal(28,4)")
-    return lines.groupBy("order_date").agg(
-        F.count_if(~late).alias("on_time_lines"),
-        F.coalesce(F.sum(F.when(~late, F.col("sales"))), zero).cast("decimal(28,4)").alias("on_time_sales"),
-        F.count_if(late).alias("late_lines"),
-        F.coalesce(F.sum(F.when(late, F.col("sales"))), zero).cast("decimal(28,4)").alias("late_sales"))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        totals = batch.where("new").groupBy("order_date").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("sales").cast("decimal(28,4)").alias("sales"))
+        totals.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/totals/version={batch_id}")
+        late = batch.where(F.col("last_loaded_at") >= late_deadline(F.col("order_date")))
+        late.select(*content_key_columns(), "sales", "loaded_at").write.mode("overwrite").parquet(
+            f"{sink.rstrip('/')}/quarantine/version={batch_id}")
+        batch.unpersist()
+
+    writer = (lines.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(publish))
+    return _trigger(writer, available_now, processing_time).start()
 
 
-def write_quarantine(lines: DataFrame, path: str) -> None:
-    """Write the late lines of ``first_arrivals`` with their load times as a new table."""
-    lines.where("late").select(*LINE_COLUMNS, "loaded_at").write.mode("errorifexists").parquet(path)
+def quarantined_lines(spark: SparkSession, sink: str) -> DataFrame:
+    """The lines that were late even at their earliest load time, with that time."""
+    late = spark.read.parquet(f"{sink.rstrip('/')}/quarantine").groupBy(*content_key_columns(), "sales").agg(
+        F.min("loaded_at").alias("loaded_at"))
+    return late.where(F.col("loaded_at") >= late_deadline(F.col("order_date"))).select(*LINE_COLUMNS, "loaded_at")
+
+
+def late_line_summary(spark: SparkSession, sink: str) -> DataFrame:
+    """Per order day: counts and sales of lines on time, which are all that are not late, and of late ones."""
+    lines = spark.read.parquet(f"{sink.rstrip('/')}/totals").select(
+        "order_date", "lines", "sales", F.lit(0).alias("late_lines"), F.lit(0).cast("decimal(28,4)").alias("late_sales"))
+    late = quarantined_lines(spark, sink).select(
+        "order_date", F.lit(0), F.lit(0).cast("decimal(28,4)"), F.lit(1), F.col("sales").cast("decimal(28,4)"))
+    sums = {c: F.sum(c) for c in ("lines", "sales", "late_lines", "late_sales")}
+    return lines.union(late).groupBy("order_date").agg(
+        (sums["lines"] - sums["late_lines"]).alias("on_time_lines"),
+        (sums["sales"] - sums["late_sales"]).cast("decimal(28,4)").alias("on_time_sales"),
+        sums["late_lines"].alias("late_lines"), sums["late_sales"].cast("decimal(28,4)").alias("late_sales"))

@@ -42,7 +42,7 @@ def test_streams_survive_a_restart(spark):
     starts = {
         "prepared": lambda s: OS.start_prepared_lines(s, f"{root}/prepared", f"{root}/ck1"),
         "daily": lambda s: OS.start_daily_sales(s, f"{root}/daily", f"{root}/ck2"),
-        "late": lambda s: OS.start_late_lines(s, f"{root}/arrivals", f"{root}/ck3"),
+        "late": lambda s: OS.start_late_lines(s, f"{root}/late", f"{root}/ck3"),
     }
     for extract in (first, second):
         extract.coalesce(1).write.mode("append").parquet(inbox)
@@ -56,12 +56,10 @@ def test_streams_survive_a_restart(spark):
     assert daily == {dt.date(2020, 1, 1): (Decimal("21.0000"), 3), dt.date(2020, 1, 2): (Decimal("7.0000"), 1),
                      dt.date(2020, 1, 3): (Decimal("9.0000"), 1)}
 
-    lines = OS.first_arrivals(spark, f"{root}/arrivals")
-    late = {r.order_date: tuple(r)[1:] for r in OS.late_line_summary(lines).collect()}
+    late = {r.order_date: tuple(r)[1:] for r in OS.late_line_summary(spark, f"{root}/late").collect()}
     # the re-sent line 2 is a new line whose first arrival is 30 days after its order day
     assert late[dt.date(2020, 1, 1)] == (2, Decimal("15.0000"), 1, Decimal("6.0000"))
     assert late[dt.date(2020, 1, 2)] == (0, Decimal("0.0000"), 1, Decimal("7.0000"))
     assert late[dt.date(2020, 1, 3)] == (1, Decimal("9.0000"), 0, Decimal("0.0000"))
-    OS.write_quarantine(lines, f"{root}/quarantine")
-    quarantined = sorted((r.line_id, r.loaded_at) for r in spark.read.parquet(f"{root}/quarantine").collect())
+    quarantined = sorted((r.line_id, r.loaded_at) for r in OS.quarantined_lines(spark, f"{root}/late").collect())
     assert quarantined == [(2, T0 + dt.timedelta(days=30)), (4, T0 + dt.timedelta(days=40))]
