@@ -5,8 +5,9 @@
 2. Documents that agree in a band of minima are candidates.  Each links to the first and
    the last document of its band if the low bits of all minima, packed and compared by
    bit counts, do not rule out that they belong together.  These few links give families.
-3. Within a family all pairs are compared on their full sets, in blocks of bounded size.
-   A block returns only as many links as connect its members.
+3. Families are compared on full sets, in blocks of bounded size.  All blocks of a family first
+   meet one of them, which links most of its texts to one group; only texts outside that
+   group then meet all others.  A meeting returns only as many links as connect its members.
 """
 
 from __future__ import annotations
@@ -155,35 +156,23 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                    shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The group of every document: the key, n_shingles, component_id.
+def _n_blocks(sets: str | Column = "n_shingles") -> Column:
+    """Blocks for sets of these sizes; a null size is no set."""
+    return F.ceil(F.greatest(F.count(sets) / BLOCK, F.sum(sets) / BLOCK_SHINGLES)).cast("int")
 
-    Documents whose sets of word shingles (A-Z in lower case) have at least ``percent``
-    percent of their union in common are linked; a group is all that links connect and
-    bears the lowest key in it.  A document without words is alone.  Keys must be unique
-    and not null.  Two blocks of a family meet in one task, so the work on a family of
-    different texts grows with its square; equal texts cost nothing more.
-    """
-    signed = save(_signatures(docs, key, text, shingle_words), "signatures")
-    same = ["n_shingles", "set_a", "set_b"]
-    sets = signed.where("n_shingles > 0").groupBy(*same).agg(F.min(key).alias("node"))
-    representative = signed.where("n_shingles > 0").select(F.col(key).alias("node"), "bands", "bits").join(sets.select("node"), "node")
-    families = save(_families(representative), "families")
-
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    sizes = families.join(sets.select("node", "n_shingles"), "node").groupBy("component").agg(blocks.alias("blocks"))
-    members = families.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    # Every two blocks of a family meet once; a family of one block is compared alone.
-    meetings = F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
-        F.transform(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("block")),
-                    lambda other: F.struct(F.least(other, "block").alias("i"), F.greatest(other, "block").alias("j"))))
+
+def _with(other: Column | int, block: str = "block") -> Column:
+    """The meeting of two blocks."""
+    other = F.lit(other) if isinstance(other, int) else other
+    return F.struct(F.least(other, block).alias("i"), F.greatest(other, block).alias("j"))
+
+
+def _compared(texts: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) between the ``members`` (node, family, meetings) that meet, on the full sets of ``texts`` (node, text)."""
     # Most texts have no relatives, and nearly all of those stay where they are.
     bucket = F.pmod(F.xxhash64("node"), F.lit(MEMBER_BUCKETS)).cast("int").alias("bucket")
-    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text"))
-    texts = texts.withColumn("bucket", bucket).join(F.broadcast(families.select(bucket).distinct()), "bucket", "left_semi").drop("bucket")
-    texts = texts.join(members, "node")
-    key_type = docs.schema[key].dataType
+    texts = texts.withColumn("bucket", bucket).join(F.broadcast(members.select(bucket).distinct()), "bucket", "left_semi").drop("bucket")
+    texts = texts.join(members, "node").select("node", "family", "meetings", "text")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,20 +180,68 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 hashes, first = shingles(data, offsets, shingle_words)
                 sets = pa.array([hashes[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)], pa.binary())
                 part = batch.slice(start, end - start)
-                yield pa.RecordBatch.from_arrays([part.column(c) for c in ("node", "component", "meetings")] + [sets],
-                                                 names=["node", "component", "meetings", "shingles"])
-
-    texts = texts.select("node", "component", meetings.alias("meetings"), "text")
-    schema = T.StructType([*texts.schema.fields[:3], T.StructField("shingles", T.BinaryType())])
-    compared = texts.mapInArrow(full_sets, schema).withColumn("meeting", F.explode("meetings")).drop("meetings")
+                yield pa.RecordBatch.from_arrays([part.column(c) for c in ("node", "family", "meetings")] + [sets],
+                                                 names=["node", "family", "meetings", "shingles"])
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         nodes = group["node"].to_numpy()
         found = spanning_links([np.frombuffer(s, np.uint64) for s in group["shingles"]], percent)
         return pd.DataFrame({"a": nodes[[a for a, _ in found]], "b": nodes[[b for _, b in found]]})
 
-    pair = T.StructType([T.StructField("a", key_type), T.StructField("b", key_type)])
-    components = connected_components(compared.groupBy("component", "meeting").applyInPandas(link, pair))
+    schema = T.StructType([*texts.schema.fields[:3], T.StructField("shingles", T.BinaryType())])
+    compared = texts.mapInArrow(full_sets, schema).withColumn("meeting", F.explode("meetings")).drop("meetings")
+    pair = T.StructType([T.StructField(c, texts.schema["node"].dataType) for c in ("a", "b")])
+    return compared.groupBy("family", "meeting").applyInPandas(link, pair)
+
+
+def _linked(texts: DataFrame, families: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Components (node, component) of the similar sets within ``families`` (node, family, n_shingles)."""
+    members = families.join(families.groupBy("family").agg(_n_blocks().alias("blocks")), "family")
+    members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    # The first block meets every other one, or itself if it is the only one.
+    meetings = F.when((F.col("block") > 0) | (F.col("blocks") == 1), F.array(_with(0))).otherwise(
+        F.transform(F.sequence(F.lit(1), F.greatest(F.col("blocks") - 1, F.lit(1))), _with))
+    links = save(_compared(texts, members.select("node", "family", meetings.alias("meetings")), shingle_words, percent), "links")
+    components = connected_components(links)
+
+    # In families of several blocks, texts outside the largest group have not met all others.
+    parts = members.where("blocks > 1").join(components, "node", "left").select(
+        "node", "family", "n_shingles", F.coalesce("component", "node").alias("part"))
+    largest = parts.groupBy("family", "part").count().groupBy("family").agg(F.max_by("part", F.struct("count", "part")).alias("part"))
+    parts = parts.join(largest.withColumnRenamed("part", "largest"), "family").withColumn("outside", F.col("part") != F.col("largest"))
+    inner, outer = (F.when(side, F.col("n_shingles")) for side in (~F.col("outside"), F.col("outside")))
+    blocks = parts.groupBy("family").agg(_n_blocks(inner).alias("inner"), _n_blocks(outer).alias("outer")).where("outer > 0")
+    open_ = save(parts.join(blocks, "family"), "open-families")
+    if open_.isEmpty():
+        return components
+    # Blocks of texts outside come first; they meet all blocks, the others only them.
+    place = F.xxhash64("node")
+    open_ = open_.withColumn("block", F.when(F.col("outside"), F.pmod(place, F.col("outer"))).otherwise(
+        F.col("outer") + F.pmod(place, F.col("inner"))).cast("int"))
+    others = F.sequence(F.lit(0), F.when(F.col("outside"), F.col("outer") + F.col("inner")).otherwise(F.col("outer")) - 1)
+    meetings = F.transform(F.filter(others, lambda other: other != F.col("block")), _with)
+    more = _compared(texts, open_.select("node", "family", meetings.alias("meetings")), shingle_words, percent)
+    return connected_components(links.union(more))
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                    shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The group of every document: the key, n_shingles, component_id.
+
+    Documents whose sets of word shingles (A-Z in lower case) have at least ``percent``
+    percent of their union in common are linked; a group is all that links connect and
+    bears the lowest key in it.  A document without words is alone.  Keys must be unique
+    and not null.  The work on a family of different texts grows with its size times the
+    number of its texts outside its largest group; equal texts cost nothing more.
+    """
+    signed = save(_signatures(docs, key, text, shingle_words), "signatures")
+    same = ["n_shingles", "set_a", "set_b"]
+    sets = signed.where("n_shingles > 0").groupBy(*same).agg(F.min(key).alias("node"))
+    representative = signed.where("n_shingles > 0").select(F.col(key).alias("node"), "bands", "bits").join(sets.select("node"), "node")
+    families = _families(representative).withColumnRenamed("component", "family")
+    families = save(families.join(sets.select("node", "n_shingles"), "node"), "families")
+    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text"))
+    components = _linked(texts, families, shingle_words, percent)
     groups = sets.join(components, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     found = signed.select(key, *same).join(groups, same, "left")
     return found.select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))
