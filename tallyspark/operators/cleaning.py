@@ -19,7 +19,7 @@ a group of repeated rows collapses before it is shuffled however large it is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.calendar import line_calendar_columns
@@ -52,6 +52,15 @@ PREPARED_COLUMNS = LINE_COLUMNS + CALENDAR_COLUMNS
 # Text columns of the prepared table (profiled as categorical).
 PREPARED_TEXT_COLUMNS = TEXT_COLUMNS + ("month_name", "day_name")
 
+#: Whole order lines that one task compares; they take some 100 MB of its memory.
+LINES_PER_TASK = 200_000
+
+
+def line_partitions(raw: DataFrame) -> int:
+    """Into how many partitions to deal whole order lines, so that a task's share stays the same as they grow."""
+    usual = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, -(-raw.count() // LINES_PER_TASK))
+
 
 def normalize_missing(raw: DataFrame, text_columns=TEXT_COLUMNS + ("sales",) + DATE_COLUMNS) -> DataFrame:
     """Replace missing-value tokens by null in the given text columns."""
@@ -149,9 +158,10 @@ def current_lines(raw: DataFrame) -> DataFrame:
     was sent last.  Rows without sales or order date replace nothing.  Different states of a line
     loaded at the same latest time all stay.
     """
-    states = (typed_lines(raw).where(F.col("sales").isNotNull() & F.col("order_date").isNotNull())
-              .groupBy(*content_key_columns(), "sales").agg(F.max("loaded_at").alias("loaded_at")))
-    latest = states.groupBy(F.col("line_id").alias("_line")).agg(F.max("loaded_at").alias("_latest"))
-    current = states.join(latest, F.col("line_id").eqNullSafe(F.col("_line"))
-                          & F.col("loaded_at").eqNullSafe(F.col("_latest")), "left_semi")
+    # All deliveries of a line meet in one task, where the latest are found and repeats dropped without another shuffle.
+    lines = typed_lines(raw).where(F.col("sales").isNotNull() & F.col("order_date").isNotNull())
+    lines = lines.repartition(line_partitions(raw), "line_id").withColumn(
+        "_latest", F.max("loaded_at").over(Window.partitionBy("line_id")))
+    current = lines.where(F.col("loaded_at").eqNullSafe(F.col("_latest"))).select(
+        *content_key_columns(), "sales", "loaded_at").distinct()
     return add_line_calendar(current).select(*PREPARED_COLUMNS, "loaded_at")

@@ -1,9 +1,9 @@
 """Clean order lines kept as a table, to which new extracts are added without cleaning the old ones again.
 
 Every line carries a digest of its business fields, and the table is bucketed by it.  Lines of
-a new extract are cleaned among themselves, dealt to the buckets and compared with the digests
-that lie there, so only the new lines are shuffled.  The table then equals what cleaning all
-extracts together would give.
+a new extract are dealt to the buckets, where repeats meet and are compared with the digests that
+lie there, so only the new lines are shuffled, and only once.  The table then equals what cleaning
+all extracts together would give.
 """
 
 from __future__ import annotations
@@ -14,7 +14,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators.cleaning import LINE_COLUMNS, PREPARED_COLUMNS, add_line_calendar, content_key_columns, typed_lines
+from tallyspark.operators.cleaning import (
+    LINE_COLUMNS,
+    PREPARED_COLUMNS,
+    add_line_calendar,
+    content_key_columns,
+    line_partitions,
+    typed_lines,
+)
 from tallyspark.session import scratch_path
 
 _DIGEST = "content"
@@ -33,22 +40,23 @@ class LineTable:
         self.spark = spark
         self.name = f"clean_lines_{uuid.uuid4().hex}"
         self.path = scratch_path(spark, self.name.replace("_", "-"))
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = 0
         self.filled = False
 
     def new_lines(self, raw: DataFrame) -> DataFrame:
         """Clean lines of raw ones that the table does not have yet, each once, with their digest."""
+        # The first extract settles how many buckets there are.
+        self.buckets = self.buckets or line_partitions(raw)
         lines = typed_lines(raw).where(F.col("sales").isNotNull() & F.col("order_date").isNotNull())
-        lines = lines.select(*content_key_columns(), "sales").distinct().withColumn(_DIGEST, content_digest())
-        lines = lines.select(*LINE_COLUMNS, _DIGEST)
+        # Lines are dealt before they are compared: a table of whole lines in every reading task would not fit its memory.
+        lines = lines.select(*LINE_COLUMNS, content_digest().alias(_DIGEST)).repartition(self.buckets, _DIGEST).distinct()
         if self.filled:
             lines = lines.join(self.spark.table(self.name).select(_DIGEST), _DIGEST, "left_anti")
-        return lines
+        return lines.select(*LINE_COLUMNS, _DIGEST)
 
     def add(self, raw: DataFrame) -> None:
         """Clean raw lines and add those that the table does not have yet."""
-        # A task writes whole buckets, so every call adds one file to each.
-        lines = self.new_lines(raw).repartition(self.buckets, _DIGEST)
+        lines = self.new_lines(raw)
         lines.write.mode("append").format("parquet").bucketBy(self.buckets, _DIGEST).option("path", self.path).saveAsTable(self.name)
         self.filled = True
 

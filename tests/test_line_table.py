@@ -3,7 +3,8 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from tallyspark.operators.cleaning import prepare_lines
+from tallyspark.operators import cleaning
+from tallyspark.operators.cleaning import current_lines, prepare_lines
 from tallyspark.operators.line_table import LineTable, kept_clean_lines
 from tallyspark.session import scratch_path
 from tests.helpers import raw_lines
@@ -68,3 +69,21 @@ def test_a_removed_table_is_made_again(spark):
     for file in found.inputFiles():
         shutil.rmtree(file.removeprefix("file://").rsplit("/", 1)[0], ignore_errors=True)
     assert kept_clean_lines(spark, path).agg(F.sum("sales")).first()[0] == 12.5
+
+
+def test_whole_lines_are_shuffled_once_before_they_are_compared(spark):
+    raw = raw_lines(spark, FIRST + SECOND)
+    for lines in (LineTable(spark).new_lines(raw), current_lines(raw)):
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1
+        assert "Aggregate" not in plan[plan.index("Exchange "):]
+
+
+def test_a_task_compares_no_more_lines_when_there_are_more(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 10)
+    raw = raw_lines(spark, [{"order_date": "01/02/2017", "sales": "5"}] * 300)
+    table = LineTable(spark)
+    table.add(raw)
+    assert table.buckets == 30
+    assert table.lines().count() == 300
+    assert current_lines(raw).count() == 300
