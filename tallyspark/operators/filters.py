@@ -27,14 +27,22 @@ line:
 
 The work is proportional to the cells each request keeps; an open list costs
 nothing, an empty list yields no rows.
+
+The best products and customers of each request are found another way, since
+sales by request and name would outgrow the lines: cells are dealt by name, each
+group of names answers all requests, and only its best names leave it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyspark.operators.ranking import rank_all, top_n_per_group
 from tallyspark.operators.summaries import stack_dimensions, sum_sales
@@ -44,6 +52,10 @@ FILTER_DIMENSIONS = ("year", "region", "state", "category", "sub_category", "seg
 REQUIRED_LISTS = {"year": "years", "region": "regions", "category": "categories", "segment": "segments"}
 # Request list column per line column, for the lists whose null or empty form passes everything.
 OPTIONAL_LISTS = {"state": "states", "sub_category": "sub_categories"}
+#: Order lines whose names one task ranks for all requests.
+LINES_PER_GROUP = 500_000
+#: Amounts are handed to NumPy as two whole numbers, the multiples of this many ten-thousandths and the rest.
+_LIMB = 10**9
 
 
 def filter_options(lines: DataFrame, dims: Sequence[str] = FILTER_DIMENSIONS) -> DataFrame:
@@ -148,12 +160,77 @@ def request_monthly(lines: DataFrame, requests: DataFrame) -> DataFrame:
                     F.make_date("year", "month", F.lit(1)).alias("month_start"), "sales"))
 
 
+def _best_names(cells: pd.DataFrame, requests: pd.DataFrame, n: int) -> pd.DataFrame:
+    """The n names with the largest kept sales for every request: request_id, name, sales."""
+    found = {"request_id": [], "name": [], "sales": []}
+    if cells.empty or requests.empty:
+        return pd.DataFrame(found, dtype=object)
+    cells = cells.sort_values("name", ignore_index=True)
+    name, names = pd.factorize(cells["name"])
+    high, low = cells["high"].to_numpy(), cells["low"].to_numpy()
+    # Amounts too large for 64 bits are added as Python numbers.
+    small = np.abs(high.astype(float)).sum() + len(high) < 2**62 / _LIMB
+    sales = high * _LIMB + low if small else high.astype(object) * _LIMB + low
+    # Cells with the same filter fields pass or fail together; code -1 is null.
+    fields = [*REQUIRED_LISTS, *OPTIONAL_LISTS]
+    kinds = cells[fields].drop_duplicates()
+    kind = cells.groupby(fields, dropna=False, sort=False).ngroup().to_numpy()
+    coded = {f: pd.factorize(kinds[f]) for f in fields}
+    places = {f: {v: k for k, v in enumerate(values)} for f, (_, values) in coded.items()}
+    for request in requests.to_dict("records"):
+        passes = np.ones(len(kinds), bool)
+        for field, column in (REQUIRED_LISTS | OPTIONAL_LISTS).items():
+            codes, wanted = coded[field][0], request[column]
+            if wanted is None:
+                passes &= (codes >= 0) | (field in OPTIONAL_LISTS)
+            elif len(wanted) or field in REQUIRED_LISTS:
+                allowed = np.zeros(len(places[field]) + 1, bool)
+                allowed[[places[field][v] for v in wanted if v in places[field]]] = True
+                passes &= allowed[codes]
+        kept = np.flatnonzero(passes[kind])
+        if not len(kept):
+            continue
+        of = name[kept]
+        first = np.flatnonzero(np.diff(of, prepend=-1))
+        total = np.add.reduceat(sales[kept], first)
+        if len(total) > n:
+            near = np.flatnonzero(total >= np.partition(total, -n)[-n])
+            total, first = total[near], first[near]
+        best = np.argsort(-total, kind="stable")[:n]
+        found["request_id"] += [request["request_id"]] * len(best)
+        found["name"] += names[of[first[best]]].tolist()
+        found["sales"] += [Decimal(int(x)).scaleb(-4) for x in total[best]]
+    return pd.DataFrame(found, dtype=object)
+
+
+def _request_top_names(lines: DataFrame, requests: DataFrame, name: str, n: int) -> DataFrame:
+    """Per request, the n values of the column ``name`` with the largest kept sales, ties by name.
+
+    Requests with the same lists are answered once.
+    """
+    groups = -(-lines.count() // LINES_PER_GROUP) or 1
+    units = (F.col("sales") * 10000).cast("decimal(38,0)")
+    low = units % _LIMB
+    cells = filter_cells(lines.where(F.col(name).isNotNull()), (name,)).select(
+        F.pmod(F.xxhash64(name), F.lit(groups)).alias("part"), F.col(name).alias("name"),
+        *[F.col(f).cast("string").alias(f) for f in (*REQUIRED_LISTS, *OPTIONAL_LISTS)],
+        ((units - low) / _LIMB).cast("long").alias("high"), low.cast("long").alias("low"))
+    lists = [*REQUIRED_LISTS.values(), *OPTIONAL_LISTS.values()]
+    asked = requests.select("request_id", *[F.sort_array(F.array_distinct(F.col(x).cast("array<string>"))).alias(x) for x in lists])
+    asked = asked.withColumn("same_as", F.min("request_id").over(Window.partitionBy(*lists)))
+    different = asked.where(F.col("request_id") == F.col("same_as")).drop("same_as").withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
+    schema = T.StructType([requests.schema["request_id"], T.StructField("name", T.StringType()), T.StructField("sales", T.DecimalType(28, 4))])
+    found = cells.groupBy("part").cogroup(different.groupBy("part")).applyInPandas(
+        lambda names, wanted: _best_names(names, wanted, n), schema)
+    best = top_n_per_group(found, ["request_id"], [F.desc("sales"), F.asc("name")], n)
+    return asked.select("request_id", "same_as").join(best.withColumnRenamed("request_id", "same_as"), "same_as").select(
+        "request_id", "rank", F.col("name").alias(name), "sales")
+
+
 def request_top_products(lines: DataFrame, requests: DataFrame, n: int = 10) -> DataFrame:
     """Per request, the n product names with the largest kept sales."""
-    kept = kept_cells(filter_cells(lines.where(F.col("product_name").isNotNull()), ("product_name",)), requests, ("product_name",))
-    per_name = kept.groupBy("request_id", "product_name").agg(sum_sales().alias("sales"))
-    return top_n_per_group(per_name, ["request_id"], [F.desc("sales"), F.asc("product_name")], n).select(
-        "request_id", "rank", "product_name", "sales")
+    return _request_top_names(lines, requests, "product_name", n)
 
 
 def request_yearly(lines: DataFrame, requests: DataFrame) -> DataFrame:
@@ -174,10 +251,7 @@ def request_breakdown(lines: DataFrame, requests: DataFrame,
 
 def request_top_customers(lines: DataFrame, requests: DataFrame, n: int = 10) -> DataFrame:
     """Per request, the n customer names with the largest kept sales."""
-    kept = kept_cells(filter_cells(lines.where(F.col("customer_name").isNotNull()), ("customer_name",)), requests, ("customer_name",))
-    per_name = kept.groupBy("request_id", "customer_name").agg(sum_sales().alias("sales"))
-    return top_n_per_group(per_name, ["request_id"], [F.desc("sales"), F.asc("customer_name")], n).select(
-        "request_id", "rank", "customer_name", "sales")
+    return _request_top_names(lines, requests, "customer_name", n)
 
 
 def filter_lines(lines: DataFrame, years=None, regions=None, states=None, categories=None,
