@@ -12,9 +12,11 @@ The steps, in order:
 
 Steps 4-5 only depend on columns that are part of the duplicate key, so the
 rows they drop are removed before the de-duplication shuffle rather than after
-it; the result is the same and the shuffle is smaller.  The de-duplication is a
-hash aggregate over all business columns with a map-side partial aggregate, so
-a group of repeated rows collapses before it is shuffled however large it is.
+it; the result is the same and the shuffle is smaller.  In ``prepare_lines`` the
+de-duplication is a hash aggregate over all business columns with a map-side
+partial aggregate, so a group of repeated rows collapses before it is shuffled
+however large it is.  The kept table of clean lines and ``current_lines`` deal
+the rows first and compare them after, which bounds the memory of a task.
 """
 
 from __future__ import annotations
@@ -52,7 +54,7 @@ PREPARED_COLUMNS = LINE_COLUMNS + CALENDAR_COLUMNS
 # Text columns of the prepared table (profiled as categorical).
 PREPARED_TEXT_COLUMNS = TEXT_COLUMNS + ("month_name", "day_name")
 
-#: Whole order lines that one task compares; they take some 100 MB of its memory.
+#: Whole order lines that one task compares; they take some 250 MB of its memory.
 LINES_PER_TASK = 200_000
 
 
