@@ -28,9 +28,9 @@ _DIGEST = "content"
 
 
 def content_digest() -> Column:
-    """A digest of all fields whose equality makes two delivered rows the same line; null differs from any text."""
+    """A digest (16 bytes) of all fields whose equality makes two delivered rows the same line; null differs from any text."""
     texts = [F.col(c).cast("string") for c in content_key_columns()]
-    return F.md5(F.concat_ws("|", *[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]))
+    return F.unhex(F.md5(F.concat_ws("|", *[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])))
 
 
 class LineTable:

@@ -87,3 +87,8 @@ def test_a_task_compares_no_more_lines_when_there_are_more(spark, monkeypatch):
     assert table.buckets == 30
     assert table.lines().count() == 300
     assert current_lines(raw).count() == 300
+
+
+def test_lines_are_dealt_with_a_short_digest(spark):
+    lines = LineTable(spark).new_lines(raw_lines(spark, FIRST))
+    assert {len(r.content) for r in lines.collect()} == {16}
