@@ -54,7 +54,7 @@ PREPARED_COLUMNS = LINE_COLUMNS + CALENDAR_COLUMNS
 # Text columns of the prepared table (profiled as categorical).
 PREPARED_TEXT_COLUMNS = TEXT_COLUMNS + ("month_name", "day_name")
 
-#: Whole order lines that one task compares; they take some 250 MB of its memory.
+#: Whole order lines that one task compares; they take some 430 MB of its memory.
 LINES_PER_TASK = 200_000
 
 
