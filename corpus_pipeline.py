@@ -28,8 +28,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     docs, back = set_aside(docs, "_found")
     filters = language_id.learn_languages(docs)
     found = docs.withColumn("_found", language_id.identify(filters))
-    return back(found.where((F.col("_found.language") != language_id.UNDETERMINED)
-                       & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).drop("_found"))
+    known = found.where((F.col("_found.language") != language_id.UNDETERMINED)
+                        & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).drop("_found")
+    return back(save(known, "known-languages"))  # saved here, as that passes whole texts to Python in small batches
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
